@@ -97,19 +97,26 @@ def integer_field_pattern(bits: int = 32) -> str:
 
 
 # Field patterns of the whole-line check, by declared kind.  A field may be
-# surrounded by spaces and tabs, and may be missing (empty or ``?``).
+# surrounded by spaces and tabs, and may be missing (empty, or ``?`` where that
+# marks a missing value).
 _PAD = "[ \\t]*"
-_FIELD = {
-    "string": "[^,]*",
-    "int": _PAD + "(\\?|" + integer_field_pattern() + ")?" + _PAD,
-    "double": _PAD + "(\\?|[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+))?" + _PAD,
+_NUMBERS = {
+    "int": integer_field_pattern(),
+    "double": "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)",
 }
 
 
-def line_pattern(kinds: list[str]) -> str:
+def _field_pattern(kind: str, question_mark: bool) -> str:
+    if kind == "string":
+        return "[^,]*"
+    missing = "\\?|" if question_mark else ""
+    return _PAD + "(" + missing + _NUMBERS[kind] + ")?" + _PAD
+
+
+def line_pattern(kinds: list[str], question_mark: bool = True) -> str:
     """One regex that a line matches exactly when every field fits its kind.
 
     Checking a whole line with one compiled pattern keeps the judging of a
     wide line a single expression instead of one per field.
     """
-    return "^" + ",".join(_FIELD[k] for k in kinds) + "$"
+    return "^" + ",".join(_field_pattern(k, question_mark) for k in kinds) + "$"

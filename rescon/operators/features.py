@@ -134,11 +134,11 @@ def naive_bayes_fit(scaled: DataFrame, smoothing: float = 1.0, features: str = "
         *[F.coalesce(f"_s{j}", F.lit(0.0)).alias(f"_s{j}") for j in range(size)],
     )
     total_n = F.sum("_n").over(Window.partitionBy(F.lit(1)))
-    with_tot = full.withColumn("_N", total_n).withColumn(
+    with_tot = full.withColumn("_total", total_n).withColumn(
         "_S", sum((F.col(f"_s{j}") for j in range(size)), F.lit(0.0))
     )
     pieces = ", ".join(f"{j}, _s{j}" for j in range(size))
-    long = with_tot.selectExpr("class", "_n", "_N", "_S", f"stack({size}, {pieces}) AS (slot, _sj)")
+    long = with_tot.selectExpr("class", "_n", "_total", "_S", f"stack({size}, {pieces}) AS (slot, _sj)")
 
     def safe_ln(num, den):
         ratio = num / den
@@ -147,6 +147,6 @@ def naive_bayes_fit(scaled: DataFrame, smoothing: float = 1.0, features: str = "
     return long.select(
         F.col("class").cast("int"),
         F.col("slot").cast("int"),
-        safe_ln(F.col("_n") + F.lit(s), F.col("_N") + F.lit(2 * s)).alias("log_prior"),
+        safe_ln(F.col("_n") + F.lit(s), F.col("_total") + F.lit(2 * s)).alias("log_prior"),
         safe_ln(F.col("_sj") + F.lit(s), F.col("_S") + F.lit(size * s)).alias("log_theta"),
     )

@@ -177,3 +177,5 @@ SELECT chain_id, count(*) AS pairs,
        count(*) FILTER (WHERE class IS NULL OR class NOT IN (0, 1)) AS unlabelled
 FROM latest GROUP BY chain_id
 """
+
+EXTRACT_FEATURES_SQL = SELECT_FEATURES_SQL

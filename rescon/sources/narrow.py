@@ -26,39 +26,30 @@ NARROW_HEADER = ",".join(FEATURES + (CLASS,))
 
 
 def judge_narrow_lines(lines: DataFrame) -> DataFrame:
-    """Every narrow line with ``status`` (blank, header, good, bad), ``reason`` and typed columns."""
+    """Every narrow line with ``status`` (blank, header, good, bad), ``reason`` and typed columns.
+
+    Typed columns hold parsed values on good lines only; consumers filter on
+    ``status``.  The type check is one regular expression per line.
+    """
     text = F.btrim(T.strip_cr(F.col("line")), F.lit(T.BLANKS))
-    staged = lines.select(
-        "file", "line_no", "line", text.alias("_text")
-    ).select(
-        "file",
-        "line_no",
-        "line",
-        "_text",
-        T.field_count(F.col("_text")).alias("fields"),
-        T.split_fields(F.col("_text")).alias("_parts"),
+    pattern = T.line_pattern([NARROW_TYPES[n] for n in NARROW_COLUMNS], question_mark=False)
+    staged = lines.select("file", "line_no", "line", text.alias("_text")).select(
+        "file", "line_no", "line", "_text", T.field_count(F.col("_text")).alias("fields")
     )
-    values = {
-        name: T.missing_to_null(T.field(F.col("_parts"), pos), question_mark=False)
-        for pos, name in enumerate(NARROW_COLUMNS, start=1)
-    }
-    types_ok = reduce(lambda a, b: a & b, [T.fits(values[n], NARROW_TYPES[n]) for n in NARROW_COLUMNS])
     width_ok = F.col("fields") == F.lit(len(NARROW_COLUMNS))
-    status = (
+    types_ok = F.col("_text").rlike(pattern)
+    judged = staged.select(
+        "file", "line_no", "line", "fields",
+        T.split_fields(F.col("_text")).alias("_parts"),
         F.when(F.col("_text") == "", "blank")
         .when(F.col("_text") == NARROW_HEADER, "header")
         .when(width_ok & types_ok, "good")
         .otherwise("bad")
-    )
-    judged = staged.select(
-        "file", "line_no", "line", "fields", "_parts",
-        status.alias("status"),
+        .alias("status"),
         F.when(~width_ok, "width").otherwise("type").alias("_why"),
     )
-    good = F.col("status") == "good"
     typed = [
-        F.when(good, T.typed(T.missing_to_null(T.field(F.col("_parts"), pos), question_mark=False),
-                             NARROW_TYPES[name])).alias(name)
+        T.typed(T.missing_to_null(T.field(F.col("_parts"), pos), question_mark=False), NARROW_TYPES[name]).alias(name)
         for pos, name in enumerate(NARROW_COLUMNS, start=1)
     ]
     return judged.select(

@@ -30,6 +30,9 @@ LINE_KEYS = ("file", "line_no", "landed", "line")
 def judge_pair_lines(lines: DataFrame, columns: list[HeaderColumn]) -> DataFrame:
     """All landed rows (repeats kept) with ``fields``, ``status``, ``reason`` and typed columns.
 
+    Typed columns hold parsed values on good lines (and are not to be read on
+    others).
+
     The type check of a line is one regular expression generated from the
     header's declared kinds, so judging a 92-field line is a single compiled
     match; typed columns are cut from the split line only where needed.
@@ -58,11 +61,10 @@ def judge_pair_lines(lines: DataFrame, columns: list[HeaderColumn]) -> DataFrame
         .when(~types_ok, F.lit("type"))
         .alias("reason"),
     )
-    good = F.col("status") == "good"
-    typed = [
-        F.when(good, T.typed(T.missing_to_null(T.field(F.col("_parts"), c.position)), c.kind)).alias(c.column)
-        for c in columns
-    ]
+    # Typed values are meaningful on good lines only; consumers filter on
+    # ``status``.  Not repeating the status test in every column keeps the
+    # generated code small.
+    typed = [T.typed(T.missing_to_null(T.field(F.col("_parts"), c.position)), c.kind).alias(c.column) for c in columns]
     return judged.select(*LINE_KEYS, "fields", "status", "reason", *typed)
 
 
