@@ -210,3 +210,71 @@ def raw_to_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2") ->
 def good_pair_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     judged, _ = inputs.judged_pairs(spark, tables_dir)
     return pl.good_rows(judged)
+
+
+# The grid as literal rows (preset, point, model, params), for checking the expansion.
+GRID_POINTS_SQL = """SELECT preset, CAST(point AS INTEGER) AS point, model, params FROM (VALUES
+  ('rf_1', 1, 'random_forest', 'trees=5;depth=2'),
+  ('rf_1', 2, 'random_forest', 'trees=5;depth=3'),
+  ('rf_1', 3, 'random_forest', 'trees=5;depth=6'),
+  ('rf_1', 4, 'random_forest', 'trees=10;depth=2'),
+  ('rf_1', 5, 'random_forest', 'trees=10;depth=3'),
+  ('rf_1', 6, 'random_forest', 'trees=10;depth=6'),
+  ('rf_1', 7, 'random_forest', 'trees=20;depth=2'),
+  ('rf_1', 8, 'random_forest', 'trees=20;depth=3'),
+  ('rf_1', 9, 'random_forest', 'trees=20;depth=6'),
+  ('rf_2', 1, 'random_forest', 'trees=10;depth=3'),
+  ('rf_2', 2, 'random_forest', 'trees=10;depth=6'),
+  ('rf_2', 3, 'random_forest', 'trees=10;depth=12'),
+  ('rf_2', 4, 'random_forest', 'trees=30;depth=3'),
+  ('rf_2', 5, 'random_forest', 'trees=30;depth=6'),
+  ('rf_2', 6, 'random_forest', 'trees=30;depth=12'),
+  ('rf_2', 7, 'random_forest', 'trees=60;depth=3'),
+  ('rf_2', 8, 'random_forest', 'trees=60;depth=6'),
+  ('rf_2', 9, 'random_forest', 'trees=60;depth=12'),
+  ('gbt_1', 1, 'boosted_trees', 'iterations=5;depth=2'),
+  ('gbt_1', 2, 'boosted_trees', 'iterations=5;depth=3'),
+  ('gbt_1', 3, 'boosted_trees', 'iterations=5;depth=9'),
+  ('gbt_1', 4, 'boosted_trees', 'iterations=10;depth=2'),
+  ('gbt_1', 5, 'boosted_trees', 'iterations=10;depth=3'),
+  ('gbt_1', 6, 'boosted_trees', 'iterations=10;depth=9'),
+  ('gbt_1', 7, 'boosted_trees', 'iterations=15;depth=2'),
+  ('gbt_1', 8, 'boosted_trees', 'iterations=15;depth=3'),
+  ('gbt_1', 9, 'boosted_trees', 'iterations=15;depth=9'),
+  ('gbt_2', 1, 'boosted_trees', 'iterations=10;depth=3'),
+  ('gbt_2', 2, 'boosted_trees', 'iterations=10;depth=6'),
+  ('gbt_2', 3, 'boosted_trees', 'iterations=10;depth=12'),
+  ('gbt_2', 4, 'boosted_trees', 'iterations=15;depth=3'),
+  ('gbt_2', 5, 'boosted_trees', 'iterations=15;depth=6'),
+  ('gbt_2', 6, 'boosted_trees', 'iterations=15;depth=12'),
+  ('gbt_2', 7, 'boosted_trees', 'iterations=20;depth=3'),
+  ('gbt_2', 8, 'boosted_trees', 'iterations=20;depth=6'),
+  ('gbt_2', 9, 'boosted_trees', 'iterations=20;depth=12'),
+  ('lr_1', 1, 'logistic', 'regularization=0.1;elastic_net=0.5'),
+  ('lr_1', 2, 'logistic', 'regularization=0.1;elastic_net=0.6'),
+  ('lr_1', 3, 'logistic', 'regularization=0.1;elastic_net=0.8'),
+  ('lr_1', 4, 'logistic', 'regularization=0.01;elastic_net=0.5'),
+  ('lr_1', 5, 'logistic', 'regularization=0.01;elastic_net=0.6'),
+  ('lr_1', 6, 'logistic', 'regularization=0.01;elastic_net=0.8'),
+  ('lr_1', 7, 'logistic', 'regularization=0.001;elastic_net=0.5'),
+  ('lr_1', 8, 'logistic', 'regularization=0.001;elastic_net=0.6'),
+  ('lr_1', 9, 'logistic', 'regularization=0.001;elastic_net=0.8'),
+  ('lr_2', 1, 'logistic', 'regularization=0.1;elastic_net=0.6'),
+  ('lr_2', 2, 'logistic', 'regularization=0.1;elastic_net=0.7'),
+  ('lr_2', 3, 'logistic', 'regularization=0.1;elastic_net=0.9'),
+  ('lr_2', 4, 'logistic', 'regularization=0.01;elastic_net=0.6'),
+  ('lr_2', 5, 'logistic', 'regularization=0.01;elastic_net=0.7'),
+  ('lr_2', 6, 'logistic', 'regularization=0.01;elastic_net=0.9'),
+  ('lr_2', 7, 'logistic', 'regularization=0.001;elastic_net=0.6'),
+  ('lr_2', 8, 'logistic', 'regularization=0.001;elastic_net=0.7'),
+  ('lr_2', 9, 'logistic', 'regularization=0.001;elastic_net=0.9'),
+  ('mlp_1', 1, 'perceptron', 'layers=[6,3,2]'),
+  ('mlp_1', 2, 'perceptron', 'layers=[6,9,3,2]'),
+  ('mlp_1', 3, 'perceptron', 'layers=[6,5,2]'),
+  ('nb_1', 1, 'naive_bayes', 'smoothing=0.0'),
+  ('nb_1', 2, 'naive_bayes', 'smoothing=0.2'),
+  ('nb_1', 3, 'naive_bayes', 'smoothing=0.4'),
+  ('nb_1', 4, 'naive_bayes', 'smoothing=0.6'),
+  ('nb_1', 5, 'naive_bayes', 'smoothing=0.8'),
+  ('nb_1', 6, 'naive_bayes', 'smoothing=1.0')
+) t(preset, point, model, params)"""

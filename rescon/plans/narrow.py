@@ -269,3 +269,7 @@ SELECT CAST(p.class AS INTEGER) AS class, CAST(sl.slot AS INTEGER) AS slot,
        ln(([{", ".join(f"p.s{j}" for j in range(6))}][sl.slot + 1] + 1.0)
           / ({" + ".join(f"p.s{j}" for j in range(6))} + 6.0)) AS log_theta
 FROM per p CROSS JOIN slots sl CROSS JOIN tot t"""
+
+WRITE_NARROW_CSV_SQL = f"""WITH {SCANNED_NARROW_SQL}
+SELECT predcn_central_2, predss_r1_4, pssm_r1_3_t, aa_freq_central_m, pssm_r2_m1_l, pssm_r1_m2_r, class
+FROM scanned"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rescon.functions.hashing import unit_hash_sql
 from rescon.names import FEATURE_COLUMNS, NARROW_COLUMNS
 from rescon.operators import pairs as pairs_op
 from rescon.plans import inputs
@@ -179,3 +180,11 @@ FROM latest GROUP BY chain_id
 """
 
 EXTRACT_FEATURES_SQL = SELECT_FEATURES_SQL
+
+CHAIN_SPLIT_SQL = f"""
+WITH {JUDGED_PAIR_LINES_SQL}, {_good_rows_sql(_KEYED)}
+SELECT chain_id,
+       CASE WHEN {unit_hash_sql('chain', 'chain_id')} < 3435973836 THEN 'train' ELSE 'test' END AS split
+FROM (SELECT DISTINCT chain_id FROM good
+      WHERE chain_id IS NOT NULL AND res_i IS NOT NULL AND res_j IS NOT NULL)
+"""
