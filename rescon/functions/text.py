@@ -28,7 +28,7 @@ def is_blank(text: Column) -> Column:
 
 def field_count(text: Column) -> Column:
     """Number of comma-separated fields: commas + 1."""
-    return (F.length(text) - F.length(F.regexp_replace(text, ",", ""))).cast("int") + F.lit(1)
+    return F.size(split_fields(text))
 
 
 def split_fields(text: Column) -> Column:
@@ -113,6 +113,26 @@ def _field_pattern(kind: str, question_mark: bool) -> str:
     return _PAD + "(" + missing + _NUMBERS[kind] + ")?" + _PAD
 
 
+def _loose_field_pattern(kind: str, question_mark: bool) -> str:
+    if kind == "string":
+        return "[^,]*"
+    missing = "\\?|" if question_mark else ""
+    number = "[+-]?[0-9]+" if kind == "int" else _NUMBERS[kind]
+    return _PAD + "(" + missing + number + ")?" + _PAD
+
+
+def line_fits(text: Column, kinds: list[str], question_mark: bool = True) -> Column:
+    """True when every field of the line fits its kind (and the field count matches).
+
+    A cheap pattern without the 32-bit bound runs on every line; the exact
+    pattern runs only on lines holding a run of ten or more digits, the only
+    ones that can hold an integer out of range.
+    """
+    loose = "^" + ",".join(_loose_field_pattern(k, question_mark) for k in kinds) + "$"
+    exact = line_pattern(kinds, question_mark)
+    return text.rlike(loose) & (~text.rlike("[0-9]{10}") | text.rlike(exact))
+
+
 def line_pattern(kinds: list[str], question_mark: bool = True) -> str:
     """One regex that a line matches exactly when every field fits its kind.
 

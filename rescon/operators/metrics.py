@@ -11,21 +11,29 @@ score turns that into a sum over distinct scores::
 
     AUC = sum_s  p(s) * (negatives scored below s + q(s) / 2)  /  (P * Q)
 
-"Negatives below s" is a running sum in score order.  Rather than one global
-ordered window, scores are cut into at most ``buckets`` ranges at approximate
-quantiles; bucket totals give each bucket's offset (a small table) and a
+"Negatives below s" is a running sum in score order.  Up to
+``SINGLE_WINDOW_SCORES`` distinct scores that is one ordered window over the
+score table; beyond, rather than one global ordered window, scores are cut
+into at most ``buckets`` ranges at approximate quantiles; bucket totals give each bucket's offset (a small table) and a
 window inside each bucket gives the rest.  The result is exact whatever the
 cut points are.  Treating each bucket as one tied group instead gives the
 binned area of a ROC curve with at most ``buckets`` thresholds.
+
+The scored rows are read once: they are reduced to counts per (score,
+prediction), persisted, and every figure comes from that table.
 """
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1000
+# Up to this many distinct scores, the running sum is one ordered window over
+# the (small, checked) table of distinct scores.
+SINGLE_WINDOW_SCORES = 100_000
 
 
 def confusion_counts(scored: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
@@ -85,88 +93,139 @@ def prediction_pairs(scored: DataFrame, prediction="prediction", label="label")
     )
 
 
-def _score_groups(scored: DataFrame, score: str, label: str) -> DataFrame:
-    """Rows grouped by score: ``(_s, _p, _q)`` positives and negatives per distinct score."""
-    return (
-        scored.where(F.col(label).isin(0, 1) & F.col(score).isNotNull())
-        .groupBy(F.col(score).cast("double").alias("_s"))
-        .agg(F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_q"))
+SUMMARY_SCHEMA = (
+    "n bigint, tn bigint, fp bigint, fn bigint, tp bigint, accuracy_pct double, f1 double, recall double, "
+    "auc double"
+)
+
+
+def score_groups(scored: DataFrame, score: str = "score", prediction: str = "prediction",
+                 label: str = "label") -> DataFrame:
+    """Scored rows reduced to ``(_s, _pred, _p, _q, _n)``: per score and prediction, positives,
+    negatives and all rows.  One partial aggregate; every figure below is derived from it."""
+    y = F.col(label)
+    return scored.groupBy(F.col(score).cast("double").alias("_s"), F.col(prediction).alias("_pred")).agg(
+        F.count_if(y == 1).alias("_p"), F.count_if(y == 0).alias("_q"), F.count(F.lit(1)).alias("_n")
     )
 
 
-def _bucketed(groups: DataFrame, buckets: int) -> DataFrame:
-    """Adds ``_b``, a bucket index that never decreases with the score."""
-    cuts_row = groups.agg(
+def _group_stats(groups: DataFrame) -> dict:
+    """Confusion counts, class totals and the distinct score count (one small job)."""
+    pred, valid = F.col("_pred"), F.col("_s").isNotNull()
+    row = groups.agg(
+        F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
+        F.coalesce(F.sum(F.when(pred == 0, F.col("_q"))), F.lit(0)).alias("tn"),
+        F.coalesce(F.sum(F.when(pred == 1, F.col("_q"))), F.lit(0)).alias("fp"),
+        F.coalesce(F.sum(F.when(pred == 0, F.col("_p"))), F.lit(0)).alias("fn"),
+        F.coalesce(F.sum(F.when(pred == 1, F.col("_p"))), F.lit(0)).alias("tp"),
+        F.coalesce(F.sum(F.when(valid, F.col("_p"))), F.lit(0)).alias("pos"),
+        F.coalesce(F.sum(F.when(valid, F.col("_q"))), F.lit(0)).alias("neg"),
+        F.count_distinct("_s").alias("scores"),
+    ).collect()[0]
+    return row.asDict()
+
+
+def _cut_points(by_score: DataFrame, buckets: int) -> list[float]:
+    """At most ``buckets`` - 1 approximate score quantiles (a bounded list)."""
+    row = by_score.agg(
         F.percentile_approx("_s", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("cuts")
     ).collect()[0]
-    cuts = sorted(set(cuts_row["cuts"] or []))
-    splits = [float("-inf")] + [c for c in cuts if c not in (float("-inf"), float("inf"))] + [float("inf")]
-    if len(splits) < 3:
-        return groups.withColumn("_b", F.lit(0.0))
-    return Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(groups)
+    return sorted({c for c in (row["cuts"] or []) if c not in (float("inf"), float("-inf"))})
 
 
-def _auc_from_groups(groups: DataFrame, spark: SparkSession, exact: bool, buckets: int) -> DataFrame:
-    bucketed = _bucketed(groups, buckets)
+def _area(groups: DataFrame, stats: dict, exact: bool, buckets: int,
+          single_window_scores: int = SINGLE_WINDOW_SCORES) -> float | None:
+    """ROC area from score groups: exact, or with each of at most ``buckets`` ranges as one tie."""
+    pos, neg = int(stats["pos"]), int(stats["neg"])
+    if pos == 0 or neg == 0:
+        return None
+    by_score = groups.where(F.col("_s").isNotNull()).groupBy("_s").agg(
+        F.sum("_p").alias("_p"), F.sum("_q").alias("_q")
+    )
+    scores = int(stats["scores"])
+    if exact and scores <= single_window_scores:
+        below_s = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
+        pieces = by_score.select(
+            (F.col("_p") * (F.coalesce(F.sum("_q").over(below_s), F.lit(0)) + F.col("_q") / 2.0)).alias("_area")
+        )
+        area = pieces.agg(F.sum("_area")).collect()[0][0]
+        return float(area) / (float(pos) * float(neg))
+    if scores <= buckets:
+        # Few distinct scores: every score is its own bucket.
+        bucketed, exact = by_score.withColumn("_b", F.col("_s")), False
+    else:
+        splits = [float("-inf")] + _cut_points(by_score, buckets) + [float("inf")]
+        bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(by_score)
     totals = bucketed.groupBy("_b").agg(F.sum("_p").alias("_pb"), F.sum("_q").alias("_qb"))
-    # Bucket offsets: negatives in all lower buckets.  The table has at most
-    # `buckets` + 1 rows, so one ordered window over it is cheap.
+    # Bucket offsets: negatives in all lower buckets.  At most `buckets` + 1
+    # rows, so one ordered window over them is cheap.
     below = Window.orderBy("_b").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_b", "_pb", "_qb", F.coalesce(F.sum("_qb").over(below), F.lit(0)).alias("_qoff")
-    )
+    offsets = totals.select("_b", "_pb", "_qb", F.coalesce(F.sum("_qb").over(below), F.lit(0)).alias("_qoff"))
     if exact:
         within = Window.partitionBy("_b").orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-        inner = bucketed.select(
-            "_b", "_p", "_q", F.coalesce(F.sum("_q").over(within), F.lit(0)).alias("_qin")
-        )
+        inner = bucketed.select("_b", "_p", "_q", F.coalesce(F.sum("_q").over(within), F.lit(0)).alias("_qin"))
         pieces = inner.join(offsets.select("_b", "_qoff"), "_b").select(
-            (F.col("_p") * (F.col("_qoff") + F.col("_qin") + F.col("_q") / 2.0)).alias("_area"),
-            "_p",
-            "_q",
+            (F.col("_p") * (F.col("_qoff") + F.col("_qin") + F.col("_q") / 2.0)).alias("_area")
         )
     else:
-        pieces = offsets.select(
-            (F.col("_pb") * (F.col("_qoff") + F.col("_qb") / 2.0)).alias("_area"),
-            F.col("_pb").alias("_p"),
-            F.col("_qb").alias("_q"),
-        )
-    summed = pieces.agg(
-        F.sum("_area").alias("_area"), F.sum("_p").alias("_pt"), F.sum("_q").alias("_qt")
-    )
-    return summed.select(
-        F.when((F.col("_pt") > 0) & (F.col("_qt") > 0), F.col("_area") / (F.col("_pt") * F.col("_qt")))
-        .cast("double")
-        .alias("auc")
-    )
+        pieces = offsets.select((F.col("_pb") * (F.col("_qoff") + F.col("_qb") / 2.0)).alias("_area"))
+    area = pieces.agg(F.sum("_area")).collect()[0][0]
+    return float(area) / (float(pos) * float(neg))
+
+
+def _summary(scored: DataFrame, score: str, prediction: str, label: str, exact: bool, buckets: int,
+             single_window_scores: int = SINGLE_WINDOW_SCORES) -> dict:
+    groups = score_groups(scored, score, prediction, label).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = _group_stats(groups)
+        auc = _area(groups, stats, exact, buckets, single_window_scores)
+    finally:
+        groups.unpersist()
+    n, tn, fp, fn, tp = (int(stats[k]) for k in ("n", "tn", "fp", "fn", "tp"))
+    return {
+        "n": n, "tn": tn, "fp": fp, "fn": fn, "tp": tp,
+        "accuracy_pct": _round_half_up(100.0 * (tp + tn) / n, 3) if n else None,
+        "f1": (2.0 * tp / (2 * tp + fp + fn)) if (2 * tp + fp + fn) else None,
+        "recall": (tp / (tp + fn)) if (tp + fn) else None,
+        "auc": auc,
+    }
+
+
+def _round_half_up(value: float, digits: int) -> float:
+    from decimal import ROUND_HALF_UP, Decimal
+
+    return float(Decimal(repr(value)).quantize(Decimal(1).scaleb(-digits), rounding=ROUND_HALF_UP))
+
+
+def summarize(scored: DataFrame, score: str = "score", prediction: str = "prediction", label: str = "label",
+              exact: bool = True, buckets: int = DEFAULT_BUCKETS) -> dict:
+    """Driver-side figures of scored rows (computed by Spark jobs, returned as numbers)."""
+    return _summary(scored, score, prediction, label, exact, buckets)
+
+
+def _one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
+    names = [f.split()[0] for f in schema.split(", ")]
+    return spark.createDataFrame([tuple(values[n] for n in names)], schema)
 
 
 def auc_roc(scored: DataFrame, score: str = "score", label: str = "label",
-            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+            buckets: int = DEFAULT_BUCKETS, single_window_scores: int = SINGLE_WINDOW_SCORES) -> DataFrame:
     """Exact ROC area of ``score`` against ``label``; null if a class is absent."""
-    return _auc_from_groups(_score_groups(scored, score, label), scored.sparkSession, True, buckets)
+    with_pred = scored if "prediction" in scored.columns else scored.withColumn("prediction", F.lit(0.0))
+    figures = _summary(with_pred, score, "prediction", label, True, buckets, single_window_scores)
+    return _one_row(scored.sparkSession, figures, "auc double")
 
 
 def auc_roc_binned(scored: DataFrame, score: str = "score", label: str = "label",
                    buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """ROC area from a curve of at most ``buckets`` score thresholds (quantile cut points)."""
-    return _auc_from_groups(_score_groups(scored, score, label), scored.sparkSession, False, buckets)
+    with_pred = scored if "prediction" in scored.columns else scored.withColumn("prediction", F.lit(0.0))
+    figures = _summary(with_pred, score, "prediction", label, False, buckets)
+    return _one_row(scored.sparkSession, figures, "auc double")
 
 
 def metrics_summary(scored: DataFrame, score: str = "score", prediction: str = "prediction",
                     label: str = "label") -> DataFrame:
     """One row: n, tn, fp, fn, tp, accuracy_pct, f1, recall, auc."""
-    counts = confusion_counts(scored, prediction, label)
-    figures = counts.select(
-        "n", "tn", "fp", "fn", "tp",
-        accuracy_expr().alias("accuracy_pct"),
-        f1_expr().alias("f1"),
-        recall_expr().alias("recall"),
-    )
-    auc = auc_roc(scored, score, label)
-    return _attach_single_row(figures, auc)
-
-
-def _attach_single_row(left: DataFrame, right: DataFrame) -> DataFrame:
-    """Join two one-row tables on a constant key (both sides hold one row)."""
-    return left.withColumn("_k", F.lit(1)).join(right.withColumn("_k", F.lit(1)), "_k").drop("_k")
+    return _one_row(scored.sparkSession, _summary(scored, score, prediction, label, True, DEFAULT_BUCKETS),
+                    SUMMARY_SCHEMA)

@@ -28,12 +28,12 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rescon.functions.hashing import threshold, unit_hash
 from rescon.operators import features as feat
 from rescon.operators import metrics
 from rescon.names import FEATURES
 
 VALIDATION_SALT = "validate"
+VALIDATION_SHARE = 0.2
 
 
 @dataclass(frozen=True)
@@ -130,7 +130,7 @@ def class_one_score(preset: Preset) -> F.Column:
 class Prepared:
     """A balanced, split, assembled table ready for tuning (materialized once)."""
 
-    table: DataFrame  # keys..., features (vector), label, split
+    table: DataFrame  # keys..., features (vector), label, split, holdout
     keys: tuple[str, ...]
     train_rows: int
     test_rows: int
@@ -157,23 +157,22 @@ def _scored(model, df: DataFrame, preset: Preset, keys) -> DataFrame:
     )
 
 
-def validation_grid(preset: Preset, prepared: Prepared, parallelism: int = 4,
-                    validation_share: float = 0.2) -> tuple[list[dict], DataFrame, DataFrame, str]:
+def validation_grid(preset: Preset, prepared: Prepared, parallelism: int = 4) -> tuple[list[dict], DataFrame, DataFrame, str]:
     """Fit every grid point on 80% of train and score the other 20% by exact ROC area.
 
-    Returns one dict per point (point, params, validation_auc, is_best) and the
-    model inputs, so the caller can refit the winner.
+    The hold-out is one fixed share of train (``holdout``, by row hash) for
+    all points.  Returns one dict per point (point, params, validation_auc,
+    is_best) and the model inputs, so the caller can refit the winner.
     """
     train, test, fcol = model_inputs(preset, prepared)
-    holdout = unit_hash(VALIDATION_SALT, *prepared.keys) >= F.lit(threshold(1 - validation_share))
-    fit_part, hold_part = train.where(~holdout), train.where(holdout)
+    fit_part, hold_part = train.where(~F.col("holdout")), train.where(F.col("holdout"))
     points = preset.points()
 
     def run(i_point):
         i, point = i_point
         model = estimator(preset, point, features=fcol).fit(fit_part)
         scored = _scored(model, hold_part, preset, prepared.keys)
-        auc = metrics.auc_roc(scored, "score", "label").collect()[0]["auc"]
+        auc = metrics.summarize(scored, "score", "prediction", "label")["auc"]
         return {"point": i, "params": format_params(point), "validation_auc": auc, "_point": point}
 
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
@@ -213,14 +212,11 @@ REPORT_SCHEMA = (
 
 def report_row(tuned: dict, prepared: Prepared) -> DataFrame:
     """One metrics row for a tuned preset, computed on the test scored rows."""
-    scored = tuned["scored"]
     best = tuned["best"]
-    summary = metrics.metrics_summary(scored, "score", "prediction", "label")
-    return summary.select(
-        F.lit(tuned["preset"].name).alias("preset"),
-        F.lit(best["params"]).alias("best_params"),
-        F.lit(best["validation_auc"]).cast("double").alias("validation_auc"),
-        F.lit(prepared.train_rows).cast("bigint").alias("train_rows"),
-        F.lit(prepared.test_rows).cast("bigint").alias("test_rows"),
-        "tn", "fp", "fn", "tp", "accuracy_pct", "f1", "recall", "auc",
+    figures = metrics.summarize(tuned["scored"], "score", "prediction", "label")
+    row = (
+        tuned["preset"].name, best["params"], best["validation_auc"], prepared.train_rows, prepared.test_rows,
+        figures["tn"], figures["fp"], figures["fn"], figures["tp"],
+        figures["accuracy_pct"], figures["f1"], figures["recall"], figures["auc"],
     )
+    return prepared.table.sparkSession.createDataFrame([row], REPORT_SCHEMA)

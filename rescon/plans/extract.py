@@ -6,14 +6,14 @@ and class as a CSV folder (a header row of the original names in every part
 file) and writes the bad lines, with their reason, to a quarantine table.
 
 Checks: the header must not repeat a name, must hold the six features and the
-class, and its name count must match the width of the data; the data width is
-observed while the output is written (no extra pass), and a mismatch fails the
-job.
+class, and its name count must match the width of the data (most non-blank
+lines); a mismatch fails the job before anything is written.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rescon.names import CLASS, FEATURES, column_name
@@ -21,7 +21,8 @@ from rescon.session import scratch_path
 from rescon.sources import csv_io
 from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
-from rescon.sources.tables import ATTRIBUTE_LINES, PAIR_LINES, read_table
+from rescon.plans import inputs
+from rescon.sources.tables import ATTRIBUTE_LINES, read_table
 
 
 def output_columns(columns: list[hdr.HeaderColumn], features=FEATURES) -> list[hdr.HeaderColumn]:
@@ -34,9 +35,8 @@ def output_columns(columns: list[hdr.HeaderColumn], features=FEATURES) -> list[h
     return [by_name[n] for n in wanted]
 
 
-def check_width(observed: dict, width: int) -> None:
+def check_width(lines: int, matching: int, width: int) -> None:
     """Fail when most non-blank lines do not have as many fields as the header has names."""
-    lines, matching = int(observed.get("lines") or 0), int(observed.get("matching") or 0)
     if lines > 0 and 2 * matching < lines:
         raise ValueError(
             f"data width differs from the header: only {matching} of {lines} lines have {width} fields"
@@ -51,22 +51,36 @@ def extract_features_frames(
     quarantine_path: str | None = None,
     features=FEATURES,
 ) -> DataFrame:
-    """Run Job A over line tables; returns the written narrow folder read back."""
+    """Run Job A over line tables; returns the written narrow folder read back.
+
+    The raw lines are read and judged once.  The judged projection (good rows'
+    seven values, bad lines as stored) is persisted to memory and disk; the
+    width check, the CSV write and the quarantine write all read it, so
+    nothing is written unless the header fits the data.
+    """
     columns = hdr.header_columns(hdr.attribute_table(attribute_lines))
     chosen = output_columns(columns, features)
     width = len(columns)
     judged = pl.judge_pair_lines(pair_lines, columns)
-    widths = Observation("pair_line_widths")
-    observed = judged.observe(
-        widths,
-        F.count_if(F.col("status") != "blank").alias("lines"),
-        F.count_if((F.col("status") != "blank") & (F.col("fields") == width)).alias("matching"),
-    )
-    good = observed.where(F.col("status") == "good").select(*[c.column for c in chosen])
-    csv_io.write_csv_folder(good, output_path, {c.column: c.name for c in chosen})
-    check_width(widths.get, width)
-    if quarantine_path is not None:
-        pl.quarantine(judged).write.mode("errorifexists").parquet(quarantine_path)
+    bad = F.col("status") == "bad"
+    kept = judged.where(F.col("status") != "blank").select(
+        "status",
+        "fields",
+        *[F.when(bad, F.col(k)).alias(k) for k in pl.LINE_KEYS],
+        "reason",
+        *[F.when(~bad, F.col(c.column)).alias(c.column) for c in chosen],
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = kept.agg(
+            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("fields") == width).alias("matching")
+        ).collect()[0]
+        check_width(int(counts["lines"]), int(counts["matching"]), width)
+        good = kept.where(F.col("status") == "good").select(*[c.column for c in chosen])
+        csv_io.write_csv_folder(good, output_path, {c.column: c.name for c in chosen})
+        if quarantine_path is not None:
+            pl.quarantine(kept).write.mode("errorifexists").parquet(quarantine_path)
+    finally:
+        kept.unpersist()
     rows = spark.read.option("header", True).schema(
         ", ".join(f"`{c.name}` {c.kind}" for c in chosen)
     ).csv(output_path)
@@ -89,7 +103,7 @@ def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return extract_features_frames(
         spark,
         read_table(spark, tables_dir, ATTRIBUTE_LINES),
-        read_table(spark, tables_dir, PAIR_LINES),
+        inputs.pair_lines(spark, tables_dir),
         out,
         out + "-quarantine",
     )

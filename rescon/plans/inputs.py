@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rescon.session import spread
 from rescon.sources import header as hdr
 from rescon.sources import narrow as nar
 from rescon.sources import pair_lines as pl
@@ -16,7 +17,7 @@ def header(spark: SparkSession, tables_dir: str) -> list[hdr.HeaderColumn]:
 
 
 def pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, PAIR_LINES)
+    return spread(read_table(spark, tables_dir, PAIR_LINES))
 
 
 def judged_pairs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[hdr.HeaderColumn]]:
@@ -31,7 +32,7 @@ def pair_rows(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[hdr
 
 
 def narrow_scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return nar.scan_narrow_lines(read_table(spark, tables_dir, NARROW_LINES))
+    return nar.scan_narrow_lines(spread(read_table(spark, tables_dir, NARROW_LINES)))
 
 
 def narrow_complete(spark: SparkSession, tables_dir: str) -> DataFrame:

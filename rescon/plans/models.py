@@ -15,9 +15,14 @@ checkpoint folder) and every grid fit reads it.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from pyspark import StorageLevel
+
+from rescon.functions.hashing import threshold, unit_hash
 from rescon.names import CATEGORICAL_COLUMN, FEATURE_COLUMNS, NARROW_COLUMNS
 from rescon.operators import features as feat
 from rescon.operators import models
@@ -25,23 +30,37 @@ from rescon.operators import sampling
 from rescon.plans import extract, inputs
 from rescon.session import materialize, scratch_path
 from rescon.sources import pair_lines as pl
-from rescon.sources.tables import ATTRIBUTE_LINES, PAIR_LINES, read_table
+from rescon.sources.tables import ATTRIBUTE_LINES, read_table
 
 NARROW_KEY = ("file", "line_no")
-DEFAULT_PARALLELISM = 4
+DEFAULT_PARALLELISM = 8
+
+
+ROWS_PER_PARTITION = 1_000_000
 
 
 def prepare(complete: DataFrame, keys: tuple[str, ...] = NARROW_KEY) -> models.Prepared:
-    """Index, balance, split and assemble complete rows; materialize the result once."""
+    """Index, balance, split and assemble complete rows; materialize the result once.
+
+    The prepared table is laid out in one partition per ``ROWS_PER_PARTITION``
+    balanced rows: every grid fit runs many small jobs over it, and a task per
+    few thousand rows would be all scheduling overhead.
+    """
     base = materialize(complete.select(*keys, *NARROW_COLUMNS))
     labels = feat.dictionary_labels(feat.string_index_fit(base))
     indexed = feat.replace_category_index(feat.string_index_apply(base, labels))
-    balanced = sampling.undersample(indexed, keys=keys)
+    negatives, positives = sampling.class_sizes(indexed)
+    m = min(negatives, positives)
+    balanced = sampling.first_rows_per_class(indexed, {0: m, 1: m}, keys=keys)
     split = sampling.train_test_split(balanced, keys=keys)
+    holdout = unit_hash(models.VALIDATION_SALT, *keys) >= F.lit(threshold(1 - models.VALIDATION_SHARE))
     assembled = feat.assemble(split, FEATURE_COLUMNS).select(
-        *keys, "features", F.col("class").cast("double").alias("label"), "split"
+        *keys, "features", F.col("class").cast("double").alias("label"), "split",
+        ((F.col("split") == "train") & holdout).alias("holdout"),
     )
-    table = materialize(assembled)
+    partitions = max(1, math.ceil(2 * m / ROWS_PER_PARTITION))
+    # Checkpointed for lineage, then kept in memory: every grid fit reads it.
+    table = materialize(assembled.repartition(partitions)).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["split"]: int(r["n"]) for r in table.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
     return models.Prepared(table, keys, sizes.get("train", 0), sizes.get("test", 0))
 
@@ -189,11 +208,11 @@ def raw_to_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2") ->
     time and copy number, so repeated lines stay separate rows).
     """
     out = scratch_path(spark, "raw-narrow")
-    extract.extract_features_frames(
-        spark, read_table(spark, tables_dir, ATTRIBUTE_LINES), read_table(spark, tables_dir, PAIR_LINES),
-        out, out + "-quarantine",
-    )
-    rows, _ = inputs.pair_rows(spark, tables_dir)
+    attribute_lines = read_table(spark, tables_dir, ATTRIBUTE_LINES)
+    lines = inputs.pair_lines(spark, tables_dir)
+    extract.extract_features_frames(spark, attribute_lines, lines, out, out + "-quarantine")
+    columns = inputs.header(spark, tables_dir)
+    rows = pl.good_rows(pl.judge_pair_lines(lines, columns))
     copies = Window.partitionBy("file", "line_no", "landed").orderBy("line")
     keyed = rows.select(
         "file", "line_no", F.unix_micros("landed").alias("landed_us"), "line", *NARROW_COLUMNS

@@ -32,12 +32,11 @@ def judge_narrow_lines(lines: DataFrame) -> DataFrame:
     ``status``.  The type check is one regular expression per line.
     """
     text = F.btrim(T.strip_cr(F.col("line")), F.lit(T.BLANKS))
-    pattern = T.line_pattern([NARROW_TYPES[n] for n in NARROW_COLUMNS], question_mark=False)
     staged = lines.select("file", "line_no", "line", text.alias("_text")).select(
         "file", "line_no", "line", "_text", T.field_count(F.col("_text")).alias("fields")
     )
     width_ok = F.col("fields") == F.lit(len(NARROW_COLUMNS))
-    types_ok = F.col("_text").rlike(pattern)
+    types_ok = T.line_fits(F.col("_text"), [NARROW_TYPES[n] for n in NARROW_COLUMNS], question_mark=False)
     judged = staged.select(
         "file", "line_no", "line", "fields",
         T.split_fields(F.col("_text")).alias("_parts"),

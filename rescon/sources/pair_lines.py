@@ -39,7 +39,6 @@ def judge_pair_lines(lines: DataFrame, columns: list[HeaderColumn]) -> DataFrame
     """
     text = T.strip_cr(F.col("line"))
     width = len(columns)
-    pattern = T.line_pattern([c.kind for c in columns])
     staged = lines.select(*LINE_KEYS, text.alias("_text")).select(
         *LINE_KEYS,
         "_text",
@@ -47,7 +46,7 @@ def judge_pair_lines(lines: DataFrame, columns: list[HeaderColumn]) -> DataFrame
         T.is_blank(F.col("_text")).alias("_blank"),
     )
     width_ok = F.col("fields") == F.lit(width)
-    types_ok = F.col("_text").rlike(pattern)
+    types_ok = T.line_fits(F.col("_text"), [c.kind for c in columns])
     judged = staged.select(
         *LINE_KEYS,
         "fields",
