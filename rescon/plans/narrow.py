@@ -17,7 +17,10 @@ from rescon.operators import features as feat
 from rescon.operators import sampling
 from rescon.plans import inputs
 from rescon.session import scratch_path
+from rescon.session import spread
 from rescon.sources import csv_io
+from rescon.sources import narrow as nar
+from rescon.sources.tables import NARROW_LINES, read_table
 from rescon.sources.narrow import SCAN_NARROW_LINES_SQL, SCANNED_NARROW_SQL  # noqa: F401
 
 KEY = ("file", "line_no")
@@ -31,6 +34,11 @@ def scan_narrow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return inputs.narrow_scanned(spark, tables_dir)
 
 
+def quarantine_narrow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Narrow lines that fail parsing (wrong width or a non-numeric field), as stored, with the reason."""
+    return nar.narrow_quarantine(spread(read_table(spark, tables_dir, NARROW_LINES)))
+
+
 def write_narrow_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:
     """Write the scanned rows as a CSV folder (header row per part) and read it back."""
     rows = inputs.narrow_scanned(spark, tables_dir).select(*NARROW_COLUMNS)
@@ -273,3 +281,25 @@ FROM per p CROSS JOIN slots sl CROSS JOIN tot t"""
 WRITE_NARROW_CSV_SQL = f"""WITH {SCANNED_NARROW_SQL}
 SELECT predcn_central_2, predss_r1_4, pssm_r1_3_t, aa_freq_central_m, pssm_r2_m1_l, pssm_r1_m2_r, class
 FROM scanned"""
+
+QUARANTINE_NARROW_LINES_SQL = r"""
+WITH q_raw AS (
+  SELECT file, line_no, line,
+         trim(CASE WHEN suffix(line, chr(13)) THEN substr(line, 1, length(line) - 1) ELSE line END,
+              ' ' || chr(9)) AS txt
+  FROM narrow_lines),
+q_parts AS (
+  SELECT file, line_no, line, txt,
+         CAST(length(txt) - length(replace(txt, ',', '')) + 1 AS INTEGER) AS fields,
+         list_transform(string_split(txt, ','),
+                        lambda x: CASE WHEN trim(x, ' ' || chr(9)) = '' THEN NULL ELSE trim(x, ' ' || chr(9)) END) AS v
+  FROM q_raw
+  WHERE txt <> ''
+    AND txt <> 'PredCN_central_2,PredSS_r1_4,PSSM_r1_3_T,AA_freq_central_M,PSSM_r2_-1_L,PSSM_r1_-2_R,class')
+SELECT file, line_no, line, fields, CASE WHEN fields <> 7 THEN 'width' ELSE 'type' END AS reason
+FROM q_parts
+WHERE fields <> 7
+   OR NOT (list_bool_and(list_transform([1, 3, 5, 6, 7],
+             lambda i: v[i] IS NULL OR (regexp_full_match(v[i], '[+-]?[0-9]+') AND TRY_CAST(v[i] AS INTEGER) IS NOT NULL)))
+           AND (v[4] IS NULL OR regexp_full_match(v[4], '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)')))
+"""

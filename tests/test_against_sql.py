@@ -23,6 +23,7 @@ CASES = [
     ("extract_features", extract.extract_features, raw.EXTRACT_FEATURES_SQL),
     ("scan_narrow_lines", narrow.scan_narrow_lines, narrow.SCAN_NARROW_LINES_SQL),
     ("write_narrow_csv", narrow.write_narrow_csv, narrow.WRITE_NARROW_CSV_SQL),
+    ("quarantine_narrow_lines", narrow.quarantine_narrow_lines, narrow.QUARANTINE_NARROW_LINES_SQL),
     ("filter_class", narrow.filter_class, narrow.FILTER_CLASS_SQL),
     ("class_counts", narrow.class_counts, narrow.CLASS_COUNTS_SQL),
     ("minority_size", narrow.minority_size, narrow.MINORITY_SIZE_SQL),
