@@ -93,32 +93,34 @@ def integer_field_pattern(bits: int = 32) -> str:
     top = str(2 ** (bits - 1) - 1)
     bottom = str(2 ** (bits - 1))
     short = "[0-9]{1,%d}" % (len(top) - 1)
-    return "(\\+?0*(%s|%s)|-0*(%s|%s))" % (short, _at_most(top), short, _at_most(bottom))
+    return "(?:\\+?0*(?:%s|%s)|-0*(?:%s|%s))" % (short, _at_most(top), short, _at_most(bottom))
 
 
 # Field patterns of the whole-line check, by declared kind.  A field may be
 # surrounded by spaces and tabs, and may be missing (empty, or ``?`` where that
 # marks a missing value).
-_PAD = "[ \\t]*"
+# Quantifiers are possessive where a field is always followed by a comma or
+# the end of the line, so a failing line is rejected without backtracking.
+_PAD = "[ \\t]*+"
 _NUMBERS = {
     "int": integer_field_pattern(),
-    "double": "[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)",
+    "double": "[+-]?(?:[0-9]++(?:[.][0-9]*+)?|[.][0-9]++)",
 }
 
 
 def _field_pattern(kind: str, question_mark: bool) -> str:
     if kind == "string":
-        return "[^,]*"
+        return "[^,]*+"
     missing = "\\?|" if question_mark else ""
-    return _PAD + "(" + missing + _NUMBERS[kind] + ")?" + _PAD
+    return _PAD + "(?:" + missing + _NUMBERS[kind] + ")?" + _PAD
 
 
 def _loose_field_pattern(kind: str, question_mark: bool) -> str:
     if kind == "string":
-        return "[^,]*"
+        return "[^,]*+"
     missing = "\\?|" if question_mark else ""
-    number = "[+-]?[0-9]+" if kind == "int" else _NUMBERS[kind]
-    return _PAD + "(" + missing + number + ")?" + _PAD
+    number = "[+-]?[0-9]++" if kind == "int" else _NUMBERS[kind]
+    return _PAD + "(?:" + missing + number + ")?" + _PAD
 
 
 def line_fits(text: Column, kinds: list[str], question_mark: bool = True) -> Column:

@@ -63,7 +63,7 @@ def extract_features_frames(
     width = len(columns)
     judged = pl.judge_pair_lines(pair_lines, columns)
     bad = F.col("status") == "bad"
-    kept = judged.where(F.col("status") != "blank").select(
+    kept = judged.select(
         "status",
         "fields",
         *[F.when(bad, F.col(k)).alias(k) for k in pl.LINE_KEYS],
@@ -71,8 +71,9 @@ def extract_features_frames(
         *[F.when(~bad, F.col(c.column)).alias(c.column) for c in chosen],
     ).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        non_blank = F.col("status") != "blank"
         counts = kept.agg(
-            F.count(F.lit(1)).alias("lines"), F.count_if(F.col("fields") == width).alias("matching")
+            F.count_if(non_blank).alias("lines"), F.count_if(non_blank & (F.col("fields") == width)).alias("matching")
         ).collect()[0]
         check_width(int(counts["lines"]), int(counts["matching"]), width)
         good = kept.where(F.col("status") == "good").select(*[c.column for c in chosen])

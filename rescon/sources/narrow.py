@@ -45,8 +45,7 @@ def judge_narrow_lines(lines: DataFrame) -> DataFrame:
         .when(width_ok & types_ok, "good")
         .otherwise("bad")
         .alias("status"),
-        F.when(~width_ok, "width").otherwise("type").alias("_why"),
-    )
+    ).withColumn("_why", F.when(F.col("fields") != F.lit(len(NARROW_COLUMNS)), "width").otherwise("type"))
     typed = [
         T.typed(T.missing_to_null(T.field(F.col("_parts"), pos), question_mark=False), NARROW_TYPES[name]).alias(name)
         for pos, name in enumerate(NARROW_COLUMNS, start=1)

@@ -55,9 +55,15 @@ def judge_pair_lines(lines: DataFrame, columns: list[HeaderColumn]) -> DataFrame
         .when(width_ok & types_ok, F.lit("good"))
         .otherwise(F.lit("bad"))
         .alias("status"),
-        F.when(F.col("_blank"), F.lit(None).cast("string"))
-        .when(~width_ok, F.lit("width"))
-        .when(~types_ok, F.lit("type"))
+    )
+    # The reason is read off the status and the width, so the line pattern is
+    # matched once per line.
+    judged = judged.select(
+        *LINE_KEYS,
+        "fields",
+        "_parts",
+        "status",
+        F.when(F.col("status") == "bad", F.when(F.col("fields") != F.lit(width), F.lit("width")).otherwise(F.lit("type")))
         .alias("reason"),
     )
     # Typed values are meaningful on good lines only; consumers filter on
