@@ -108,7 +108,3 @@ def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:
         out,
         out + "-quarantine",
     )
-
-
-def read_narrow_folder(spark: SparkSession, path: str) -> DataFrame:
-    return csv_io.read_narrow_csv(spark, path)

@@ -16,6 +16,7 @@ checkpoint folder) and every grid fit reads it.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -29,11 +30,13 @@ from rescon.operators import models
 from rescon.operators import sampling
 from rescon.plans import extract, inputs
 from rescon.session import materialize, scratch_path
+from rescon.sources import csv_io
 from rescon.sources import pair_lines as pl
 from rescon.sources.tables import ATTRIBUTE_LINES, read_table
 
 NARROW_KEY = ("file", "line_no")
 DEFAULT_PARALLELISM = 8
+PRESET_PARALLELISM = 3
 
 
 ROWS_PER_PARTITION = 1_000_000
@@ -164,7 +167,10 @@ def classification_report_frame(complete: DataFrame, presets=models.PRESET_ORDER
     if unknown:
         raise ValueError(f"unknown presets: {unknown}")
     prepared = prepare(complete, keys)
-    rows = [tune_report(prepared, p, parallelism) for p in presets]
+    # Presets are tuned concurrently (each with its own pool of grid fits), so
+    # the long serial fits of one preset overlap with the others.
+    with ThreadPoolExecutor(max_workers=min(len(presets), PRESET_PARALLELISM)) as pool:
+        rows = list(pool.map(lambda p: tune_report(prepared, p, parallelism), presets))
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -179,7 +185,7 @@ def classification_report_path(spark: SparkSession, narrow_path: str, presets=mo
     A CSV folder has no row key, so each row gets one from its part file and
     position (stable as long as the folder is unchanged).
     """
-    rows = extract.read_narrow_folder(spark, narrow_path)
+    rows = csv_io.read_narrow_csv(spark, narrow_path)
     keyed = rows.withColumn("file", F.input_file_name()).withColumn("line_no", F.monotonically_increasing_id())
     present = None
     for c in FEATURE_COLUMNS:
@@ -226,11 +232,6 @@ def raw_to_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2") ->
     return classification_report_frame(complete, (preset,), keys=("file", "line_no", "landed_us", "copy"))
 
 
-def good_pair_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
-    judged, _ = inputs.judged_pairs(spark, tables_dir)
-    return pl.good_rows(judged)
-
-
 # The grid as literal rows (preset, point, model, params), for checking the expansion.
 GRID_POINTS_SQL = """SELECT preset, CAST(point AS INTEGER) AS point, model, params FROM (VALUES
   ('rf_1', 1, 'random_forest', 'trees=5;depth=2'),

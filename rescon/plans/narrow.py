@@ -21,7 +21,8 @@ from rescon.session import spread
 from rescon.sources import csv_io
 from rescon.sources import narrow as nar
 from rescon.sources.tables import NARROW_LINES, read_table
-from rescon.sources.narrow import SCAN_NARROW_LINES_SQL, SCANNED_NARROW_SQL  # noqa: F401
+from rescon.sources.narrow import SCAN_NARROW_LINES_SQL as _SCAN_SQL
+from rescon.sources.narrow import SCANNED_NARROW_SQL
 
 KEY = ("file", "line_no")
 ROW_COLUMNS = KEY + NARROW_COLUMNS
@@ -159,13 +160,10 @@ def naive_bayes_fit(spark: SparkSession, tables_dir: str, smoothing: float = 1.0
     return feat.naive_bayes_fit(minmax_scale_apply(spark, tables_dir), smoothing, "scaled")
 
 
-def scratch_csv_path(spark: SparkSession) -> str:
-    return scratch_path(spark, "narrow-csv")
-
-
 # ---------------------------------------------------------------------------
 # Independent DuckDB statements over a view ``narrow_lines``.
 
+SCAN_NARROW_LINES_SQL = _SCAN_SQL
 _ROWS = ", ".join(ROW_COLUMNS)
 _SAMPLE_HASH = unit_hash_sql("sample", "file", "line_no")
 _SPLIT_HASH = unit_hash_sql("split", "file", "line_no")

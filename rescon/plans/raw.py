@@ -17,7 +17,6 @@ from rescon.operators import pairs as pairs_op
 from rescon.plans import inputs
 from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
-from rescon.sources.header import HEADER_ATTRIBUTES_SQL, HEADER_CHECK_SQL
 from rescon.sources.pair_lines import JUDGED_PAIR_LINES_SQL, pair_column_sql
 from rescon.sources.tables import ATTRIBUTE_LINES, read_table
 

@@ -25,8 +25,8 @@ def tables(scale: str) -> str:
     return os.path.join(data_dir(), scale)
 
 
-@pytest.fixture(scope="session")
-def spark():
+def make_spark() -> SparkSession:
+    """The local session the tests share; a fresh checkpoint folder when none is configured."""
     session = (
         SparkSession.builder.master("local[4]")
         .appName("rescon-tests")
@@ -43,7 +43,12 @@ def spark():
         session.conf.set("spark.checkpoint.dir", folder)
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(session.conf.get("spark.checkpoint.dir"))
-    yield session
+    return session
+
+
+@pytest.fixture(scope="session")
+def spark():
+    yield make_spark()
 
 
 @pytest.fixture
