@@ -67,9 +67,10 @@ def first_rows_per_class(
 ) -> DataFrame:
     """Exactly ``min(limits[c], count of c)`` rows of each class ``c``, chosen in hash order.
 
-    Rows are ordered by ``(hash, keys)``; ``keys`` must identify a row, so the
-    order is strict and the choice does not depend on layout.  Classes not in
-    ``limits`` are dropped.
+    Rows are ordered by ``(hash, keys)``.  ``keys`` identify a row, or else
+    rows sharing them are identical copies: copies share a hash, and whichever
+    of them are taken the output is the same, so the choice never depends on
+    layout.  Classes not in ``limits`` are dropped.
     """
     hashed = _hashed(df, salt, keys, bucket_bits)
     hist = hashed.groupBy(F.col(label).alias("_c"), "_b").agg(F.count(F.lit(1)).alias("_n"))
@@ -97,20 +98,41 @@ def first_rows_per_class(
             whole = whole | (cls & (F.col("_b") < F.lit(b)))
         else:
             whole = whole | cls
-    kept = hashed.where(whole)
+    kept = hashed.where(whole).drop("_h", "_b")
     if boundary:
         at_cut = F.lit(False)
         take_of = []
         for c, (b, take) in boundary.items():
             at_cut = at_cut | ((F.col(label) == F.lit(c)) & (F.col("_b") == F.lit(b)))
             take_of += [F.lit(c), F.lit(take)]
-        ranked = hashed.where(at_cut).withColumn(
-            "_rank",
-            F.row_number().over(Window.partitionBy(label, "_b").orderBy("_h", *keys)),
-        )
-        cut_rows = ranked.where(F.col("_rank") <= F.element_at(F.create_map(*take_of), F.col(label))).drop("_rank")
-        kept = kept.unionByName(cut_rows)
-    return kept.drop("_h", "_b")
+        kept = kept.unionByName(_take_in_order(hashed.where(at_cut), label, keys, F.create_map(*take_of)))
+    return kept
+
+
+COPY_CHUNK = 100_000
+
+
+def _take_in_order(rows: DataFrame, label: str, keys: tuple[str, ...], take_of) -> DataFrame:
+    """The first ``take_of[class]`` rows of one bucket per class in ``(hash, keys)`` order.
+
+    Identical copies share a key; they are first collapsed into one row with a
+    copy count (a partial aggregate, so a large group of copies never reaches
+    one task), ranked as distinct rows, and the kept copies are re-emitted in
+    chunks of ``COPY_CHUNK`` spread over tasks.
+    """
+    columns = [c for c in rows.columns if c not in ("_h", "_b")]
+    groups = rows.groupBy(*columns, "_h", "_b").agg(F.count(F.lit(1)).alias("_k"))
+    before = Window.partitionBy(label, "_b").orderBy("_h", *keys).rowsBetween(Window.unboundedPreceding, -1)
+    groups = groups.withColumn("_before", F.coalesce(F.sum("_k").over(before), F.lit(0)))
+    keep = F.least(F.col("_k"), F.greatest(F.element_at(take_of, F.col(label)) - F.col("_before"), F.lit(0)))
+    chunks = (
+        groups.withColumn("_n", keep)
+        .where(F.col("_n") > 0)
+        .withColumn("_chunk", F.explode(F.sequence(F.lit(0), F.floor((F.col("_n") - 1) / COPY_CHUNK).cast("int"))))
+        .withColumn("_m", F.least(F.lit(COPY_CHUNK), F.col("_n") - F.col("_chunk") * COPY_CHUNK))
+    )
+    spread = chunks.repartition("_h", "_chunk")
+    return spread.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_m").cast("int")))).select(*columns)
 
 
 def limit_per_class(df: DataFrame, n: int, label: str = "class", keys=("file", "line_no")) -> DataFrame:

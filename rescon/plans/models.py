@@ -211,7 +211,9 @@ def raw_to_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2") ->
 
     Job A writes the narrow CSV folder and the quarantine; modelling then uses
     the same good rows keyed by their landed line (file, line number, landing
-    time and copy number, so repeated lines stay separate rows).
+    time).  Repeated lines stay separate rows; being identical, copies share a
+    key and hash, so they fall on the same side of the split and whichever
+    copy a balanced sample takes, the rows are the same.
     """
     out = scratch_path(spark, "raw-narrow")
     attribute_lines = read_table(spark, tables_dir, ATTRIBUTE_LINES)
@@ -219,17 +221,14 @@ def raw_to_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2") ->
     extract.extract_features_frames(spark, attribute_lines, lines, out, out + "-quarantine")
     columns = inputs.header(spark, tables_dir)
     rows = pl.good_rows(pl.judge_pair_lines(lines, columns))
-    copies = Window.partitionBy("file", "line_no", "landed").orderBy("line")
-    keyed = rows.select(
-        "file", "line_no", F.unix_micros("landed").alias("landed_us"), "line", *NARROW_COLUMNS
-    ).withColumn("copy", F.row_number().over(copies))
+    keyed = rows.select("file", "line_no", F.unix_micros("landed").alias("landed_us"), *NARROW_COLUMNS)
     complete = keyed.where(
         F.col(CATEGORICAL_COLUMN).isNotNull()
         & F.col("predcn_central_2").isNotNull() & F.col("pssm_r1_3_t").isNotNull()
         & F.col("aa_freq_central_m").isNotNull() & F.col("pssm_r2_m1_l").isNotNull()
         & F.col("pssm_r1_m2_r").isNotNull() & F.col("class").isin(0, 1)
     )
-    return classification_report_frame(complete, (preset,), keys=("file", "line_no", "landed_us", "copy"))
+    return classification_report_frame(complete, (preset,), keys=("file", "line_no", "landed_us"))
 
 
 # The grid as literal rows (preset, point, model, params), for checking the expansion.

@@ -81,17 +81,14 @@ def good_rows(judged: DataFrame) -> DataFrame:
 def latest_file_delivery(lines: DataFrame) -> DataFrame:
     """Only the latest delivery of each data file; rows listed twice give one row.
 
-    One shuffle by ``file``: the window finds each file's latest ``landed`` and
-    the de-duplication on ``(file, line_no)`` reuses that partitioning.
+    Each file's latest ``landed`` is a partial aggregate (one row per file per
+    map task), joined back on ``(file, landed)``; a file holding a large share
+    of the lines is split across tasks by adaptive skew-join handling rather
+    than landing in one task.  Copies then collapse in a partial aggregate.
     """
-    per_file = Window.partitionBy("file")
-    return (
-        lines.select(*LINE_KEYS)
-        .withColumn("_latest", F.max("landed").over(per_file))
-        .where(F.col("landed") == F.col("_latest"))
-        .dropDuplicates(["file", "line_no"])
-        .select(*LINE_KEYS)
-    )
+    latest = lines.groupBy("file").agg(F.max("landed").alias("landed"))
+    current = lines.select(*LINE_KEYS).join(latest, ["file", "landed"], "left_semi")
+    return current.dropDuplicates(["file", "line_no"]).select(*LINE_KEYS)
 
 
 def line_width_profile(lines: DataFrame, width: int) -> DataFrame:

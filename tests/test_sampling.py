@@ -79,3 +79,16 @@ def test_undersample_approx_keeps_minority_and_close_majority(spark):
     assert abs(counts[0] - 10000) <= 500
     again = dict((r["class"], r["count"]) for r in sampling.undersample_approx(df.repartition(4)).groupBy("class").count().collect())
     assert again == counts
+
+
+def test_copies_are_taken_as_a_whole_multiset(spark):
+    # Made-up rows: one key repeated many times (identical copies) among unique rows.
+    data = [("hot", 1, 0)] * 500 + [("f", i, 0) for i in range(300)] + [("g", i, 1) for i in range(200)]
+    df = spark.createDataFrame(data, "file string, line_no bigint, class int")
+    out = sampling.first_rows_per_class(df, {0: 200, 1: 200}, bucket_bits=1)
+    counts = dict((r["class"], r["count"]) for r in out.groupBy("class").count().collect())
+    assert counts == {0: 200, 1: 200}
+    again = sampling.first_rows_per_class(df.repartition(5), {0: 200, 1: 200}, bucket_bits=1)
+    assert sorted(tuple(r) for r in out.collect()) == sorted(tuple(r) for r in again.collect())
+    # Brute force with copies ranked next to each other (same hash, same key).
+    assert sorted(tuple(r) for r in out.collect()) == brute_first(df, {0: 200, 1: 200})
