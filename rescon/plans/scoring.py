@@ -121,7 +121,7 @@ def score_linear_model(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 _SCORED = f"""{SCANNED_NARROW_SQL},
 scored AS (SELECT file, line_no, CAST(s AS DOUBLE) AS score,
-                  CASE WHEN s > 6 THEN 1.0 ELSE 0.0 END AS prediction, CAST(class AS DOUBLE) AS label
+                  CAST(CASE WHEN s > 6 THEN 1 ELSE 0 END AS DOUBLE) AS prediction, CAST(class AS DOUBLE) AS label
            FROM (SELECT *, 2 * pssm_r1_3_t + pssm_r2_m1_l + 2 * predcn_central_2
                            + CASE WHEN predss_r1_4 = 'H' THEN 4 ELSE 0 END - pssm_r1_m2_r AS s
                  FROM complete_rows)),
@@ -150,8 +150,8 @@ PREDICTION_PAIRS_SQL = f"""WITH {_SCORED}
 SELECT CAST(round(prediction) AS FLOAT) AS prediction, CAST(round(label) AS FLOAT) AS label FROM scored"""
 
 CONFUSION_MATRIX_SQL = f"""WITH {_SCORED}
-SELECT 0.0 AS label, 0.0 AS prediction, tn AS n FROM cm UNION ALL
-SELECT 0.0, 1.0, fp FROM cm UNION ALL SELECT 1.0, 0.0, fn FROM cm UNION ALL SELECT 1.0, 1.0, tp FROM cm"""
+SELECT CAST(0 AS DOUBLE) AS label, CAST(0 AS DOUBLE) AS prediction, tn AS n FROM cm UNION ALL
+SELECT 0, 1, fp FROM cm UNION ALL SELECT 1, 0, fn FROM cm UNION ALL SELECT 1, 1, tp FROM cm"""
 
 ACCURACY_SQL = f"WITH {_SCORED} SELECT {_ACC} AS accuracy_pct FROM cm"
 F1_SCORE_SQL = f"WITH {_SCORED} SELECT {_F1} AS f1 FROM cm"
@@ -168,5 +168,5 @@ m AS (SELECT file, line_no,
       FROM assembled)
 SELECT file, line_no, [-margin, margin] AS raw,
        [1.0 - 1.0 / (1.0 + exp(-margin)), 1.0 / (1.0 + exp(-margin))] AS probability,
-       CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1.0 ELSE 0.0 END AS prediction
+       CAST(CASE WHEN 1.0 / (1.0 + exp(-margin)) > 0.5 THEN 1 ELSE 0 END AS DOUBLE) AS prediction
 FROM m"""

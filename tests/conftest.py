@@ -84,3 +84,17 @@ def assert_same_rows(df, sql: str, scale_dir: str):
     want = sorted_rows(duck(scale_dir).execute(sql).fetchall())
     assert len(got) == len(want)
     assert got == want
+
+
+DUCK_TYPES = {
+    "INTEGER": "int", "BIGINT": "bigint", "DOUBLE": "double", "VARCHAR": "string", "BOOLEAN": "boolean",
+    "FLOAT": "float", "DATE": "date", "TIMESTAMP": "timestamp", "VARCHAR[]": "array<string>",
+    "DOUBLE[]": "array<double>",
+}
+
+
+def assert_same_schema(df, sql: str, scale_dir: str):
+    """Column names and types of the job equal those of the SQL statement."""
+    want = [(r[0], DUCK_TYPES.get(r[1], r[1])) for r in duck(scale_dir).execute(f"DESCRIBE {sql}").fetchall()]
+    got = [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
+    assert got == want

@@ -6,7 +6,7 @@ import pytest
 
 from rescon.plans import extract, models, narrow, raw, scoring
 from rescon.sources import header
-from tests.conftest import assert_same_rows, tables
+from tests.conftest import assert_same_rows, assert_same_schema, tables
 
 CASES = [
     ("header_attributes", raw.header_attributes, header.HEADER_ATTRIBUTES_SQL),
@@ -60,4 +60,6 @@ CASES = [
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 def test_job_matches_sql(spark, scale, name, job, sql):
     folder = tables(scale)
-    assert_same_rows(job(spark, folder), sql, folder)
+    df = job(spark, folder)
+    assert_same_schema(df, sql, folder)
+    assert_same_rows(df, sql, folder)

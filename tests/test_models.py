@@ -76,3 +76,40 @@ def test_training_on_one_class_fails(spark):
     prepared = model_plans.prepare(one)
     with pytest.raises(ValueError):
         models.tune("lr_2", prepared)
+
+
+def test_report_jobs_on_the_smallest_tables(spark):
+    from tests.conftest import tables
+
+    folder = tables("sf0.001")
+    report = model_plans.classification_report(spark, folder, presets=("lr_1", "nb_1", "rf_1"))
+    rows = {r.preset: r for r in report.collect()}
+    assert set(rows) == {"lr_1", "nb_1", "rf_1"}
+    # One shared split: the same train and test sizes in every row.
+    assert len({(r.train_rows, r.test_rows) for r in rows.values()}) == 1
+    for r in rows.values():
+        assert r.tn + r.fp + r.fn + r.tp == r.test_rows
+
+    raw = model_plans.raw_to_report(spark, folder).collect()[0]
+    from rescon.plans import extract
+    from pyspark.sql import functions as F
+
+    extracted = extract.extract_features(spark, folder)
+    complete = extracted.where(
+        F.col("predcn_central_2").isNotNull() & F.col("predss_r1_4").isNotNull() & F.col("pssm_r1_3_t").isNotNull()
+        & F.col("aa_freq_central_m").isNotNull() & F.col("pssm_r2_m1_l").isNotNull()
+        & F.col("pssm_r1_m2_r").isNotNull() & F.col("class").isin(0, 1)
+    )
+    m = min(complete.where("class = 0").count(), complete.where("class = 1").count())
+    assert raw.train_rows + raw.test_rows == 2 * m
+    assert raw.tn + raw.fp + raw.fn + raw.tp == raw.test_rows
+
+
+def test_model_comparison_ranks(spark):
+    from tests.conftest import tables
+
+    ranked = model_plans.model_comparison(spark, tables("sf0.001")).collect()
+    assert sorted(r["rank"] for r in ranked) == list(range(1, 9))
+    by_rank = sorted(ranked, key=lambda r: r["rank"])
+    aucs = [r.auc for r in by_rank]
+    assert aucs == sorted(aucs, reverse=True)
