@@ -107,7 +107,10 @@ def estimator(preset: Preset, point: dict, features: str = "features", label: st
     """The MLlib estimator for one grid point."""
     common = {"featuresCol": features, "labelCol": label}
     if preset.model == "random_forest":
-        return RandomForestClassifier(numTrees=point["trees"], maxDepth=point["depth"], **preset.fixed, **common)
+        # Caching node ids avoids re-deriving every row's node for each level of
+        # deep trees; it changes speed, not the fitted forest.
+        return RandomForestClassifier(numTrees=point["trees"], maxDepth=point["depth"], cacheNodeIds=True,
+                                      **preset.fixed, **common)
     if preset.model == "boosted_trees":
         return GBTClassifier(maxIter=point["iterations"], maxDepth=point["depth"], **preset.fixed, **common)
     if preset.model == "logistic":
