@@ -89,18 +89,26 @@ def format_params(point: dict) -> str:
     return ";".join(f"{k}={format_value(v)}" for k, v in point.items())
 
 
-def grid_rows(presets=PRESET_ORDER) -> list[tuple[str, int, str, str]]:
+def with_input_width(preset: Preset, width: int) -> Preset:
+    """A perceptron preset whose layouts take ``width`` inputs; other presets unchanged."""
+    if preset.model != "perceptron":
+        return preset
+    layouts = tuple([width, *layers[1:]] for layers in dict(preset.grid)["layers"])
+    return Preset(preset.name, preset.model, (("layers", layouts),), preset.fixed)
+
+
+def grid_rows(presets=PRESET_ORDER, width: int = N_FEATURES) -> list[tuple[str, int, str, str]]:
     rows = []
     for name in presets:
-        p = PRESETS[name]
+        p = with_input_width(PRESETS[name], width)
         for i, point in enumerate(p.points(), start=1):
             rows.append((name, i, p.model, format_params(point)))
     return rows
 
 
-def grid_points(spark: SparkSession, presets=PRESET_ORDER) -> DataFrame:
+def grid_points(spark: SparkSession, presets=PRESET_ORDER, width: int = N_FEATURES) -> DataFrame:
     """``(preset, point, model, params)``: every grid point, numbered from 1 per preset."""
-    return spark.createDataFrame(grid_rows(presets), "preset string, point int, model string, params string")
+    return spark.createDataFrame(grid_rows(presets, width), "preset string, point int, model string, params string")
 
 
 def estimator(preset: Preset, point: dict, features: str = "features", label: str = "label"):

@@ -32,7 +32,9 @@ from rescon.plans import extract, inputs
 from rescon.session import materialize, scratch_path
 from rescon.sources import csv_io
 from rescon.sources import pair_lines as pl
-from rescon.sources.tables import ATTRIBUTE_LINES, read_table
+from rescon.functions import text as text_fn
+from rescon.names import FEATURES
+from rescon.sources.tables import ATTRIBUTE_LINES, NARROW_LINES, read_table
 
 NARROW_KEY = ("file", "line_no")
 DEFAULT_PARALLELISM = 8
@@ -122,13 +124,32 @@ def tune_naive_bayes_1(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tune_preset(spark, tables_dir, "nb_1")
 
 
+def narrow_feature_width(spark: SparkSession, tables_dir: str) -> int:
+    """Number of feature columns the narrow table's header rows declare (all but the class)."""
+    lines = read_table(spark, tables_dir, NARROW_LINES)
+    text = F.btrim(F.regexp_replace(F.col("line"), "\r$", ""), F.lit(" \t"))
+    headers = (
+        lines.select(text.alias("t"))
+        .where(F.col("t").startswith(FEATURES[0] + ","))
+        .groupBy("t")
+        .agg(F.count(F.lit(1)).alias("n"))
+        .orderBy(F.col("n").desc())
+        .limit(1)
+        .collect()
+    )
+    if not headers:
+        return len(FEATURE_COLUMNS)
+    names = [n.strip() for n in headers[0]["t"].split(",")]
+    return len([n for n in names if n != "class"])
+
+
 def grid_points(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every grid point of the eight presets, numbered within its preset.
 
-    The perceptron layouts take their input width from the feature vector of
-    the narrow table.
+    The perceptron layouts take their input width from the features the
+    narrow table's header rows declare.
     """
-    return models.grid_points(spark)
+    return models.grid_points(spark, width=narrow_feature_width(spark, tables_dir))
 
 
 def validation_grid(spark: SparkSession, tables_dir: str, preset: str = "lr_2",
