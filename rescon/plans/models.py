@@ -127,7 +127,7 @@ def tune_naive_bayes_1(spark: SparkSession, tables_dir: str) -> DataFrame:
 def narrow_feature_width(spark: SparkSession, tables_dir: str) -> int:
     """Number of feature columns the narrow table's header rows declare (all but the class)."""
     lines = read_table(spark, tables_dir, NARROW_LINES)
-    text = F.btrim(F.regexp_replace(F.col("line"), "\r$", ""), F.lit(" \t"))
+    text = F.btrim(text_fn.strip_cr(F.col("line")), F.lit(text_fn.BLANKS))
     headers = (
         lines.select(text.alias("t"))
         .where(F.col("t").startswith(FEATURES[0] + ","))
