@@ -18,14 +18,23 @@ from rescon.plans import inputs
 from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
 from rescon.sources.pair_lines import JUDGED_PAIR_LINES_SQL, pair_column_sql
-from rescon.sources.tables import ATTRIBUTE_LINES, read_table
+from rescon.sources.tables import ATTRIBUTE_LINES, PAIR_LINES, read_table
 
 PAIR_TABLE_COLUMNS = ("chain_id", "res_i", "res_j", "file", "line_no", "landed") + NARROW_COLUMNS
 
 
 def header_attributes(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Column names of the wide data, in order, from the header's ``@attribute`` lines."""
-    return hdr.header_attributes(read_table(spark, tables_dir, ATTRIBUTE_LINES))
+    """Column names of the wide data, in order, from the header's ``@attribute`` lines.
+
+    Fails if a name repeats, or if the name count differs from the width of
+    the data (the most common field count of its non-blank lines).
+    """
+    names = hdr.header_attributes(read_table(spark, tables_dir, ATTRIBUTE_LINES))
+    width = len(inputs.header(spark, tables_dir))
+    data_width = pl.data_width(read_table(spark, tables_dir, PAIR_LINES))
+    if data_width is not None and data_width != width:
+        raise ValueError(f"the header names {width} columns but the data lines have {data_width} fields")
+    return names
 
 
 def header_check(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -103,6 +103,12 @@ def line_width_profile(lines: DataFrame, width: int) -> DataFrame:
     )
 
 
+def data_width(lines: DataFrame) -> int | None:
+    """The most common field count of the non-blank lines (None without lines)."""
+    profile = line_width_profile(lines, 0).orderBy(F.col("lines").desc(), F.col("fields")).limit(1).collect()
+    return int(profile[0]["fields"]) if profile else None
+
+
 def quarantine(judged: DataFrame) -> DataFrame:
     """Bad lines, exactly as stored, with their field count and the reason."""
     return judged.where(F.col("status") == "bad").select(*LINE_KEYS, "fields", "reason")

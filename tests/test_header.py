@@ -39,3 +39,19 @@ def test_header_check_reports_missing_names(spark):
     assert row.names == 3 and row.distinct_names == 3
     assert row.missing == ["PredSS_r1_4", "PSSM_r1_3_T", "AA_freq_central_M", "PSSM_r2_-1_L", "PSSM_r1_-2_R"]
     assert row.ok is False
+
+
+def test_width_mismatch_fails(spark, scratch):
+    import datetime as dt
+    import os
+
+    from rescon.plans import raw
+
+    header = lines(spark, ["@attribute a string", "@attribute b integer", "@attribute class {0,1}"])
+    header.write.parquet(os.path.join(scratch, "attribute_lines.parquet"))
+    now = dt.datetime(2026, 2, 1)
+    data = spark.createDataFrame([("f", 1, now, "x,1,0,9"), ("f", 2, now, "y,2,1,9")],
+                                 "file string, line_no bigint, landed timestamp, line string")
+    data.write.parquet(os.path.join(scratch, "pair_lines.parquet"))
+    with pytest.raises(ValueError, match="fields"):
+        raw.header_attributes(spark, scratch)
