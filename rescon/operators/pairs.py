@@ -52,6 +52,24 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame, key=PAIR_KEY) -
     return latest_per_pair(merged, key)
 
 
+def label_conflicts(rows: DataFrame, key=PAIR_KEY, label: str = "class") -> DataFrame:
+    """Pairs whose labelled versions disagree: versions, positives and negatives per pair key.
+
+    One partial aggregate on the full pair key; only pairs with both a class-0
+    and a class-1 version are kept.
+    """
+    return (
+        keyed_rows(rows, key)
+        .groupBy(*key)
+        .agg(
+            F.count(F.lit(1)).alias("versions"),
+            F.count_if(F.col(label) == 1).alias("positives"),
+            F.count_if(F.col(label) == 0).alias("negatives"),
+        )
+        .where((F.col("positives") > 0) & (F.col("negatives") > 0))
+    )
+
+
 def chain_class_balance(pairs: DataFrame, label: str = "class") -> DataFrame:
     """Per chain: pairs, positives, negatives, unlabelled (class null or other)."""
     return (

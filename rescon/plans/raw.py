@@ -84,6 +84,12 @@ def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pairs_op.upsert_latest(None, rows.select(*PAIR_TABLE_COLUMNS))
 
 
+def pair_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Residue pairs delivered more than once whose versions carry both class 0 and class 1."""
+    rows, _ = inputs.pair_rows(spark, tables_dir)
+    return pairs_op.label_conflicts(rows)
+
+
 def chain_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chain of the current pairs: pairs, contacts, non-contacts, unlabelled."""
     return pairs_op.chain_class_balance(latest_pairs(spark, tables_dir))
@@ -196,3 +202,14 @@ SELECT chain_id,
 FROM (SELECT DISTINCT chain_id FROM good
       WHERE chain_id IS NOT NULL AND res_i IS NOT NULL AND res_j IS NOT NULL)
 """
+
+PAIR_LABEL_CONFLICTS_SQL = f"""
+WITH {JUDGED_PAIR_LINES_SQL}, {_good_rows_sql(_KEYED)}
+SELECT chain_id, res_i, res_j, count(*) AS versions,
+       count(*) FILTER (WHERE class = 1) AS positives,
+       count(*) FILTER (WHERE class = 0) AS negatives
+FROM good
+WHERE chain_id IS NOT NULL AND res_i IS NOT NULL AND res_j IS NOT NULL
+GROUP BY chain_id, res_i, res_j
+HAVING count(*) FILTER (WHERE class = 1) > 0 AND count(*) FILTER (WHERE class = 0) > 0
+"""

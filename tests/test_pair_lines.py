@@ -117,3 +117,13 @@ def test_approx_chain_count_close(spark):
     chains = spark.range(20000).select((F.col("id") % 3000).cast("string").alias("chain_id"))
     est = pairs.approx_chain_count(chains).collect()[0].chains
     assert abs(est - 3000) <= 0.05 * 3000
+
+
+def test_label_conflicts(spark):
+    rows = pair_rows(spark, [
+        ("A", 1, 7, "f1", 1, T0, 0), ("A", 1, 7, "f2", 4, T0, 1), ("A", 1, 7, "f3", 2, T0, 1),
+        ("B", 1, 7, "f1", 2, T0, 1), ("B", 1, 7, "f1", 2, T0, 1), ("C", 2, 9, "f1", 3, T0, None),
+        ("C", 2, 9, "f4", 3, T0, 0),
+    ])
+    got = [tuple(r) for r in pairs.label_conflicts(rows).collect()]
+    assert got == [("A", 1, 7, 3, 2, 1)]
