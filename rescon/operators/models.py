@@ -58,9 +58,8 @@ def _layers(width: int, hidden: tuple[int, ...]) -> list[int]:
 
 N_FEATURES = len(FEATURES)
 
-# The eight presets: grids as the original study tuned them.  The perceptron's
-# input width is the number of features (the study's layouts had one too many
-# inputs, which MLlib rejects).
+# The eight presets and their grids.  The perceptron's input width is the
+# number of features; its layouts differ in the hidden layers.
 PRESETS = {
     "rf_1": Preset("rf_1", "random_forest", (("trees", (5, 10, 20)), ("depth", (2, 3, 6))), {"seed": 12345}),
     "rf_2": Preset("rf_2", "random_forest", (("trees", (10, 30, 60)), ("depth", (3, 6, 12))), {"seed": 2021}),
