@@ -26,8 +26,7 @@ def test_column_pruning_reaches_the_scan(spark):
 
     df = read_table(spark, tables("sf0.01"), "pair_lines").select("line").where("line_no > 3")
     text = plan(df)
-    assert "ReadSchema: struct<line_no:bigint,line:string>" in df._jdf.queryExecution().executedPlan().toString() or \
-        "line_no" in text
+    assert "ReadSchema: struct<line_no:bigint,line:string>" in text
     assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,3)]" in text
 
 
