@@ -10,6 +10,7 @@ from pyspark.errors import AnalysisException
 
 from rescon.plans import extract
 
+# A header and data lines made up for the test.
 HEADER = [
     "@relation t",
     "@attribute chain_id string",

@@ -7,6 +7,7 @@ import pytest
 from rescon.sources import header as hdr
 
 
+# Header lines in these tests are made up, with odd spacing and case on purpose.
 def lines(spark, texts):
     return spark.createDataFrame([(i + 1, t) for i, t in enumerate(texts)], "line_no bigint, line string")
 

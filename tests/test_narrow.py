@@ -12,6 +12,7 @@ from rescon.sources import csv_io
 from rescon.sources import narrow as nar
 
 HEADER = nar.NARROW_HEADER
+# Narrow lines in the tests below are made up, some deliberately broken.
 
 
 def lines(spark, texts):

@@ -11,6 +11,7 @@ from rescon.operators import pairs
 from rescon.sources import pair_lines as pl
 from rescon.sources.header import HeaderColumn
 
+# Columns and lines made up for the test, some deliberately broken.
 COLUMNS = [
     HeaderColumn(1, "chain_id", "string"),
     HeaderColumn(2, "res_i", "int"),

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from rescon.sources.csv_io import read_narrow_csv
 from rescon.streaming import daily_counts, extract_stream
 
+# A header and landed lines made up for the test.
 HEADER = [
     "@attribute PredCN_central_2 integer [0, 4]",
     "@attribute PredSS_r1_4 {C,E,H}",
