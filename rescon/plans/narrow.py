@@ -17,7 +17,7 @@ from rescon.operators import features as feat
 from rescon.operators import sampling
 from rescon.plans import inputs
 from rescon.session import scratch_path
-from rescon.session import spread
+from rescon.session import materialize, spread
 from rescon.sources import csv_io
 from rescon.sources import narrow as nar
 from rescon.sources.tables import NARROW_LINES, read_table
@@ -63,9 +63,15 @@ def minority_size(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.minority_size(inputs.narrow_complete(spark, tables_dir))
 
 
+def complete_once(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete rows materialized once, for jobs that pass over them several times
+    (class counts, the hash histogram, then the selection)."""
+    return materialize(inputs.narrow_complete(spark, tables_dir))
+
+
 def limit_per_class(spark: SparkSession, tables_dir: str, n: int = 1000) -> DataFrame:
     """At most ``n`` complete rows of each class, chosen by the stable row hash."""
-    return sampling.limit_per_class(inputs.narrow_complete(spark, tables_dir), n, keys=KEY)
+    return sampling.limit_per_class(complete_once(spark, tables_dir), n, keys=KEY)
 
 
 def union_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -76,12 +82,12 @@ def union_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def undersample(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exactly m complete rows of each class, m the smaller class size."""
-    return sampling.undersample(inputs.narrow_complete(spark, tables_dir), keys=KEY)
+    return sampling.undersample(complete_once(spark, tables_dir), keys=KEY)
 
 
 def undersample_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All minority rows and each majority row with probability m / M."""
-    return sampling.undersample_approx(inputs.narrow_complete(spark, tables_dir), keys=KEY)
+    return sampling.undersample_approx(complete_once(spark, tables_dir), keys=KEY)
 
 
 def train_test_split(spark: SparkSession, tables_dir: str, train_share: float = 0.8) -> DataFrame:
