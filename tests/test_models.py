@@ -113,3 +113,18 @@ def test_model_comparison_ranks(spark):
     by_rank = sorted(ranked, key=lambda r: r["rank"])
     aucs = [r.auc for r in by_rank]
     assert aucs == sorted(aucs, reverse=True)
+
+
+def test_report_from_a_narrow_csv_folder(spark, scratch):
+    import os
+
+    from rescon.plans import narrow
+    from tests.conftest import tables
+
+    folder = os.path.join(scratch, "narrow")
+    narrow.write_narrow_csv(spark, tables("sf0.001"), folder)
+    report = model_plans.classification_report_path(spark, folder, presets=("lr_2", "nb_1")).collect()
+    assert [r.preset for r in report] == ["lr_2", "nb_1"]
+    assert len({(r.train_rows, r.test_rows) for r in report}) == 1
+    with pytest.raises(ValueError):
+        model_plans.classification_report_path(spark, folder, presets=("no_such_preset",))
