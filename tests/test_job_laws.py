@@ -50,3 +50,23 @@ def test_logistic_preset_clears_its_floor_with_enough_rows(spark):
     assert row.tn + row.fp + row.fn + row.tp == row.test_rows
     negatives = spark.read.parquet(f"{tables('sf0.1')}/narrow_lines.parquet").count()
     assert negatives > 30000
+
+
+def test_latest_pairs_do_not_depend_on_layout(spark):
+    from rescon.operators import pairs
+    from rescon.plans.raw import PAIR_TABLE_COLUMNS
+    from rescon.sources import pair_lines as pl
+    from rescon.sources.tables import read_table
+
+    folder = tables("sf0.01")
+    columns = inputs.header(spark, folder)
+    lines = read_table(spark, folder, "pair_lines")
+
+    def merged(df):
+        rows = pl.good_rows(pl.judge_pair_lines(df, columns)).select(*PAIR_TABLE_COLUMNS)
+        return sorted(tuple(r) for r in pairs.upsert_latest(None, rows).collect())
+
+    one = merged(lines)
+    assert one == merged(lines.repartition(7, "line"))
+    keys = [r[:3] for r in one]
+    assert len(keys) == len(set(keys))
