@@ -5,11 +5,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rescon.llm import packing, quality_rules, substrings
+from rescon.llm import contamination, packing, quality_rules, simhash, substrings, url_filters
 from rescon.llm.tokens import tokenizer_file
 from rescon.sources.tables import read_table
 
 
+#: Sites to block or allow, with the beginnings of their paths.
+BLOCKED_SITES = ("net/", "example.com/de/")
+ALLOWED_SITES = ("example.net/en/", "org/fr/")
+
+
+def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether every page's URL is allowed, and the rule that says so."""
+    rules = [url_filters.site_rule(s, "block") for s in BLOCKED_SITES]
+    rules += [url_filters.site_rule(s, "allow") for s in ALLOWED_SITES]
+    rules += [url_filters.word_rule(w) for w in url_filters.BLOCKED_WORDS]
+    pages = read_table(spark, tables_dir, "pages").select("page_id", "url")
+    return url_filters.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "matched")
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How much of every document is benchmark text, and from how many items."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    judged = contamination.contamination(docs, read_table(spark, tables_dir, "benchmark"))
+    items = F.sha2(F.concat_ws(",", "item_ids"), 256).alias("items_sha256")
+    return judged.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("bigint").alias("n_items"), items, "contaminated"
+    )
+
+
+def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's fingerprint and the smallest id in its group of near duplicates."""
+    found = simhash.near_duplicates(read_table(spark, tables_dir, "documents"))
+    return found.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
 def rule_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's figures and whether the quality rules keep it."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
