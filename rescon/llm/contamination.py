@@ -44,9 +44,10 @@ def stored(df: DataFrame, name: str, **options: object) -> DataFrame:
 
 
 def index_texts(docs: DataFrame) -> DataFrame:
-    """The postings of all texts: ``term``, ``text_key`` and ``position``."""
-    found = docs.select(F.xxhash64("text").alias("text_key"), F.posexplode(F.split("text", SEPARATORS)).alias("position", "word"))
-    postings = found.where("word != ''").select(lower_ascii(F.col("word")).alias("term"), "text_key", "position")
+    """The postings of all texts: ``term`` (the word's hash), ``text_key`` and ``position``."""
+    split = docs.select(F.xxhash64("text").alias("text_key"), F.split("text", SEPARATORS).alias("held"))
+    found = split.select("text_key", F.posexplode("held").alias("position", "word")).where("word != ''")
+    postings = found.select(F.xxhash64(lower_ascii(F.col("word"))).alias("term"), "text_key", "position")
     # One dictionary for a file's terms keeps a posting at a few bytes.
     return stored(postings, "postings", **{"parquet.dictionary.page.size": 16 << 20})
 
@@ -56,21 +57,24 @@ def rarest_terms(index: DataFrame, phrases: DataFrame, width: int) -> DataFrame:
 
     A window with a term that the index lacks is left out: it occurs nowhere.
     """
-    vocabulary = stored(phrases.select(F.explode("words").alias("term")).distinct(), "terms")
+    hashes = F.transform("words", lambda w: F.xxhash64(w))
+    vocabulary = stored(phrases.select(F.explode(hashes).alias("term")).distinct(), "terms")
     counts = stored(index.join(vocabulary, "term").groupBy("term").count(), "term-counts")
     length = F.least(F.size("words"), F.lit(width))
     windows = phrases.select("item_id", "words", length.alias("n"), F.explode(F.sequence(F.lit(0), F.size("words") - length)).alias("start"))
-    places = windows.select("item_id", "start", "n", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("place"), "words")
+    places = windows.select("item_id", "start", "n", F.explode(F.sequence("start", F.col("start") + F.col("n") - 1)).alias("place"), hashes.alias("words"))
     places = places.select("item_id", "start", "n", "place", F.get("words", "place").alias("term")).join(counts, "term")
     ranked = places.groupBy("item_id", "start", "n").agg(F.sort_array(F.collect_list(F.struct("count", "place", "term"))).alias("terms"))
     whole = ranked.where(F.size("terms") == F.col("n"))
     return whole.select("item_id", F.least("n", F.lit(2)).alias("needed"), F.inline(F.slice("terms", 1, 2))).drop("count").distinct()
 
 
-def phrase_matches(docs: DataFrame, phrases: DataFrame, width: int = 13, near_share: float = 0.8, slack: int = 3) -> DataFrame:
+def phrase_matches(
+    docs: DataFrame, phrases: DataFrame, index: DataFrame, width: int = 13, near_share: float = 0.8, slack: int = 3
+) -> DataFrame:
     """Where texts hold windows of the phrases: ``text_key``, ``item_id``, ``start``, ``length`` and ``exact``.
 
-    ``phrases`` has ``item_id`` and ``text``.  An exact match is a window of
+    ``phrases`` has ``item_id`` and ``text``; ``index`` holds the postings of ``docs``.  An exact match is a window of
     ``width`` words (a shorter phrase is one window) at word ``start`` of the
     text.  A phrase whose rarest terms align with a text without an exact match
     gives one proximity match if at least ``near_share`` of its different words
@@ -78,12 +82,12 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, width: int = 13, near_sh
     """
     phrases = phrases.select("item_id", words(F.col("text")).alias("words")).where(F.size("words") > 0).distinct()
     phrases = stored(phrases, "phrases")
-    index = index_texts(docs)
     anchors = stored(rarest_terms(index, phrases, width), "anchors")
     meets = index.join(anchors, "term").groupBy("text_key", "item_id", "needed", (F.col("position") - F.col("place")).alias("shift"))
     # Positions count from the first separator, if a text begins with one.
     aligned = stored(meets.count().where("count >= needed").select("text_key", "item_id", "shift"), "aligned")
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(aligned.select("text_key").distinct(), "text_key", "left_semi")
+    keys = stored(aligned.select("text_key").distinct(), "aligned-texts")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text").join(keys, "text_key", "left_semi")
     texts = texts.dropDuplicates(["text_key"]).select("text_key", F.split(lower_ascii(F.col("text")), SEPARATORS).alias("held"))
     pairs = texts.join(aligned, "text_key").join(phrases, "item_id")
     length = F.least(F.size("words"), F.lit(width))
@@ -100,28 +104,40 @@ def phrase_matches(docs: DataFrame, phrases: DataFrame, width: int = 13, near_sh
     return exact.union(loose).distinct()
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, width: int = 13, share: float = 0.05) -> DataFrame:
-    """Judge every document: ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated`` join its columns.
+def judge_texts(docs: DataFrame, benchmark: DataFrame, width: int = 13, share: float = 0.05) -> DataFrame:
+    """Every text with a word: ``text_key``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
-    ``n_hit`` counts the document's words inside exact matches; a document is
+    ``n_hit`` counts the text's words inside exact matches; a text is
     contaminated if they are at least ``share`` of its words.
     """
-    hits = stored(phrase_matches(docs, benchmark, width).where("exact"), "matches")
+    index = index_texts(docs)
+    hits = stored(phrase_matches(docs, benchmark, index, width).where("exact"), "matches")
     before = Window.partitionBy("text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = hits.select("text_key", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
     fresh = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))
     n_hit = spans.withColumn("fresh", F.greatest(F.lit(0), fresh)).groupBy("text_key").agg(F.sum("fresh").alias("n_hit"))
     items = hits.groupBy("text_key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
     found = stored(n_hit.join(items, "text_key"), "hits")
-    added = ("text_key", "n_words", "n_hit", "item_ids", "contaminated")
-    n_words = F.regexp_count(F.coalesce("text", F.lit("")), F.lit(SEPARATORS.replace("[", "[^", 1))).cast("bigint")
-    judged = docs.drop(*added).withColumn("n_words", n_words).withColumn("text_key", F.xxhash64("text")).join(found, "text_key", "left")
+    n_words = (F.max("position") - F.min("position") + 1).cast("bigint").alias("n_words")
+    judged = index.groupBy("text_key").agg(n_words).join(found, "text_key", "left")
     judged = judged.withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("bigint"))
     judged = judged.withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
-    return judged.withColumn("contaminated", F.expr(f"n_hit > 0 and n_hit >= {share} * n_words")).drop("text_key")
+    return judged.withColumn("contaminated", F.expr(f"n_hit > 0 and n_hit >= {share} * n_words"))
+
+
+def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents without their texts but with ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
+
+    New columns replace those of the same name.
+    """
+    judged = judge_texts(docs, benchmark)
+    keyed = docs.withColumn("text_key", F.xxhash64("text")).drop("text", *judged.columns[1:])
+    empty = {"n_words": F.lit(0).cast("bigint"), "n_hit": F.lit(0).cast("bigint"), "item_ids": F.array().cast("array<string>"), "contaminated": F.lit(False)}
+    filled = {name: F.coalesce(name, value) for name, value in empty.items()}
+    return keyed.join(judged, "text_key", "left").withColumns(filled).drop("text_key")
 
 
 def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """The documents that are not contaminated, with their columns as they were."""
-    whole = docs.select(F.struct("*").alias("doc"), "text")
-    return contamination(whole, benchmark).where("not contaminated").select("doc.*")
+    bad = stored(judge_texts(docs, benchmark).where("contaminated").select(F.col("text_key").alias("__bad")), "contaminated")
+    return docs.join(bad, F.xxhash64("text") == bad["__bad"], "left_anti")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rescon.llm import contamination, packing, quality_rules, simhash, substrings, url_filters
+from rescon.llm import contamination, html_text, packing, quality_classifier, quality_rules, simhash, substrings, url_filters
+from rescon.llm.texts import crc_bucket
 from rescon.llm.tokens import tokenizer_file
 from rescon.sources.tables import read_table
 
@@ -24,6 +25,22 @@ def url_verdicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return url_filters.judge_urls(pages, rules).select("page_id", "host", "path", "rule", "verdict", "matched")
 
 
+def article_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.page_texts(read_table(spark, tables_dir, "pages").select("page_id", "url", "html"))
+    return texts.withColumn("n_chars", F.char_length("text").cast("bigint"))
+
+
+def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A learned quality score for every document; a fifth of the ids is held out of the training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, tables_dir, "labels").where(crc_bucket("doc_id", 5) != 0)
+    scored = quality_classifier.score(docs, quality_classifier.fit(docs, labels))
+    return scored.select(
+        "doc_id", (crc_bucket("doc_id", 5) == 0).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted")
+    )
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and from how many items."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")

@@ -242,3 +242,18 @@ def remove_repeats(docs: DataFrame, width: int = 13, sketch_bits: int = 28) -> D
     schema = StructType().add("row", blocks.schema["row"].dataType).add("text", "string").add("n_words", "long").add("n_removed", "long")
     result = blocks.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(finish, schema)
     return result.select("row.*", "text", "n_words", "n_removed")
+
+
+def cut_repeats(docs: DataFrame) -> DataFrame:
+    """The documents with repeated passages cut out, in their own columns.
+
+    Documents that lose nothing keep their text as it was; those that lose all
+    their words go.  ``n_chars`` follows the text where there is such a column.
+    """
+    whole = docs.select("doc_id", F.struct("*").alias("doc"), "text")
+    cut = remove_repeats(whole).where("n_removed = 0 or n_removed < n_words")
+    new = {"text": F.when(F.col("n_removed") > 0, F.col("text")).otherwise(F.col("doc.text"))}
+    if "n_chars" in docs.columns:
+        n_chars = F.when(F.col("n_removed") > 0, F.char_length("text")).otherwise(F.col("doc.n_chars"))
+        new["n_chars"] = n_chars.cast(docs.schema["n_chars"].dataType)
+    return cut.select(*(new.get(c, F.col(f"doc.`{c}`")).alias(c) for c in docs.columns))
