@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rescon.llm import contamination, html_text, packing, quality_classifier, quality_rules, simhash, substrings, url_filters
+from rescon.llm import class_model, contamination, html_text, packing, quality_classifier, quality_rules, simhash, substrings, url_filters
 from rescon.llm.texts import crc_bucket
 from rescon.llm.tokens import tokenizer_file
 from rescon.sources.tables import read_table
@@ -41,6 +41,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def text_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every text's log10 probability by single words and by the class model; a tenth of the ids is held out."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    held_out = crc_bucket("doc_id", 10) == 0
+    scored = class_model.score_texts(docs.withColumns({"held_out": held_out, "train": ~held_out}))
+    return scored.select("doc_id", "held_out", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
 def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and from how many items."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
