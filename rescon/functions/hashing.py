@@ -24,7 +24,8 @@ def unit_hash(salt: str, *keys: Column | str) -> Column:
     """32-bit hash of the salt and the key columns, as a bigint in [0, 2^32)."""
     parts: list[Column] = [F.lit(salt)]
     for key in keys:
-        parts.append(F.coalesce(F.col(key) if isinstance(key, str) else key, F.lit("")).cast("string"))
+        column = F.col(key) if isinstance(key, str) else key
+        parts.append(F.coalesce(column.cast("string"), F.lit("")))
     text = F.concat_ws(":", *parts)
     return F.conv(F.substring(F.md5(text), 1, 8), 16, 10).cast("bigint")
 

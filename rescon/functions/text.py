@@ -130,7 +130,7 @@ def line_fits(text: Column, kinds: list[str], question_mark: bool = True) -> Col
     pattern runs only on lines holding a run of ten or more digits, the only
     ones that can hold an integer out of range.
     """
-    loose = "^" + ",".join(_loose_field_pattern(k, question_mark) for k in kinds) + "$"
+    loose = "^" + ",".join(_loose_field_pattern(k, question_mark) for k in kinds) + "\\z"
     exact = line_pattern(kinds, question_mark)
     return text.rlike(loose) & (~text.rlike("[0-9]{10}") | text.rlike(exact))
 
@@ -141,4 +141,4 @@ def line_pattern(kinds: list[str], question_mark: bool = True) -> str:
     Checking a whole line with one compiled pattern keeps the judging of a
     wide line a single expression instead of one per field.
     """
-    return "^" + ",".join(_field_pattern(k, question_mark) for k in kinds) + "$"
+    return "^" + ",".join(_field_pattern(k, question_mark) for k in kinds) + "\\z"

@@ -125,15 +125,15 @@ def _group_stats(groups: DataFrame) -> dict:
     return row.asDict()
 
 
-def _cut_points(by_score: DataFrame, buckets: int) -> list[float]:
-    """At most ``buckets`` - 1 approximate score quantiles (a bounded list)."""
-    row = by_score.agg(
+def _cut_points(rows: DataFrame, buckets: int) -> list[float]:
+    """At most ``buckets`` - 1 approximate score quantiles over scored rows (a bounded list)."""
+    row = rows.agg(
         F.percentile_approx("_s", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("cuts")
     ).collect()[0]
     return sorted({c for c in (row["cuts"] or []) if c not in (float("inf"), float("-inf"))})
 
 
-def _area(groups: DataFrame, stats: dict, exact: bool, buckets: int,
+def _area(rows: DataFrame, groups: DataFrame, stats: dict, exact: bool, buckets: int,
           single_window_scores: int = SINGLE_WINDOW_SCORES) -> float | None:
     """ROC area from score groups: exact, or with each of at most ``buckets`` ranges as one tie."""
     pos, neg = int(stats["pos"]), int(stats["neg"])
@@ -154,7 +154,7 @@ def _area(groups: DataFrame, stats: dict, exact: bool, buckets: int,
         # Few distinct scores: every score is its own bucket.
         bucketed, exact = by_score.withColumn("_b", F.col("_s")), False
     else:
-        splits = [float("-inf")] + _cut_points(by_score, buckets) + [float("inf")]
+        splits = [float("-inf")] + _cut_points(rows, buckets) + [float("inf")]
         bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(by_score)
     totals = bucketed.groupBy("_b").agg(F.sum("_p").alias("_pb"), F.sum("_q").alias("_qb"))
     # Bucket offsets: negatives in all lower buckets.  At most `buckets` + 1
@@ -178,7 +178,7 @@ def _summary(scored: DataFrame, score: str, prediction: str, label: str, exact:
     groups = score_groups(scored, score, prediction, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = _group_stats(groups)
-        auc = _area(groups, stats, exact, buckets, single_window_scores)
+        auc = _area(scored.select(F.col(score).cast("double").alias("_s")), groups, stats, exact, buckets, single_window_scores)
     finally:
         groups.unpersist()
     n, tn, fp, fn, tp = (int(stats[k]) for k in ("n", "tn", "fp", "fn", "tp"))

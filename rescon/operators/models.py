@@ -110,16 +110,20 @@ def grid_points(spark: SparkSession, presets=PRESET_ORDER, width: int = N_FEATUR
     return spark.createDataFrame(grid_rows(presets, width), "preset string, point int, model string, params string")
 
 
-def estimator(preset: Preset, point: dict, features: str = "features", label: str = "label"):
-    """The MLlib estimator for one grid point."""
+def estimator(preset: Preset, point: dict, features: str = "features", label: str = "label", categories: int = 0):
+    """The MLlib estimator for one grid point.
+
+    Trees need a bin for each of the largest category column's ``categories``.
+    """
     common = {"featuresCol": features, "labelCol": label}
+    bins = {"maxBins": max(32, categories)}
     if preset.model == "random_forest":
         # Caching node ids avoids re-deriving every row's node for each level of
         # deep trees; it changes speed, not the fitted forest.
         return RandomForestClassifier(numTrees=point["trees"], maxDepth=point["depth"], cacheNodeIds=True,
-                                      **preset.fixed, **common)
+                                      **bins, **preset.fixed, **common)
     if preset.model == "boosted_trees":
-        return GBTClassifier(maxIter=point["iterations"], maxDepth=point["depth"], **preset.fixed, **common)
+        return GBTClassifier(maxIter=point["iterations"], maxDepth=point["depth"], **bins, **preset.fixed, **common)
     if preset.model == "logistic":
         return LogisticRegression(regParam=point["regularization"], elasticNetParam=point["elastic_net"],
                                   family="multinomial", **preset.fixed, **common)
@@ -144,6 +148,7 @@ class Prepared:
     keys: tuple[str, ...]
     train_rows: int
     test_rows: int
+    categories: int = 0
 
     def part(self, name: str) -> DataFrame:
         return self.table.where(F.col("split") == name)
@@ -180,7 +185,7 @@ def validation_grid(preset: Preset, prepared: Prepared, parallelism: int = 4) ->
 
     def run(i_point):
         i, point = i_point
-        model = estimator(preset, point, features=fcol).fit(fit_part)
+        model = estimator(preset, point, features=fcol, categories=prepared.categories).fit(fit_part)
         scored = _scored(model, hold_part, preset, prepared.keys)
         auc = metrics.summarize(scored, "score", "prediction", "label")["auc"]
         return {"point": i, "params": format_params(point), "validation_auc": auc, "_point": point}
@@ -209,7 +214,7 @@ def tune(preset_name: str, prepared: Prepared, parallelism: int = 4) -> dict:
         raise ValueError("nothing to train on: a class is absent or the split is empty")
     results, train, test, fcol = validation_grid(preset, prepared, parallelism)
     best = next(r for r in results if r["is_best"])
-    model = estimator(preset, best["_point"], features=fcol).fit(train)
+    model = estimator(preset, best["_point"], features=fcol, categories=prepared.categories).fit(train)
     scored = _scored(model, test, preset, prepared.keys)
     return {"preset": preset, "results": results, "best": best, "model": model, "scored": scored}
 

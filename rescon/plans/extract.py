@@ -82,7 +82,7 @@ def extract_features_frames(
             pl.quarantine(kept).write.mode("errorifexists").parquet(quarantine_path)
     finally:
         kept.unpersist()
-    rows = spark.read.option("header", True).schema(
+    rows = spark.read.options(header=True, **csv_io.LOSSLESS).schema(
         ", ".join(f"`{c.name}` {c.kind}" for c in chosen)
     ).csv(output_path)
     return rows.toDF(*[column_name(c.name) for c in chosen])

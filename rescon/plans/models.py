@@ -67,7 +67,7 @@ def prepare(complete: DataFrame, keys: tuple[str, ...] = NARROW_KEY) -> models.P
     # Checkpointed for lineage, then kept in memory: every grid fit reads it.
     table = materialize(assembled.repartition(partitions)).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["split"]: int(r["n"]) for r in table.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return models.Prepared(table, keys, sizes.get("train", 0), sizes.get("test", 0))
+    return models.Prepared(table, keys, sizes.get("train", 0), sizes.get("test", 0), len(labels))
 
 
 def prepare_narrow(spark: SparkSession, tables_dir: str) -> models.Prepared:

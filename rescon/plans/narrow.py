@@ -17,7 +17,7 @@ from rescon.operators import features as feat
 from rescon.operators import sampling
 from rescon.plans import inputs
 from rescon.session import scratch_path
-from rescon.session import materialize, spread
+from rescon.session import materialize
 from rescon.sources import csv_io
 from rescon.sources import narrow as nar
 from rescon.sources.tables import NARROW_LINES, read_table
@@ -37,7 +37,7 @@ def scan_narrow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def quarantine_narrow_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Narrow lines that fail parsing (wrong width or a non-numeric field), as stored, with the reason."""
-    return nar.narrow_quarantine(spread(read_table(spark, tables_dir, NARROW_LINES)))
+    return nar.narrow_quarantine(read_table(spark, tables_dir, NARROW_LINES))
 
 
 def write_narrow_csv(spark: SparkSession, tables_dir: str, path: str | None = None) -> DataFrame:

@@ -30,9 +30,9 @@ LINEAR_WEIGHTS = (0.5, -0.4, 0.2, 10.0, 0.1, -0.1)
 
 def standin_scored(complete: DataFrame) -> DataFrame:
     score = (
-        2 * F.col("pssm_r1_3_t")
+        2 * F.col("pssm_r1_3_t").cast("double")
         + F.col("pssm_r2_m1_l")
-        + 2 * F.col("predcn_central_2")
+        + 2.0 * F.col("predcn_central_2")
         + F.when(F.col("predss_r1_4") == "H", F.lit(4)).otherwise(F.lit(0))
         - F.col("pssm_r1_m2_r")
     )

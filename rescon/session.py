@@ -60,18 +60,3 @@ def materialize(df: DataFrame) -> DataFrame:
             cached.unpersist()
     return df.persist(StorageLevel.MEMORY_AND_DISK)
 
-
-def spread(df: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Spread an input that arrives in fewer partitions than the cluster has cores.
-
-    A landed table written as one large row group scans as a single task, and
-    every expression on it would then run on one core.  Such an input is
-    repartitioned once and materialized (a checkpoint is a leaf of the plan,
-    so later filters cannot be pushed back into the single scan task).  Inputs
-    that already have enough partitions - any large table - pass unchanged.
-    """
-    spark = df.sparkSession
-    target = partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
-        return df
-    return materialize(df.repartition(target))

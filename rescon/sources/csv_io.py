@@ -14,6 +14,12 @@ from pyspark.sql import functions as F
 from rescon.names import CLASS, FEATURES, NARROW_COLUMNS, NARROW_TYPES, column_name
 
 
+#: Text keeps its white space, quotes, backslashes and carriage returns; only ``\n`` ends a row.
+LOSSLESS = {
+    "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False, "escape": '"', "lineSep": "\n",
+}
+
+
 def write_csv_folder(df: DataFrame, path: str, header_names: dict[str, str] | None = None,
                      mode: str = "errorifexists") -> None:
     """Write ``df`` as a CSV folder, a header row in each part file.
@@ -23,7 +29,7 @@ def write_csv_folder(df: DataFrame, path: str, header_names: dict[str, str] | No
     """
     header_names = header_names or {}
     out = df.select(*[F.col(c).alias(header_names.get(c, c)) for c in df.columns])
-    out.write.mode(mode).option("header", True).csv(path)
+    out.write.mode(mode).options(header=True, **LOSSLESS).csv(path)
 
 
 def narrow_header_names() -> dict[str, str]:
@@ -36,8 +42,11 @@ def narrow_schema() -> str:
 
 
 def read_narrow_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read a narrow CSV folder (header row per part file) into the seven typed snake columns."""
-    df = spark.read.option("header", True).schema(narrow_schema()).csv(path)
+    """Read a narrow CSV folder (header row per part file) into the seven typed snake columns.
+
+    Reading fails if a header names other columns or another order.
+    """
+    df = spark.read.options(header=True, enforceSchema=False, **LOSSLESS).schema(narrow_schema()).csv(path)
     return df.toDF(*NARROW_COLUMNS)
 
 
@@ -45,4 +54,4 @@ def read_headerless_csv(spark: SparkSession, path: str, names: list[str], kinds:
                         sep: str = ",") -> DataFrame:
     """Read a headerless CSV with column names and types given positionally."""
     schema = ", ".join(f"`_c{i}` {k}" for i, k in enumerate(kinds))
-    return spark.read.option("header", False).option("sep", sep).schema(schema).csv(path).toDF(*names)
+    return spark.read.options(header=False, sep=sep, **LOSSLESS).schema(schema).csv(path).toDF(*names)

@@ -19,6 +19,7 @@ from rescon.names import FEATURES
 from rescon.plans.extract import output_columns
 from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
+from rescon.sources.csv_io import LOSSLESS
 
 PAIR_LINE_SCHEMA = "file string, line_no bigint, landed timestamp, line string"
 
@@ -54,7 +55,7 @@ def start_extract_stream(
     good = judged.where(F.col("status") == "good").select(*[F.col(c.column).alias(c.name) for c in chosen])
     narrow = _trigger(
         good.writeStream.format("csv")
-        .option("header", True)
+        .options(header=True, **LOSSLESS)
         .option("checkpointLocation", f"{checkpoint_dir}/narrow")
         .outputMode("append"),
         available_now,

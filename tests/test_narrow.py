@@ -51,3 +51,16 @@ def test_csv_round_trip_and_existing_path(spark, scratch):
     with pytest.raises(AnalysisException):
         csv_io.write_csv_folder(df, path, csv_io.narrow_header_names())
     assert sorted(os.listdir(path)) == before
+
+
+def test_csv_folder_keeps_text_as_it_is(spark, scratch):
+    """Made-up text with every character that a CSV reader might trim, split or unquote."""
+    from rescon.names import NARROW_COLUMNS
+    from rescon.sources import csv_io
+
+    texts = ["\rH", "C\r", " E ", "\x01C\x02", 'a"b', "back\\slash\\", '\\"', "a,b", "\t"]
+    rows = [(1, t, 2, 0.5, 3, 4, 1) for t in texts]
+    df = spark.createDataFrame(rows, csv_io.narrow_schema()).toDF(*NARROW_COLUMNS)
+    csv_io.write_csv_folder(df, f"{scratch}/csv", csv_io.narrow_header_names())
+    got = csv_io.read_narrow_csv(spark, f"{scratch}/csv")
+    assert sorted(r.predss_r1_4 for r in got.collect()) == sorted(texts)

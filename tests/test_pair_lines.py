@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
-from rescon.functions.text import integer_field_pattern
+from rescon.functions.text import integer_field_pattern, line_fits
 from rescon.operators import pairs
 from rescon.sources import pair_lines as pl
 from rescon.sources.header import HeaderColumn
@@ -128,3 +129,11 @@ def test_label_conflicts(spark):
     ])
     got = [tuple(r) for r in pairs.label_conflicts(rows).collect()]
     assert got == [("A", 1, 7, 3, 2, 1)]
+
+
+@pytest.mark.parametrize("end", ["\r", "\n", "\u0085", "\u2028", "\r\r"])
+def test_a_line_terminator_is_part_of_the_last_field(spark, end):
+    """Made-up lines: only a whole field may end the line."""
+    row = spark.createDataFrame([("A,1" + end, "A,1")], "bad string, good string")
+    fits = row.select(line_fits(F.col("bad"), ["string", "int"]), line_fits(F.col("good"), ["string", "int"]))
+    assert tuple(fits.collect()[0]) == (False, True)

@@ -1,18 +1,8 @@
-"""Session helpers: spreading under-partitioned inputs and materializing tables."""
+"""Session helpers: the checkpoint folder and materialized tables."""
 
 from __future__ import annotations
 
-from rescon.session import checkpoint_root, materialize, spread
-
-
-def test_spread_only_under_partitioned_inputs(spark):
-    cores = spark.sparkContext.defaultParallelism
-    one = spark.range(1000).coalesce(1)
-    spread_one = spread(one)
-    assert spread_one.rdd.getNumPartitions() == cores
-    assert sorted(r.id for r in spread_one.collect()) == list(range(1000))
-    many = spark.range(1000).repartition(cores)
-    assert spread(many) is many
+from rescon.session import checkpoint_root, materialize
 
 
 def test_materialize_keeps_rows_and_uses_the_checkpoint_folder(spark):
