@@ -15,7 +15,11 @@ A null or empty text scores what the output's bias gives.
 
 from __future__ import annotations
 
+from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
+from itertools import chain
 from zlib import crc32
 
 import numpy as np
@@ -39,19 +43,20 @@ def pair_places(hashes: np.ndarray, buckets: int) -> np.ndarray:
     return ((hashes[1:] - hashes[:-1]) * _PAIR >> 7) % buckets
 
 
-def features(text: bytes, buckets: int) -> tuple[np.ndarray, np.ndarray]:
+def features(text: bytes, buckets: int, word_places: Callable = word_places) -> tuple[np.ndarray, np.ndarray]:
     """Table rows and their weights, which add up to one for words and one for pairs."""
     words = text.split()
     if not words:
-        return np.zeros(0, np.int64), np.zeros(0)
-    distinct, counts = np.unique(np.array(words, object), return_counts=True)
-    places = [word_places(w, buckets) for w in distinct]
+        return np.zeros(0, np.int64), np.zeros(0, np.float32)
+    counts = Counter(words)
+    places = [word_places(w, buckets) for w in counts]
     sizes = np.fromiter(map(len, places), np.int64, len(places))
     pairs = pair_places(np.fromiter(map(crc32, words), np.int64, len(words)), buckets)
-    rows = np.concatenate([*map(np.array, places), pairs])
-    weights = np.concatenate([np.repeat(counts / sizes / len(words), sizes), np.full(len(pairs), 1 / max(1, len(pairs)))])
+    rows = np.concatenate([np.fromiter(chain.from_iterable(places), np.int64, sizes.sum()), pairs])
+    shares = np.fromiter(counts.values(), np.int64, len(counts)) / sizes / len(words)
+    weights = np.concatenate([np.repeat(shares, sizes), np.full(len(pairs), 1 / max(1, len(pairs)))])
     rows, which = np.unique(rows, return_inverse=True)
-    return rows, np.bincount(which, weights)
+    return rows, np.bincount(which, weights).astype(np.float32)
 
 
 @dataclass(frozen=True)
@@ -67,21 +72,24 @@ def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 18, size: i
     random = np.random.default_rng(7)
     table = random.uniform(-1 / size, 1 / size, (buckets, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    known = [features(t, buckets) for t in texts]
+    places = lru_cache(1 << 16)(word_places)
+    known = [features(t, buckets, places) for t in texts]
     steps, step = epochs * len(known), 0
     for _ in range(epochs):
         for k in random.permutation(len(known)):
             rows, weights = known[k]
-            now = rate * (1 - step / steps)
-            hidden = weights @ table[rows] if len(rows) else np.zeros(size)
+            now = np.float32(rate * (1 - step / steps))
+            vectors = table[rows]
+            hidden = weights @ vectors
             logits = hidden @ output + bias
             error = np.exp(logits - logits.max())
             error /= error.sum()
             error[labels[k]] -= 1
-            back = output @ error
+            back = output @ error * (now * np.float32(len(rows) ** 0.5))
             output -= now * np.outer(hidden, error)
             bias -= now * error
-            table[rows] -= (now * len(rows) ** 0.5) * np.outer(weights, back)
+            vectors -= np.outer(weights, back)
+            table[rows] = vectors
             step += 1
     return TextModel(table @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
 
