@@ -11,13 +11,15 @@ score turns that into a sum over distinct scores::
 
     AUC = sum_s  p(s) * (negatives scored below s + q(s) / 2)  /  (P * Q)
 
-"Negatives below s" is a running sum in score order.  Up to
-``SINGLE_WINDOW_SCORES`` distinct scores that is one ordered window over the
-score table; beyond, rather than one global ordered window, scores are cut
-into at most ``buckets`` ranges at approximate quantiles; bucket totals give each bucket's offset (a small table) and a
-window inside each bucket gives the rest.  The result is exact whatever the
-cut points are.  Treating each bucket as one tied group instead gives the
-binned area of a ROC curve with at most ``buckets`` thresholds.
+"Negatives below s" is a running sum in score order.  Rather than in one
+global ordered window, it is found in ranges: the distinct scores are cut at
+approximate quantiles into at most ``buckets`` ranges, whose totals give each
+range's offset (a small table), and a window inside each range gives the rest.
+The result is exact whatever the cut points are.
+
+The binned area of a ROC curve with at most ``buckets`` thresholds treats each
+range as one tied group.  Its cut points are quantiles of the rows of each
+class, so no range holds much of a class besides the rows of one score.
 
 The scored rows are read once: they are reduced to counts per (score,
 prediction), persisted, and every figure comes from that table.
@@ -31,9 +33,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 DEFAULT_BUCKETS = 1000
-# Up to this many distinct scores, the running sum is one ordered window over
-# the (small, checked) table of distinct scores.
-SINGLE_WINDOW_SCORES = 100_000
 
 
 def confusion_counts(scored: DataFrame, prediction: str = "prediction", label: str = "label") -> DataFrame:
@@ -110,7 +109,7 @@ def score_groups(scored: DataFrame, score: str = "score", prediction: str = "pre
 
 
 def _group_stats(groups: DataFrame) -> dict:
-    """Confusion counts, class totals and the distinct score count (one small job)."""
+    """Confusion counts and class totals (one small job)."""
     pred, valid = F.col("_pred"), F.col("_s").isNotNull()
     row = groups.agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("n"),
@@ -120,21 +119,18 @@ def _group_stats(groups: DataFrame) -> dict:
         F.coalesce(F.sum(F.when(pred == 1, F.col("_p"))), F.lit(0)).alias("tp"),
         F.coalesce(F.sum(F.when(valid, F.col("_p"))), F.lit(0)).alias("pos"),
         F.coalesce(F.sum(F.when(valid, F.col("_q"))), F.lit(0)).alias("neg"),
-        F.count_distinct("_s").alias("scores"),
     ).collect()[0]
     return row.asDict()
 
 
-def _cut_points(rows: DataFrame, buckets: int) -> list[float]:
-    """At most ``buckets`` - 1 approximate score quantiles over scored rows (a bounded list)."""
-    row = rows.agg(
-        F.percentile_approx("_s", [i / buckets for i in range(1, buckets)], 10 * buckets).alias("cuts")
-    ).collect()[0]
-    return sorted({c for c in (row["cuts"] or []) if c not in (float("inf"), float("-inf"))})
+def _cut_points(scores: DataFrame, ranges: int) -> list[float]:
+    """At most ``ranges`` - 1 approximate quantiles of ``_s`` for each ``_y`` (a bounded list)."""
+    shares = [i / ranges for i in range(1, ranges)]
+    rows = scores.groupBy("_y").agg(F.percentile_approx("_s", shares, 10 * ranges).alias("cuts")).collect()
+    return sorted({c for r in rows for c in r["cuts"] or [] if c not in (float("inf"), float("-inf"))})
 
 
-def _area(rows: DataFrame, groups: DataFrame, stats: dict, exact: bool, buckets: int,
-          single_window_scores: int = SINGLE_WINDOW_SCORES) -> float | None:
+def _area(rows: DataFrame, groups: DataFrame, stats: dict, exact: bool, buckets: int) -> float | None:
     """ROC area from score groups: exact, or with each of at most ``buckets`` ranges as one tie."""
     pos, neg = int(stats["pos"]), int(stats["neg"])
     if pos == 0 or neg == 0:
@@ -142,20 +138,15 @@ def _area(rows: DataFrame, groups: DataFrame, stats: dict, exact: bool, buckets:
     by_score = groups.where(F.col("_s").isNotNull()).groupBy("_s").agg(
         F.sum("_p").alias("_p"), F.sum("_q").alias("_q")
     )
-    scores = int(stats["scores"])
-    if exact and scores <= single_window_scores:
-        below_s = Window.orderBy("_s").rowsBetween(Window.unboundedPreceding, -1)
-        pieces = by_score.select(
-            (F.col("_p") * (F.coalesce(F.sum("_q").over(below_s), F.lit(0)) + F.col("_q") / 2.0)).alias("_area")
-        )
-        area = pieces.agg(F.sum("_area")).collect()[0][0]
-        return float(area) / (float(pos) * float(neg))
-    if scores <= buckets:
-        # Few distinct scores: every score is its own bucket.
-        bucketed, exact = by_score.withColumn("_b", F.col("_s")), False
+    if exact:
+        cuts = _cut_points(by_score.select("_s", F.lit(0).alias("_y")), buckets)
     else:
-        splits = [float("-inf")] + _cut_points(rows, buckets) + [float("inf")]
+        cuts = _cut_points(rows.where(F.col("_y").isin(0, 1)), buckets // 2)
+    splits = [float("-inf"), *cuts, float("inf")]
+    if len(splits) > 2:
         bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(by_score)
+    else:
+        bucketed = by_score.withColumn("_b", F.lit(0.0))
     totals = bucketed.groupBy("_b").agg(F.sum("_p").alias("_pb"), F.sum("_q").alias("_qb"))
     # Bucket offsets: negatives in all lower buckets.  At most `buckets` + 1
     # rows, so one ordered window over them is cheap.
@@ -173,12 +164,12 @@ def _area(rows: DataFrame, groups: DataFrame, stats: dict, exact: bool, buckets:
     return float(area) / (float(pos) * float(neg))
 
 
-def _summary(scored: DataFrame, score: str, prediction: str, label: str, exact: bool, buckets: int,
-             single_window_scores: int = SINGLE_WINDOW_SCORES) -> dict:
+def _summary(scored: DataFrame, score: str, prediction: str, label: str, exact: bool, buckets: int) -> dict:
     groups = score_groups(scored, score, prediction, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = _group_stats(groups)
-        auc = _area(scored.select(F.col(score).cast("double").alias("_s")), groups, stats, exact, buckets, single_window_scores)
+        rows = scored.select(F.col(score).cast("double").alias("_s"), F.col(label).alias("_y"))
+        auc = _area(rows, groups, stats, exact, buckets)
     finally:
         groups.unpersist()
     n, tn, fp, fn, tp = (int(stats[k]) for k in ("n", "tn", "fp", "fn", "tp"))
@@ -209,10 +200,10 @@ def _one_row(spark: SparkSession, values: dict, schema: str) -> DataFrame:
 
 
 def auc_roc(scored: DataFrame, score: str = "score", label: str = "label",
-            buckets: int = DEFAULT_BUCKETS, single_window_scores: int = SINGLE_WINDOW_SCORES) -> DataFrame:
+            buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Exact ROC area of ``score`` against ``label``; null if a class is absent."""
     with_pred = scored if "prediction" in scored.columns else scored.withColumn("prediction", F.lit(0.0))
-    figures = _summary(with_pred, score, "prediction", label, True, buckets, single_window_scores)
+    figures = _summary(with_pred, score, "prediction", label, True, buckets)
     return _one_row(scored.sparkSession, figures, "auc double")
 
 
@@ -229,3 +220,35 @@ def metrics_summary(scored: DataFrame, score: str = "score", prediction: str = "
     """One row: n, tn, fp, fn, tp, accuracy_pct, f1, recall, auc."""
     return _one_row(scored.sparkSession, _summary(scored, score, prediction, label, True, DEFAULT_BUCKETS),
                     SUMMARY_SCHEMA)
+
+
+def information_gain(rows: DataFrame, columns: list[tuple[int, str, str]], label: str = "class") -> DataFrame:
+    """``(position, name, rows, gain)``: the bits that each column's value tells about a 0/1 label.
+
+    ``columns`` lists position, name and DataFrame column.  Only rows in which
+    the column is filled count; without any, ``gain`` is null.  Every row gives
+    one value per column, counted before the shuffle.
+    """
+    types = dict(rows.dtypes)
+    # Adding zero turns -0.0 into 0.0, which is the same number.
+    text = lambda c: F.col(c) if types[c] == "string" else (F.col(c) + F.lit(0)).cast("string")
+    values = F.explode(F.array(*(F.struct(F.lit(p).alias("position"), text(c).alias("value")) for p, _, c in columns)))
+    counts = (
+        rows.select(F.col(label).alias("_y"), values.alias("v"))
+        .where(F.col("v.value").isNotNull())
+        .groupBy("v.position", "v.value")
+        .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_y") == 1).alias("k"))
+    )
+
+    def bits(n: F.Column, k: F.Column) -> F.Column:
+        part = lambda x: F.when(x > 0, -x * F.log2(x / n)).otherwise(0.0)
+        return part(k) + part(n - k)
+
+    found = counts.groupBy("position").agg(
+        F.sum("n").alias("rows"), F.sum("k").alias("k"), F.sum(bits(F.col("n"), F.col("k"))).alias("left")
+    )
+    gain = F.try_divide(bits(F.col("rows"), F.col("k")) - F.col("left"), F.col("rows"))
+    names = rows.sparkSession.createDataFrame([(p, n) for p, n, _ in columns], "position int, name string")
+    return names.join(found, "position", "left").select(
+        "position", "name", F.coalesce("rows", F.lit(0)).alias("rows"), F.when(gain < 1e-12, 0.0).otherwise(gain).alias("gain")
+    )

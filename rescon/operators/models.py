@@ -148,7 +148,16 @@ class Prepared:
     keys: tuple[str, ...]
     train_rows: int
     test_rows: int
-    categories: int = 0
+    labels: dict[str, list[str]] = field(default_factory=dict)  # dictionary of each text feature
+    width: int = N_FEATURES
+
+    @property
+    def categories(self) -> int:
+        return max(map(len, self.labels.values()), default=0)
+
+    def release(self) -> None:
+        """Free the memory that the table takes; it stays readable."""
+        self.table.unpersist()
 
     def part(self, name: str) -> DataFrame:
         return self.table.where(F.col("split") == name)
@@ -159,7 +168,7 @@ def model_inputs(preset: Preset, prepared: Prepared) -> tuple[DataFrame, DataFra
     train, test = prepared.part("train"), prepared.part("test")
     if preset.model != "naive_bayes":
         return train, test, "features"
-    ranges = feat.minmax_ranges(feat.minmax_fit(train, "features", N_FEATURES))
+    ranges = feat.minmax_ranges(feat.minmax_fit(train, "features", prepared.width))
     scale = lambda df: df.withColumn("scaled", array_to_vector(feat.minmax_scaled(feat.as_array("features"), ranges)))
     return scale(train), scale(test), "scaled"
 
@@ -209,8 +218,8 @@ def tune(preset_name: str, prepared: Prepared, parallelism: int = 4) -> dict:
 
     Returns the metrics row and the test scored rows.
     """
-    preset = PRESETS[preset_name]
-    if prepared.train_rows == 0 or prepared.test_rows == 0:
+    preset = with_input_width(PRESETS[preset_name], prepared.width)
+    if prepared.train_rows == 0:
         raise ValueError("nothing to train on: a class is absent or the split is empty")
     results, train, test, fcol = validation_grid(preset, prepared, parallelism)
     best = next(r for r in results if r["is_best"])

@@ -13,13 +13,18 @@ shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rescon.functions.hashing import threshold, unit_hash
+from rescon.functions.times import utc_day
+from rescon.operators.components import connected
+from rescon.session import materialize
 
 PAIR_KEY = ("chain_id", "res_i", "res_j")
 CHAIN_SALT = "chain"
+FAMILY_SALT = "family"
 
 
 def keyed_rows(rows: DataFrame, key=PAIR_KEY) -> DataFrame:
@@ -55,11 +60,13 @@ def upsert_latest(current: DataFrame | None, updates: DataFrame, key=PAIR_KEY) -
 def label_conflicts(rows: DataFrame, key=PAIR_KEY, label: str = "class") -> DataFrame:
     """Pairs whose labelled versions disagree: versions, positives and negatives per pair key.
 
-    One partial aggregate on the full pair key; only pairs with both a class-0
-    and a class-1 version are kept.
+    A row listed twice (same file, line and landing time) is one version.  Only
+    pairs with both a class-0 and a class-1 version are kept.
     """
     return (
         keyed_rows(rows, key)
+        .select(*key, "file", "line_no", "landed", label)
+        .dropDuplicates([*key, "file", "line_no", "landed"])
         .groupBy(*key)
         .agg(
             F.count(F.lit(1)).alias("versions"),
@@ -70,6 +77,81 @@ def label_conflicts(rows: DataFrame, key=PAIR_KEY, label: str = "class") -> Data
     )
 
 
+def merge_into(spark: SparkSession, folder: str, updates: DataFrame, key=PAIR_KEY) -> DataFrame:
+    """Merge new rows into the pair table stored in ``folder`` and return its new state.
+
+    Every merge writes a whole new version beside the older ones, which readers
+    may still be using, and the highest version is the current table.
+    """
+    try:
+        stored = spark.read.parquet(folder)
+        version = stored.agg(F.max("version")).collect()[0][0]
+        current = stored.where(F.col("version") == version).drop("version")
+    except AnalysisException as missing:
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
+        version, current = 0, None
+    path = f"{folder}/version={version + 1}"
+    upsert_latest(current, updates, key).write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def class_drift(rows: DataFrame, deliveries: DataFrame, label: str = "class") -> DataFrame:
+    """Each delivery's share of class 1 against its day's and against all other deliveries'.
+
+    ``deliveries`` lists all (file, landed); ``rows`` are the parsed rows, of
+    which copies (same file, line and landing time) count once.  ``z`` is the
+    two-proportion score of the delivery against the rest.  A ratio over no
+    rows is null.
+    """
+    once = rows.where(F.col(label).isin(0, 1)).select("file", "landed", "line_no", label).dropDuplicates(["file", "landed", "line_no"])
+    counted = once.groupBy("file", "landed").agg(F.count(F.lit(1)).alias("labelled"), F.count_if(F.col(label) == 1).alias("positives"))
+    zero = {"labelled": 0, "positives": 0}
+    each = materialize(
+        deliveries.select("file", "landed").distinct().join(counted, ["file", "landed"], "left").fillna(zero)
+        .withColumn("day", utc_day(F.col("landed")))
+    )
+    days = each.groupBy("day").agg(F.try_divide(F.sum("positives"), F.sum("labelled")).alias("day_share"))
+    total = each.agg(F.coalesce(F.sum("labelled"), F.lit(0)), F.coalesce(F.sum("positives"), F.lit(0))).collect()[0]
+    n, rest = F.col("labelled"), F.lit(total[0]) - F.col("labelled")
+    share = F.try_divide(F.col("positives"), n)
+    rest_share = F.try_divide(F.lit(total[1]) - F.col("positives"), rest)
+    p = F.try_divide(F.lit(total[1]), F.lit(total[0]))
+    spread = F.sqrt(p * (1 - p) * (F.try_divide(F.lit(1.0), n) + F.try_divide(F.lit(1.0), rest)))
+    return each.join(days, "day").select(
+        "file", "landed", "day", "labelled", "positives", share.alias("share"), "day_share",
+        rest_share.alias("rest_share"), F.try_divide(share - rest_share, spread).alias("z"),
+    )
+
+
+def chain_families(chains: DataFrame, links: DataFrame) -> DataFrame:
+    """``(chain_id, family, chains)``: the chain's family of related chains and how many of ``chains`` it has.
+
+    A family is all that ``links`` (a, b) join, also through chains that are not
+    in ``chains``; its name is the smallest id among them all.
+    """
+    roots = connected(links)
+    named = chains.select("chain_id").distinct().join(roots, F.col("chain_id") == F.col("node"), "left")
+    named = materialize(named.select("chain_id", F.coalesce("root", "chain_id").alias("family")))
+    return named.join(named.groupBy("family").agg(F.count(F.lit(1)).alias("chains")), "family").select("chain_id", "family", "chains")
+
+
+def family_split(families: DataFrame, train_share: float = 0.8) -> DataFrame:
+    """``(family, split)``: whole families to train or test by a hash of their name.
+
+    The first and the last in hash order always go to train and to test, so
+    that two families are enough for both.
+    """
+    hashed = families.select("family").distinct().withColumn("h", unit_hash(FAMILY_SALT, "family"))
+    ends = hashed.agg(F.min(F.struct("h", "family")), F.max(F.struct("h", "family"))).collect()[0]
+    first, last = (F.lit(e["family"] if e else None) for e in ends)
+    return hashed.select(
+        "family",
+        F.when(F.col("family") == first, "train").when(F.col("family") == last, "test")
+        .when(F.col("h") < F.lit(threshold(train_share)), "train").otherwise("test").alias("split"),
+    )
+
+
 def chain_class_balance(pairs: DataFrame, label: str = "class") -> DataFrame:
     """Per chain: pairs, positives, negatives, unlabelled (class null or other)."""
     return (

@@ -60,42 +60,59 @@ def extract_features_frames(
     """
     columns = hdr.header_columns(hdr.attribute_table(attribute_lines))
     chosen = output_columns(columns, features)
-    width = len(columns)
-    judged = pl.judge_pair_lines(pair_lines, columns)
-    bad = F.col("status") == "bad"
-    kept = judged.select(
-        "status",
-        "fields",
-        *[F.when(bad, F.col(k)).alias(k) for k in pl.LINE_KEYS],
-        "reason",
-        *[F.when(~bad, F.col(c.column)).alias(c.column) for c in chosen],
-    ).persist(StorageLevel.MEMORY_AND_DISK)
+    kept = judged_features(pair_lines, columns, chosen).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        non_blank = F.col("status") != "blank"
-        counts = kept.agg(
-            F.count_if(non_blank).alias("lines"), F.count_if(non_blank & (F.col("fields") == width)).alias("matching")
-        ).collect()[0]
-        check_width(int(counts["lines"]), int(counts["matching"]), width)
-        good = kept.where(F.col("status") == "good").select(*[c.column for c in chosen])
-        csv_io.write_csv_folder(good, output_path, {c.column: c.name for c in chosen})
-        if quarantine_path is not None:
-            pl.quarantine(kept).write.mode("errorifexists").parquet(quarantine_path)
+        return write_features(kept, chosen, len(columns), output_path, quarantine_path)
     finally:
         kept.unpersist()
-    rows = spark.read.options(header=True, **csv_io.LOSSLESS).schema(
+
+
+def judged_features(pair_lines: DataFrame, columns: list[hdr.HeaderColumn], chosen: list[hdr.HeaderColumn]) -> DataFrame:
+    """Judged lines with what the outputs need: the chosen values of good lines, the text of bad ones."""
+    bad = F.col("status") == "bad"
+    return pl.judge_pair_lines(pair_lines, columns).select(
+        "status", "fields", "file", "line_no", "landed", F.when(bad, F.col("line")).alias("line"), "reason",
+        *[F.when(~bad, F.col(c.column)).alias(c.column) for c in chosen],
+    )
+
+
+def write_features(kept: DataFrame, chosen: list[hdr.HeaderColumn], width: int, output_path: str,
+                   quarantine_path: str | None = None) -> DataFrame:
+    """Write judged lines as the narrow CSV folder and the quarantine; return the folder read back.
+
+    ``kept`` is read several times and should be stored.
+    """
+    non_blank = F.col("status") != "blank"
+    counts = kept.agg(
+        F.count_if(non_blank).alias("lines"), F.count_if(non_blank & (F.col("fields") == width)).alias("matching")
+    ).collect()[0]
+    check_width(int(counts["lines"]), int(counts["matching"]), width)
+    good = kept.where(F.col("status") == "good").select(*[c.column for c in chosen])
+    csv_io.write_csv_folder(good, output_path, {c.column: c.name for c in chosen})
+    if quarantine_path is not None:
+        pl.quarantine(kept).write.mode("errorifexists").parquet(quarantine_path)
+    rows = kept.sparkSession.read.options(header=True, **csv_io.LOSSLESS).schema(
         ", ".join(f"`{c.name}` {c.kind}" for c in chosen)
     ).csv(output_path)
     return rows.toDF(*[column_name(c.name) for c in chosen])
 
 
-def extract_features_paths(
+def extract_features_files(
     spark: SparkSession, header_path: str, data_path: str, output_path: str,
     quarantine_path: str | None = None, features=FEATURES,
 ) -> DataFrame:
-    """Job A entry point: header line table, data line table and output paths."""
-    return extract_features_frames(
-        spark, spark.read.parquet(header_path), spark.read.parquet(data_path), output_path, quarantine_path, features
+    """Job A over actual files: a text header and headerless data files, read line by line.
+
+    A line ends at ``\\n`` only.  Text files do not number their lines, so the
+    quarantine names the file and its time of change but no line number.
+    """
+    header = spark.read.text(header_path, wholetext=True)
+    attribute_lines = header.select(F.posexplode(F.split("value", "\n")).alias("line_no", "line"))
+    lines = spark.read.text(data_path, lineSep="\n").select(
+        F.col("_metadata.file_name").alias("file"), F.lit(None).cast("bigint").alias("line_no"),
+        F.col("_metadata.file_modification_time").alias("landed"), F.col("value").alias("line"),
     )
+    return extract_features_frames(spark, attribute_lines, lines, output_path, quarantine_path, features)
 
 
 def extract_features(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,59 +15,81 @@ checkpoint folder) and every grid fit reads it.
 
 from __future__ import annotations
 
-import math
 from concurrent.futures import ThreadPoolExecutor
-
-from pyspark.sql import DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from functools import reduce
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import StringIndexerModel, VectorAssembler
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
 from rescon.functions.hashing import threshold, unit_hash
-from rescon.names import CATEGORICAL_COLUMN, FEATURE_COLUMNS, NARROW_COLUMNS
+from rescon.names import CLASS, FEATURE_COLUMNS, FEATURES, NARROW_COLUMNS, column_name
 from rescon.operators import features as feat
 from rescon.operators import models
+from rescon.operators import pairs as pairs_op
 from rescon.operators import sampling
-from rescon.plans import extract, inputs
+from rescon.plans import extract, inputs, raw
 from rescon.session import materialize, scratch_path
 from rescon.sources import csv_io
 from rescon.sources import pair_lines as pl
 from rescon.functions import text as text_fn
-from rescon.names import FEATURES
-from rescon.sources.tables import ATTRIBUTE_LINES, NARROW_LINES, read_table
+from rescon.sources.similarity import chain_links
+from rescon.sources.tables import NARROW_LINES, SIMILARITY_LINES, read_table
 
 NARROW_KEY = ("file", "line_no")
+LINE_KEY = ("file", "line_no", "landed_us")
 DEFAULT_PARALLELISM = 8
 PRESET_PARALLELISM = 3
 
 
-ROWS_PER_PARTITION = 1_000_000
+def complete_rows(rows: DataFrame) -> DataFrame:
+    """Rows with all six features and class 0 or 1."""
+    return rows.dropna(subset=list(FEATURE_COLUMNS)).where(F.col("class").isin(0, 1))
 
 
-def prepare(complete: DataFrame, keys: tuple[str, ...] = NARROW_KEY) -> models.Prepared:
-    """Index, balance, split and assemble complete rows; materialize the result once.
+def balanced_split(complete: DataFrame, keys: tuple[str, ...], columns, label: str = "class") -> tuple[DataFrame, dict[str, list[str]]]:
+    """Index text columns, balance the rows and split them; also returns each text column's dictionary.
 
-    The prepared table is laid out in one partition per ``ROWS_PER_PARTITION``
-    balanced rows: every grid fit runs many small jobs over it, and a task per
-    few thousand rows would be all scheduling overhead.
+    Rows that come with a ``split`` keep it.
     """
-    base = materialize(complete.select(*keys, *NARROW_COLUMNS))
-    labels = feat.dictionary_labels(feat.string_index_fit(base))
-    indexed = feat.replace_category_index(feat.string_index_apply(base, labels))
-    negatives, positives = sampling.class_sizes(indexed)
-    m = min(negatives, positives)
-    balanced = sampling.first_rows_per_class(indexed, {0: m, 1: m}, keys=keys)
-    split = sampling.train_test_split(balanced, keys=keys)
-    holdout = unit_hash(models.VALIDATION_SALT, *keys) >= F.lit(threshold(1 - models.VALIDATION_SHARE))
-    assembled = feat.assemble(split, FEATURE_COLUMNS).select(
-        *keys, "features", F.col("class").cast("double").alias("label"), "split",
-        ((F.col("split") == "train") & holdout).alias("holdout"),
-    )
-    partitions = max(1, math.ceil(2 * m / ROWS_PER_PARTITION))
-    # Checkpointed for lineage, then kept in memory: every grid fit reads it.
-    table = materialize(assembled.repartition(partitions)).persist(StorageLevel.MEMORY_AND_DISK)
+    given = ["split"] if "split" in complete.columns else []
+    base = materialize(complete.select(*keys, *columns, F.col(label).cast("int").alias("label"), *given))
+    labels = {c: feat.dictionary_labels(feat.string_index_fit(base, c)) for c, kind in base.dtypes if c in columns and kind == "string"}
+    indexed = base
+    for column, values in labels.items():
+        indexed = feat.replace_category_index(feat.string_index_apply(indexed, values, column), column)
+    m = min(sampling.class_sizes(indexed, "label"))
+    balanced = sampling.first_rows_per_class(indexed, {0: m, 1: m}, label="label", keys=keys)
+    split = balanced if given else sampling.train_test_split(balanced, keys=keys)
+    in_holdout = unit_hash(models.VALIDATION_SALT, *keys) >= F.lit(threshold(1 - models.VALIDATION_SHARE))
+    return split.withColumn("holdout", (F.col("split") == "train") & in_holdout), labels
+
+
+def assembled(rows: DataFrame, keys: tuple[str, ...], columns, labels: dict[str, list[str]],
+              partitions: int | None = None) -> models.Prepared:
+    """Pack the feature columns of split rows into vectors and store the result for tuning.
+
+    Every grid fit reads the table many times.  It has as many partitions as
+    the session runs tasks at once, unless told otherwise, each in key order:
+    forests draw their samples by partition and position.
+    """
+    vectors = feat.assemble(rows, columns).select(*keys, "features", F.col("label").cast("double"), "split", "holdout")
+    dealt = vectors.repartition(partitions or rows.sparkSession.sparkContext.defaultParallelism, *keys)
+    # Checkpointed for lineage, then kept in memory until it is released.
+    table = materialize(dealt.sortWithinPartitions(*keys)).persist(StorageLevel.MEMORY_AND_DISK)
     sizes = {r["split"]: int(r["n"]) for r in table.groupBy("split").agg(F.count(F.lit(1)).alias("n")).collect()}
-    return models.Prepared(table, keys, sizes.get("train", 0), sizes.get("test", 0), len(labels))
+    used = {c: v for c, v in labels.items() if c in columns}
+    return models.Prepared(table, keys, sizes.get("train", 0), sizes.get("test", 0), used, len(columns))
+
+
+def prepare(complete: DataFrame, keys: tuple[str, ...] = NARROW_KEY, features=FEATURE_COLUMNS, label: str = "class",
+            partitions: int | None = None) -> models.Prepared:
+    """Index, balance, split and assemble complete rows; store the result once."""
+    rows, labels = balanced_split(complete, keys, features, label)
+    return assembled(rows, keys, features, labels, partitions)
 
 
 def prepare_narrow(spark: SparkSession, tables_dir: str) -> models.Prepared:
@@ -81,7 +103,11 @@ def tune_report(prepared: models.Prepared, preset: str, parallelism: int = DEFAU
 def tune_preset(spark: SparkSession, tables_dir: str, preset: str,
                 parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """Tune one preset on the balanced narrow split and report held-out metrics."""
-    return tune_report(prepare_narrow(spark, tables_dir), preset, parallelism)
+    prepared = prepare_narrow(spark, tables_dir)
+    try:
+        return tune_report(prepared, preset, parallelism)
+    finally:
+        prepared.release()
 
 
 def tune_random_forest_1(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -156,7 +182,10 @@ def validation_grid(spark: SparkSession, tables_dir: str, preset: str = "lr_2",
                     parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """Per grid point of a preset: validation ROC area on one hold-out of train, and the winner."""
     prepared = prepare_narrow(spark, tables_dir)
-    results, *_ = models.validation_grid(models.PRESETS[preset], prepared, parallelism)
+    try:
+        results, *_ = models.validation_grid(models.PRESETS[preset], prepared, parallelism)
+    finally:
+        prepared.release()
     rows = [(preset, r["point"], r["params"], r["validation_auc"], r["is_best"]) for r in results]
     return spark.createDataFrame(
         rows, "preset string, point int, params string, validation_auc double, is_best boolean"
@@ -166,14 +195,16 @@ def validation_grid(spark: SparkSession, tables_dir: str, preset: str = "lr_2",
 def score_test_rows(spark: SparkSession, tables_dir: str, preset: str = "lr_2") -> DataFrame:
     """Test rows scored by the tuned model: raw scores, probabilities, predicted class."""
     prepared = prepare_narrow(spark, tables_dir)
-    tuned = models.tune(preset, prepared)
-    return tuned["scored"].select(
-        *prepared.keys,
-        F.col("label").cast("int").alias("label"),
-        feat.as_array("rawPrediction").alias("raw"),
-        feat.as_array("probability").alias("probability"),
-        "prediction",
-    )
+    try:
+        return materialize(models.tune(preset, prepared)["scored"].select(
+            *prepared.keys,
+            F.col("label").cast("int").alias("label"),
+            feat.as_array("rawPrediction").alias("raw"),
+            feat.as_array("probability").alias("probability"),
+            "prediction",
+        ))
+    finally:
+        prepared.release()
 
 
 def classification_report(spark: SparkSession, tables_dir: str, presets=models.PRESET_ORDER,
@@ -183,15 +214,20 @@ def classification_report(spark: SparkSession, tables_dir: str, presets=models.P
 
 
 def classification_report_frame(complete: DataFrame, presets=models.PRESET_ORDER,
-                                parallelism: int = DEFAULT_PARALLELISM, keys=NARROW_KEY) -> DataFrame:
+                                parallelism: int = DEFAULT_PARALLELISM, keys=NARROW_KEY,
+                                features=FEATURE_COLUMNS, label: str = "class") -> DataFrame:
+    """One metrics row per preset over complete rows, with the given feature columns and 0/1 label."""
     unknown = [p for p in presets if p not in models.PRESETS]
     if unknown:
         raise ValueError(f"unknown presets: {unknown}")
-    prepared = prepare(complete, keys)
+    prepared = prepare(complete, keys, features, label)
     # Presets are tuned concurrently (each with its own pool of grid fits), so
     # the long serial fits of one preset overlap with the others.
-    with ThreadPoolExecutor(max_workers=min(len(presets), PRESET_PARALLELISM)) as pool:
-        rows = list(pool.map(lambda p: tune_report(prepared, p, parallelism), presets))
+    try:
+        with ThreadPoolExecutor(max_workers=min(len(presets), PRESET_PARALLELISM)) as pool:
+            rows = list(pool.map(lambda p: tune_report(prepared, p, parallelism), presets))
+    finally:
+        prepared.release()
     out = rows[0]
     for r in rows[1:]:
         out = out.unionByName(r)
@@ -208,12 +244,7 @@ def classification_report_path(spark: SparkSession, narrow_path: str, presets=mo
     """
     rows = csv_io.read_narrow_csv(spark, narrow_path)
     keyed = rows.withColumn("file", F.input_file_name()).withColumn("line_no", F.monotonically_increasing_id())
-    present = None
-    for c in FEATURE_COLUMNS:
-        cond = F.col(c).isNotNull()
-        present = cond if present is None else present & cond
-    complete = keyed.where(present & F.col("class").isin(0, 1))
-    return classification_report_frame(complete, presets, parallelism)
+    return classification_report_frame(complete_rows(keyed), presets, parallelism)
 
 
 def model_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -237,19 +268,112 @@ def raw_to_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2") ->
     copy a balanced sample takes, the rows are the same.
     """
     out = scratch_path(spark, "raw-narrow")
-    attribute_lines = read_table(spark, tables_dir, ATTRIBUTE_LINES)
-    lines = inputs.pair_lines(spark, tables_dir)
-    extract.extract_features_frames(spark, attribute_lines, lines, out, out + "-quarantine")
     columns = inputs.header(spark, tables_dir)
-    rows = pl.good_rows(pl.judge_pair_lines(lines, columns))
-    keyed = rows.select("file", "line_no", F.unix_micros("landed").alias("landed_us"), *NARROW_COLUMNS)
-    complete = keyed.where(
-        F.col(CATEGORICAL_COLUMN).isNotNull()
-        & F.col("predcn_central_2").isNotNull() & F.col("pssm_r1_3_t").isNotNull()
-        & F.col("aa_freq_central_m").isNotNull() & F.col("pssm_r2_m1_l").isNotNull()
-        & F.col("pssm_r1_m2_r").isNotNull() & F.col("class").isin(0, 1)
-    )
-    return classification_report_frame(complete, (preset,), keys=("file", "line_no", "landed_us"))
+    chosen = extract.output_columns(columns)
+    kept = materialize(extract.judged_features(inputs.pair_lines(spark, tables_dir), columns, chosen))
+    extract.write_features(kept, chosen, len(columns), out, out + "-quarantine")
+    rows = pl.good_rows(kept).select("file", "line_no", F.unix_micros("landed").alias("landed_us"), *NARROW_COLUMNS)
+    return classification_report_frame(complete_rows(rows), (preset,), keys=LINE_KEY)
+
+
+def chain_split_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2", min_identity: float = 30.0,
+                       parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+    """A preset's test metrics when related chains never fall on both sides of the split.
+
+    Whole families of chains go to train or test before anything is fitted.  If
+    train lacks a class, nothing can be fitted and all metrics are null.
+    """
+    pairs = materialize(complete_rows(raw.current_pairs(spark, tables_dir)))
+    links = chain_links(read_table(spark, tables_dir, SIMILARITY_LINES), min_identity)
+    families = materialize(pairs_op.chain_families(pairs, links))
+    sides = materialize(pairs_op.family_split(families))
+    sizes = {r["split"]: r["count"] for r in sides.groupBy("split").count().collect()}
+    chains = families.join(sides, "family").select("chain_id", "split")
+    prepared = prepare(pairs.join(chains, "chain_id"), pairs_op.PAIR_KEY)
+    try:
+        if prepared.part("train").select("label").distinct().count() == 2:
+            report = tune_report(prepared, preset, parallelism)
+        else:
+            row = {"preset": preset, "train_rows": prepared.train_rows, "test_rows": prepared.test_rows}
+            report = spark.createDataFrame([row], models.REPORT_SCHEMA)
+    finally:
+        prepared.release()
+    return report.withColumns({
+        "train_families": F.lit(sizes.get("train", 0)).cast("bigint"),
+        "test_families": F.lit(sizes.get("test", 0)).cast("bigint"),
+    })
+
+
+def feature_set_report(spark: SparkSession, tables_dir: str, feature_sets: dict[str, list[str]] | None = None,
+                       label: str = CLASS, preset: str = "lr_2", parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+    """A preset's test metrics on several lists of header columns, all on one balanced split.
+
+    By default the six usual features are compared with all columns but the pair key and the label.
+    """
+    rows, header = raw.current_wide_pairs(spark, tables_dir)
+    column = {c.name: c.column for c in header}
+    if feature_sets is None:
+        aside = (*pairs_op.PAIR_KEY, column_name(label))
+        feature_sets = {"six": list(FEATURES), "all": [n for n, c in column.items() if c not in aside]}
+    unknown = sorted({n for names in (*feature_sets.values(), [label]) for n in names if n not in column})
+    if unknown:
+        raise ValueError(f"unknown columns: {unknown}")
+    sets = {name: [column[n] for n in names] for name, names in feature_sets.items()}
+    used = list(dict.fromkeys(c for names in sets.values() for c in names))
+    # Stored before the filter, which would otherwise parse all columns in one expression.
+    wanted = dict.fromkeys([*used, column[label]])
+    parsed = materialize(rows.select("file", "line_no", F.unix_micros("landed").alias("landed_us"), *wanted))
+    keyed = parsed.where(F.col(column[label]).isin(0, 1)).dropna(subset=used)
+    split, labels = balanced_split(keyed, LINE_KEY, used, column[label])
+    split = materialize(split)
+    reports = []
+    for name, columns in sets.items():
+        prepared = assembled(split, LINE_KEY, columns, labels)
+        try:
+            report = tune_report(prepared, preset, parallelism)
+        finally:
+            prepared.release()
+        reports.append(report.select(F.lit(name).alias("feature_set"), F.lit(len(columns)).alias("features"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
+def store_contact_model(prepared: models.Prepared, tuned: dict, path: str, features=FEATURE_COLUMNS) -> None:
+    """Store a tuned model with the dictionaries of its text features, ready to score typed rows."""
+    if tuned["preset"].model == "naive_bayes":
+        raise ValueError("naive Bayes needs scaled inputs and cannot be stored this way")
+    dictionaries = [
+        StringIndexerModel.from_labels(values, inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
+        for c, values in prepared.labels.items()
+    ]
+    columns = [f"{c}_idx" if c in prepared.labels else c for c in features]
+    vectors = VectorAssembler(inputCols=columns, outputCol="features", handleInvalid="keep")
+    PipelineModel([*dictionaries, vectors, tuned["model"]]).save(path)
+
+
+def score_pairs(pairs: DataFrame, path: str, features=FEATURE_COLUMNS) -> DataFrame:
+    """Add ``probability`` and ``prediction`` of class 1 by a stored model.
+
+    Both are null where a feature is missing or has a text that the model has not seen.
+    """
+    model = PipelineModel.load(path)
+    usable = reduce(Column.__and__, (F.col(c).isNotNull() for c in features))
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel):
+            usable = usable & (F.col(stage.getOutputCol()) < len(stage.labels))
+    scored = model.transform(pairs).withColumn("_p", F.when(usable, vector_to_array("probability")[1]))
+    return scored.select(*pairs.columns, F.col("_p").alias("probability"), (F.col("_p") > 0.5).cast("int").alias("prediction"))
+
+
+def predict_contacts(spark: SparkSession, tables_dir: str, preset: str = "lr_2", model_path: str | None = None) -> DataFrame:
+    """Tune a model on the narrow rows, store it, and predict for every current residue pair whether it is in contact."""
+    path = model_path or scratch_path(spark, "contact-model")
+    prepared = prepare_narrow(spark, tables_dir)
+    try:
+        store_contact_model(prepared, models.tune(preset, prepared, DEFAULT_PARALLELISM), path)
+    finally:
+        prepared.release()
+    scored = score_pairs(raw.current_pairs(spark, tables_dir), path)
+    return scored.select(*pairs_op.PAIR_KEY, "probability", "prediction")
 
 
 # The grid as literal rows (preset, point, model, params), for checking the expansion.

@@ -14,11 +14,14 @@ from pyspark.sql import functions as F
 from rescon.functions.hashing import unit_hash_sql
 from rescon.names import FEATURE_COLUMNS, NARROW_COLUMNS
 from rescon.operators import pairs as pairs_op
+from rescon.operators.metrics import information_gain
 from rescon.plans import inputs
+from rescon.session import scratch_path
 from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
 from rescon.sources.pair_lines import JUDGED_PAIR_LINES_SQL, pair_column_sql
-from rescon.sources.tables import ATTRIBUTE_LINES, PAIR_LINES, read_table
+from rescon.sources.similarity import chain_links
+from rescon.sources.tables import ATTRIBUTE_LINES, PAIR_LINES, SIMILARITY_LINES, read_table
 
 PAIR_TABLE_COLUMNS = ("chain_id", "res_i", "res_j", "file", "line_no", "landed") + NARROW_COLUMNS
 
@@ -53,10 +56,12 @@ def line_width_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.line_width_profile(inputs.pair_lines(spark, tables_dir), width)
 
 
-def quarantine_pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines that fail parsing, as stored, with field count and reason (width or type)."""
+def quarantine_pair_lines(spark: SparkSession, tables_dir: str, output_path: str | None = None) -> DataFrame:
+    """Store the lines that fail parsing, unchanged, with field count and reason (width or type)."""
     judged, _ = inputs.judged_pairs(spark, tables_dir)
-    return pl.quarantine(judged)
+    path = output_path or scratch_path(spark, "quarantine")
+    pl.quarantine(judged).write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def file_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -78,12 +83,55 @@ def select_features(spark: SparkSession, tables_dir: str, features: tuple[str, .
     return pl.select_columns(rows, names, [c.column for c in columns])
 
 
-def latest_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+def scan_pair_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The parsed wide rows: where each good line landed and one typed column per header column."""
+    rows, columns = inputs.pair_rows(spark, tables_dir)
+    return rows.select("file", "line_no", "landed", *(c.column for c in columns))
+
+
+def current_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One current row per residue pair: the latest landed version wins."""
     rows, _ = inputs.pair_rows(spark, tables_dir)
     return pairs_op.upsert_latest(None, rows.select(*PAIR_TABLE_COLUMNS))
 
 
+def latest_pairs(spark: SparkSession, tables_dir: str, pair_table: str | None = None) -> DataFrame:
+    """Merge all deliveries into a stored pair table (a fresh one by default) and return its rows."""
+    rows, _ = inputs.pair_rows(spark, tables_dir)
+    return pairs_op.merge_into(spark, pair_table or scratch_path(spark, "pairs"), rows.select(*PAIR_TABLE_COLUMNS))
+
+
+def current_wide_pairs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[hdr.HeaderColumn]]:
+    """The current row of each residue pair with all its columns.
+
+    The merge moves the stored lines, which are smaller than their parsed
+    columns; the lines that remain are parsed after it.
+    """
+    rows, columns = inputs.pair_rows(spark, tables_dir)
+    current = pairs_op.upsert_latest(None, rows.select(*pairs_op.PAIR_KEY, *pl.LINE_KEYS)).select(*pl.LINE_KEYS)
+    return pl.good_rows(pl.judge_pair_lines(current, columns)), columns
+
+
+def pair_class_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every delivery's share of contacts against its day's and the rest's, to spot unusual labelling."""
+    rows, _ = inputs.pair_rows(spark, tables_dir)
+    return pairs_op.class_drift(rows, inputs.pair_lines(spark, tables_dir))
+
+
+def chain_families(spark: SparkSession, tables_dir: str, min_identity: float = 30.0) -> DataFrame:
+    """Every chain's family of related sequences, and how many chains with pairs it has."""
+    rows, _ = inputs.pair_rows(spark, tables_dir)
+    links = chain_links(read_table(spark, tables_dir, SIMILARITY_LINES), min_identity)
+    return pairs_op.chain_families(pairs_op.keyed_rows(rows), links)
+
+
+def feature_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many bits each column of the wide data tells about the class of the current pairs."""
+    rows, columns = current_wide_pairs(spark, tables_dir)
+    asked = [c for c in columns if c.column not in (*pairs_op.PAIR_KEY, "class")]
+    return information_gain(rows.where(F.col("class").isin(0, 1)), [(c.position, c.name, c.column) for c in asked])
+
+
 def pair_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residue pairs delivered more than once whose versions carry both class 0 and class 1."""
     rows, _ = inputs.pair_rows(spark, tables_dir)
@@ -92,7 +140,7 @@ def pair_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def chain_class_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per chain of the current pairs: pairs, contacts, non-contacts, unlabelled."""
-    return pairs_op.chain_class_balance(latest_pairs(spark, tables_dir))
+    return pairs_op.chain_class_balance(current_pairs(spark, tables_dir))
 
 
 def chain_split(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -208,8 +256,46 @@ WITH {JUDGED_PAIR_LINES_SQL}, {_good_rows_sql(_KEYED)}
 SELECT chain_id, res_i, res_j, count(*) AS versions,
        count(*) FILTER (WHERE class = 1) AS positives,
        count(*) FILTER (WHERE class = 0) AS negatives
-FROM good
+FROM (SELECT DISTINCT file, line_no, landed, chain_id, res_i, res_j, class FROM good)
 WHERE chain_id IS NOT NULL AND res_i IS NOT NULL AND res_j IS NOT NULL
 GROUP BY chain_id, res_i, res_j
 HAVING count(*) FILTER (WHERE class = 1) > 0 AND count(*) FILTER (WHERE class = 0) > 0
 """
+
+PAIR_CLASS_DRIFT_SQL = f"""
+WITH {JUDGED_PAIR_LINES_SQL}, {_good_rows_sql({"class": ("class", "int")})},
+d AS (SELECT DISTINCT file, CAST(landed AS TIMESTAMP) AS landed FROM pair_lines),
+g AS (SELECT DISTINCT file, line_no, landed, class FROM good WHERE class IN (0, 1)),
+e AS (SELECT d.file, d.landed, CAST(d.landed AS DATE) AS day, count(g.class) AS labelled,
+             count(*) FILTER (WHERE g.class = 1) AS positives
+      FROM d LEFT JOIN g ON d.file = g.file AND d.landed = g.landed GROUP BY ALL),
+t AS (SELECT *, sum(positives) OVER (PARTITION BY day) / nullif(sum(labelled) OVER (PARTITION BY day), 0) AS day_share,
+             CAST(sum(labelled) OVER () AS DOUBLE) AS n, CAST(sum(positives) OVER () AS DOUBLE) AS k FROM e),
+s AS (SELECT *, positives / nullif(labelled, 0) AS share, (k - positives) / nullif(n - labelled, 0) AS rest_share,
+             k / nullif(n, 0) AS p FROM t)
+SELECT file, landed, day, labelled, positives, share, day_share, rest_share,
+       (share - rest_share) / nullif(sqrt(p * (1 - p) * (1 / nullif(labelled, 0) + 1 / nullif(n - labelled, 0))), 0) AS z
+FROM s
+"""
+
+FEATURE_RELEVANCE_SQL = f"""
+WITH {JUDGED_PAIR_LINES_SQL},
+r AS (SELECT vals, TRY_CAST(vals[(SELECT position FROM hdr WHERE name = 'class')] AS INTEGER) AS class,
+             row_number() OVER (PARTITION BY {", ".join(pair_column_sql(*_KEYED[k]) for k in pairs_op.PAIR_KEY)}
+                                ORDER BY landed DESC, file, line_no) AS rn
+      FROM judged WHERE status = 'good' AND {" AND ".join(pair_column_sql(*_KEYED[k]) + " IS NOT NULL" for k in pairs_op.PAIR_KEY)}),
+v AS (SELECT h.position, h.name, r.class,
+             CASE WHEN h.kind = 'string' THEN r.vals[h.position]
+                  ELSE CAST(TRY_CAST(r.vals[h.position] AS DOUBLE) + 0.0 AS VARCHAR) END AS value
+      FROM hdr h CROSS JOIN r WHERE r.rn = 1 AND r.class IN (0, 1)),
+c AS (SELECT position, value, CAST(count(*) AS DOUBLE) AS n, CAST(sum(class) AS DOUBLE) AS k
+      FROM v WHERE value IS NOT NULL GROUP BY ALL),
+b AS (SELECT *, n * ln(n) - CASE WHEN k > 0 THEN k * ln(k) ELSE 0 END - CASE WHEN n > k THEN (n - k) * ln(n - k) ELSE 0 END AS bits
+      FROM (SELECT position, n, k, true AS part FROM c
+            UNION ALL SELECT position, sum(n), sum(k), false FROM c GROUP BY position)),
+g AS (SELECT position, CAST(sum(n) FILTER (WHERE NOT part) AS BIGINT) AS rows,
+             (sum(bits) FILTER (WHERE NOT part) - sum(bits) FILTER (WHERE part)) / ln(2) / sum(n) FILTER (WHERE NOT part) AS gain
+      FROM b GROUP BY position)
+SELECT h.position, h.name, coalesce(g.rows, 0) AS rows, CASE WHEN g.gain < 1e-12 THEN 0 ELSE g.gain END AS gain
+FROM hdr h LEFT JOIN g USING (position) WHERE h.name NOT IN ('chain_id', 'res_i', 'res_j', 'class')
+"""

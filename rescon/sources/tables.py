@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 ATTRIBUTE_LINES = "attribute_lines"
 PAIR_LINES = "pair_lines"
 NARROW_LINES = "narrow_lines"
+SIMILARITY_LINES = "similarity_lines"
 
 
 def table_path(tables_dir: str, name: str) -> str:

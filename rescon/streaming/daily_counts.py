@@ -17,16 +17,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rescon.functions.times import utc_day
 from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
 from rescon.streaming.extract_stream import landed_lines
 
 
-def utc_day(ts: F.Column) -> F.Column:
-    """The UTC calendar date of a timestamp, whatever the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_micros(ts) / 86_400_000_000).cast("int"))
-
-
 def daily_counts(judged: DataFrame, late_days: int = 7) -> DataFrame:
     """Good lines per UTC landing day and class (a streaming or batch aggregate)."""
     good = judged.where(F.col("status") == "good")

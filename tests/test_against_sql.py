@@ -21,6 +21,8 @@ CASES = [
     ("chain_class_balance", raw.chain_class_balance, raw.CHAIN_CLASS_BALANCE_SQL),
     ("chain_split", raw.chain_split, raw.CHAIN_SPLIT_SQL),
     ("pair_label_conflicts", raw.pair_label_conflicts, raw.PAIR_LABEL_CONFLICTS_SQL),
+    ("pair_class_drift", raw.pair_class_drift, raw.PAIR_CLASS_DRIFT_SQL),
+    ("feature_relevance", raw.feature_relevance, raw.FEATURE_RELEVANCE_SQL),
     ("extract_features", extract.extract_features, raw.EXTRACT_FEATURES_SQL),
     ("scan_narrow_lines", narrow.scan_narrow_lines, narrow.SCAN_NARROW_LINES_SQL),
     ("write_narrow_csv", narrow.write_narrow_csv, narrow.WRITE_NARROW_CSV_SQL),

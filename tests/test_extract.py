@@ -59,3 +59,15 @@ def test_extract_refuses_data_of_another_width(spark, scratch):
     with pytest.raises(ValueError, match="width"):
         extract.extract_features_frames(spark, header, data, out)
     assert not os.path.exists(out)
+
+
+def test_extract_reads_text_files(spark, scratch):
+    header, data = os.path.join(scratch, "header.txt"), os.path.join(scratch, "pairs.data")
+    with open(header, "w", newline="") as f:
+        f.write("\r\n".join(HEADER))
+    with open(data, "w", newline="") as f:
+        f.write('c:A,1,"H,2,0.5,3,4,1\r\nc:A,1,a\rb,2,0.5,3,4,0\nc:A,1,H\n\n')
+    out, bad = os.path.join(scratch, "narrow"), os.path.join(scratch, "bad")
+    rows = extract.extract_features_files(spark, header, data, out, bad)
+    assert sorted(tuple(r) for r in rows.collect()) == [(1, '"H', 2, 0.5, 3, 4, 1), (1, "a\rb", 2, 0.5, 3, 4, 0)]
+    assert [(r.file, r.line, r.reason) for r in spark.read.parquet(bad).collect()] == [("pairs.data", "c:A,1,H", "width")]

@@ -62,15 +62,31 @@ def test_exact_auc_against_brute_force_and_mllib(spark, distinct):
     df = spark.createDataFrame([(s, 0.0, float(y)) for s, y in rows], "score double, prediction double, label double")
     exact = metrics.auc_roc(df, buckets=64).collect()[0].auc
     assert exact == pytest.approx(brute_auc(rows), abs=1e-12)
-    # The bucketed running sum (used for many distinct scores) is exact too.
-    bucketed = metrics.auc_roc(df, buckets=64, single_window_scores=0).collect()[0].auc
-    assert bucketed == pytest.approx(exact, abs=1e-12)
+    assert metrics.auc_roc(df).collect()[0].auc == pytest.approx(exact, abs=1e-12)
     mllib = BinaryClassificationEvaluator(rawPredictionCol="score", labelCol="label", numBins=0).evaluate(df)
     assert exact == pytest.approx(mllib, abs=1e-9)
     binned = metrics.auc_roc_binned(df, buckets=1000).collect()[0].auc
     assert abs(binned - exact) <= 0.01
 
 
+def test_binned_auc_of_skewed_scores(spark):
+    """Most rows share one score; the rest have thousands, and positives are rare."""
+    rnd = random.Random(5)
+    rows = [(0.0, int(rnd.random() < 0.02)) for _ in range(6000)]
+    rows += [(rnd.gauss(0.01, 0.01), int(rnd.random() < 0.2)) for _ in range(2500)]
+    df = spark.createDataFrame([(s, float(y)) for s, y in rows], "score double, label double")
+    assert abs(metrics.auc_roc_binned(df).collect()[0].auc - brute_auc(rows)) <= 0.01
+
+
+def test_information_gain_of_clear_cases(spark):
+    rows = [(k % 2, k % 2, "same", None if k < 4 else "x", [0.0, -0.0][k % 2]) for k in range(8)]
+    df = spark.createDataFrame(rows, "class int, tells int, constant string, holes string, zero double")
+    got = metrics.information_gain(df, [(k, c, c) for k, c in enumerate(df.columns[1:], 1)]).collect()
+    assert {r.name: (r.rows, r.gain) for r in got} == {"tells": (8, 1.0), "constant": (8, 0.0), "holes": (4, 0.0), "zero": (8, 0.0)}
+    none = metrics.information_gain(df.where("false"), [(1, "tells", "tells")]).collect()
+    assert [(r.rows, r.gain) for r in none] == [(0, None)]
+
+
 def test_prediction_pairs_round_half_up(spark):
     df = spark.createDataFrame([(0.5, 1.0), (0.49, 0.0)], "prediction double, label double")
     got = [tuple(r) for r in metrics.prediction_pairs(df).collect()]

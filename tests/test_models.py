@@ -128,3 +128,12 @@ def test_report_from_a_narrow_csv_folder(spark, scratch):
     assert len({(r.train_rows, r.test_rows) for r in report}) == 1
     with pytest.raises(ValueError):
         model_plans.classification_report_path(spark, folder, presets=("no_such_preset",))
+
+
+def test_stored_model_scores_only_usable_rows(spark, prepared, scratch):
+    path = scratch + "/model"
+    model_plans.store_contact_model(prepared, models.tune("lr_2", prepared), path)
+    odd = "1 AS predcn_central_2, {} AS predss_r1_4, 1 AS pssm_r1_3_t, 0.1D AS aa_freq_central_m, {} AS pssm_r2_m1_l, 2 AS pssm_r1_m2_r"
+    rows = spark.sql(" UNION ALL ".join("SELECT " + odd.format(*v) for v in (("'H'", "1"), ("'h'", "1"), ("'H'", "CAST(NULL AS INT)"))))
+    got = [(r.probability is None, r.prediction is None) for r in model_plans.score_pairs(rows, path).collect()]
+    assert sorted(got) == [(False, False), (True, True), (True, True)]

@@ -21,13 +21,9 @@ def test_no_python_in_plans(spark, job):
     assert not any(node in text for node in PYTHON_NODES)
 
 
-def test_column_pruning_reaches_the_scan(spark):
-    from rescon.sources.tables import read_table
-
-    df = read_table(spark, tables("sf0.01"), "pair_lines").select("line").where("line_no > 3")
-    text = plan(df)
-    assert "ReadSchema: struct<line_no:bigint,line:string>" in text
-    assert "PushedFilters: [IsNotNull(line_no), GreaterThan(line_no,3)]" in text
+def test_jobs_scan_only_the_columns_they_need(spark):
+    text = plan(raw.select_features(spark, tables("sf0.01")))
+    assert "FileScan parquet" in text and "ReadSchema: struct<line:string>" in text
 
 
 def test_undersample_ranks_only_the_boundary_bucket(spark):
