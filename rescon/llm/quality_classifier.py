@@ -107,10 +107,15 @@ class Scorer:
             self.known.clear()
             if len(words) > len(self.gains):
                 self.gains, self.hashes = np.zeros(len(words)), np.zeros(len(words), np.int64)
-        for word in words:
-            k = self.known[word] = len(self.known)
-            self.gains[k] = self.model.gain[word_places(word, len(self.model.gain))].mean()
-            self.hashes[k] = crc32(word)
+        if not words:
+            return
+        places = [word_places(w, len(self.model.gain)) for w in words]
+        sizes = np.fromiter(map(len, places), np.int64, len(places))
+        gains = self.model.gain[np.fromiter(chain.from_iterable(places), np.int64, sizes.sum())]
+        new = slice(len(self.known), len(self.known) + len(words))
+        self.gains[new] = np.add.reduceat(gains, np.cumsum(sizes) - sizes) / sizes
+        self.hashes[new] = np.fromiter(map(crc32, words), np.int64, len(words))
+        self.known.update(zip(words, range(new.start, new.stop)))
 
     def __call__(self, text: bytes) -> float:
         words = text.split()
