@@ -7,56 +7,55 @@ outputs gives the score.  Pairs are hashed by difference, so any word that
 follows itself falls in the same place.
 
 The model learns from a bounded sample of labelled documents.  As the output is
-linear in the average, scoring needs one number for each word and pair, and
-words recur: a task looks most of them up.
+linear in the average, scoring needs one number for each row of the table.
 
 A null or empty text scores what the output's bias gives.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-from collections.abc import Callable
 from dataclasses import dataclass
-from functools import lru_cache
-from itertools import chain
 from zlib import crc32
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rescon.llm.texts import utf8, with_text_columns
 
-_PAIR = np.int64(0x9E3779B1)
+_SPREAD = np.uint32(0x9E3779B1)
+#: Table rows are numbered by this many bits of a hash.
+BITS = 18
 
 
-def word_places(word: bytes, buckets: int) -> list[int]:
-    """The table rows of a word: its own and those of its character 3- and 4-grams."""
-    marked = b"<" + word[:64] + b">"
-    grams = {marked[i : i + n] for n in (3, 4) for i in range(len(marked) - n + 1)}
-    return [crc32(word) % buckets, *(crc32(g, 1) % buckets for g in grams)]
+def _row(codes: np.ndarray) -> np.ndarray:
+    """Table rows of 32-bit codes: the upper bits of a product."""
+    return codes * _SPREAD >> np.uint32(32 - BITS)
 
 
-def pair_places(hashes: np.ndarray, buckets: int) -> np.ndarray:
-    """The table rows of neighbouring words, from the words' hashes."""
-    return ((hashes[1:] - hashes[:-1]) * _PAIR >> 7) % buckets
+def features(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Table rows and their weights, which add up to one for words and one for pairs; rows may recur.
 
-
-def features(text: bytes, buckets: int, word_places: Callable = word_places) -> tuple[np.ndarray, np.ndarray]:
-    """Table rows and their weights, which add up to one for words and one for pairs."""
+    A word counts by itself and by its character 3- and 4-grams, blanks around it
+    included: twice as many rows as it has bytes, all of equal weight.
+    """
     words = text.split()
     if not words:
-        return np.zeros(0, np.int64), np.zeros(0, np.float32)
-    counts = Counter(words)
-    places = [word_places(w, buckets) for w in counts]
-    sizes = np.fromiter(map(len, places), np.int64, len(places))
-    pairs = pair_places(np.fromiter(map(crc32, words), np.int64, len(words)), buckets)
-    rows = np.concatenate([np.fromiter(chain.from_iterable(places), np.int64, sizes.sum()), pairs])
-    shares = np.fromiter(counts.values(), np.int64, len(counts)) / sizes / len(words)
-    weights = np.concatenate([np.repeat(shares, sizes), np.full(len(pairs), 1 / max(1, len(pairs)))])
-    rows, which = np.unique(rows, return_inverse=True)
-    return rows, np.bincount(which, weights).astype(np.float32)
+        return np.zeros(0, np.uint32), np.zeros(0, np.float32)
+    hashes = np.fromiter(map(crc32, words), np.uint32, len(words))
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    data = np.frombuffer(b" " + b" ".join(words) + b"   ", np.uint8).astype(np.uint32)
+    grams = data[:-3] | data[1:-2] << np.uint32(8) | data[2:-1] << np.uint32(16)
+    threes, fours = _row(grams), _row(grams | data[3:] << np.uint32(24))
+    # No 3-gram of a word begins at its last byte, which leaves that place to the word itself.
+    last = np.cumsum(lengths + 1) - 1
+    threes[last] = _row(hashes)
+    weights = np.repeat((0.5 / len(words) / lengths).astype(np.float32), lengths + 1)
+    inner = weights.copy()
+    inner[last] = inner[last - 1] = 0
+    pairs = _row(hashes[1:] - hashes[:-1])
+    even = np.full(len(pairs), 1 / max(1, len(pairs)), np.float32)
+    return np.concatenate([threes, fours, pairs]), np.concatenate([weights, inner, even])
 
 
 @dataclass(frozen=True)
@@ -67,19 +66,26 @@ class TextModel:
     bias: float
 
 
-def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 18, size: int = 16, epochs: int = 10, rate: float = 0.5) -> TextModel:
+def train(texts: list[bytes], labels: list[int], size: int = 16, epochs: int = 10, rate: float = 0.5) -> TextModel:
     """Stochastic gradient descent over the documents, with a rate that falls to zero."""
     random = np.random.default_rng(7)
-    table = random.uniform(-1 / size, 1 / size, (buckets, size)).astype(np.float32)
+    table = random.uniform(-1 / size, 1 / size, (1 << BITS, size)).astype(np.float32)
     output, bias = np.zeros((size, 2), np.float32), np.zeros(2, np.float32)
-    places = lru_cache(1 << 16)(word_places)
-    known = [features(t, buckets, places) for t in texts]
+    known = []
+    for text in texts:
+        rows, weights = features(text)
+        rows, which = np.unique(rows[weights > 0], return_inverse=True)
+        known.append((rows.astype(np.int64), np.bincount(which, weights[weights > 0]).astype(np.float32)))
+    longest = max((len(rows) for rows, _ in known), default=0)
+    vectors_of, change_of = np.empty((2, longest, size), np.float32)
+    whole_rows = table.view(f"V{4 * size}")[:, 0]
     steps, step = epochs * len(known), 0
     for _ in range(epochs):
         for k in random.permutation(len(known)):
             rows, weights = known[k]
             now = np.float32(rate * (1 - step / steps))
-            vectors = table[rows]
+            vectors, change = vectors_of[: len(rows)], change_of[: len(rows)]
+            np.take(table, rows, 0, out=vectors, mode="clip")
             hidden = weights @ vectors
             logits = hidden @ output + bias
             error = np.exp(logits - logits.max())
@@ -88,70 +94,34 @@ def train(texts: list[bytes], labels: list[int], buckets: int = 1 << 18, size: i
             back = output @ error * (now * np.float32(len(rows) ** 0.5))
             output -= now * np.outer(hidden, error)
             bias -= now * error
-            vectors -= np.outer(weights, back)
-            table[rows] = vectors
+            np.multiply(weights[:, None], back, out=change)
+            vectors -= change
+            whole_rows[rows] = vectors.view(whole_rows.dtype)[:, 0]
             step += 1
     return TextModel(table @ (output[:, 1] - output[:, 0]), float(bias[1] - bias[0]))
 
 
-class Scorer:
-    """Scores texts; remembers what at most ``remember`` words add."""
-
-    def __init__(self, model: TextModel, remember: int = 300_000):
-        self.model, self.remember = model, remember
-        self.known: dict[bytes, int] = {}
-        self.gains, self.hashes = np.zeros(remember), np.zeros(remember, np.int64)
-
-    def _learn(self, words: set[bytes]) -> None:
-        if len(self.known) + len(words) > self.remember:
-            self.known.clear()
-            if len(words) > len(self.gains):
-                self.gains, self.hashes = np.zeros(len(words)), np.zeros(len(words), np.int64)
-        if not words:
-            return
-        places = [word_places(w, len(self.model.gain)) for w in words]
-        sizes = np.fromiter(map(len, places), np.int64, len(places))
-        gains = self.model.gain[np.fromiter(chain.from_iterable(places), np.int64, sizes.sum())]
-        new = slice(len(self.known), len(self.known) + len(words))
-        self.gains[new] = np.add.reduceat(gains, np.cumsum(sizes) - sizes) / sizes
-        self.hashes[new] = np.fromiter(map(crc32, words), np.int64, len(words))
-        self.known.update(zip(words, range(new.start, new.stop)))
-
-    def __call__(self, text: bytes) -> float:
-        words = text.split()
-        log_odds = self.model.bias
-        if words:
-            missing = set(words).difference(self.known)
-            if len(self.known) + len(missing) > self.remember:
-                missing = set(words)
-            self._learn(missing)
-            at = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
-            log_odds += self.gains[at].mean()
-            if len(words) > 1:
-                log_odds += self.model.gain[pair_places(self.hashes[at], len(self.model.gain))].mean()
-        return float(1 / (1 + np.exp(-np.clip(log_odds, -50, 50))))
+def text_score(text: bytes, model: TextModel) -> float:
+    """The probability of label 1."""
+    rows, weights = features(text)
+    log_odds = model.bias + float(model.gain[rows] @ weights)
+    return float(1 / (1 + np.exp(-np.clip(log_odds, -50, 50))))
 
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", max_rows: int = 6000) -> TextModel:
     """Train on at most ``max_rows`` labelled documents, chosen by a hash of their ids.
 
     ``labels`` has ``doc_id`` and the 0/1 ``label``; rows without a label are passed over.
+    The bound also holds where ids repeat.
     """
     chosen = labels.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).alias("__label"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "__label").limit(max_rows)
     rows = docs.select("doc_id", utf8().alias("text")).join(F.broadcast(chosen), "doc_id")
-    table = rows.orderBy("doc_id").select("text", "__label").toArrow()
+    table = rows.orderBy(F.xxhash64("doc_id"), "__label", "text").limit(max_rows).select("text", "__label").toArrow()
     return train(table["text"].to_pylist(), table["__label"].to_pylist())
 
 
 def score(docs: DataFrame, model: TextModel, keep_text: bool = False) -> DataFrame:
     """Add ``score``, the probability of label 1."""
     sent = docs.sparkSession.sparkContext.broadcast(model)
-    scorers: list[Scorer] = []
-
-    def scores(texts: list[bytes]) -> list:
-        if not scorers:
-            scorers.append(Scorer(sent.value))
-        return [[scorers[0](t) for t in texts]]
-
-    return with_text_columns(docs, "score double", scores, keep_text=keep_text)
+    return with_text_columns(docs, "score double", lambda texts: [[text_score(t, sent.value) for t in texts]], keep_text=keep_text)

@@ -140,9 +140,25 @@ def test_class_model_scores(docs):
 def test_classifier_learns_from_subwords():
     good, bad = [f"fine text number {k} with plain words".encode() for k in range(60)], [f"bu{k}y!! no{k}w!! chea{k}p!!".encode() for k in range(60)]
     model = quality_classifier.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
-    scorer = quality_classifier.Scorer(model, remember=8)
-    assert min(map(scorer, good[40:])) > 0.5 > max(map(scorer, bad[40:]))
-    assert 0 <= scorer(b"") <= 1
+    score = lambda text: quality_classifier.text_score(text, model)
+    assert min(map(score, good[40:])) > 0.5 > max(map(score, bad[40:]))
+    assert 0 <= score(b"") <= 1
+
+
+def test_classifier_features():
+    """Weights add up to one for words and one for pairs, and white space makes no difference."""
+    for text, total in ((b"", 0), (b" \n", 0), (b"a", 1), (b"a b", 2), ("é üß long-word".encode(), 2), (b"x" * 20000, 1)):
+        rows, weights = quality_classifier.features(text)
+        assert len(rows) == len(weights) and weights.sum() == pytest.approx(total, abs=1e-3)
+        assert rows.tolist() == quality_classifier.features(b"\t" + text.replace(b" ", b" \n ") + b" ")[0].tolist()
+
+
+def test_classifier_scores_every_row(spark, docs):
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")).union(spark.createDataFrame([(3, None)], "doc_id bigint, quality bigint"))
+    model = quality_classifier.fit(docs, labels, max_rows=10)
+    rows = quality_classifier.score(docs, model).collect()
+    assert len(rows) == docs.count() and all(0 <= r.score <= 1 for r in rows)
+    assert quality_classifier.score(docs, quality_classifier.fit(docs, labels.where("false"))).count() == docs.count()
 
 
 def test_token_files_are_counted_across_blocks(spark, scratch):
