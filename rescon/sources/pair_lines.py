@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rescon.functions import text as T
+from rescon.session import scratch_path
 from rescon.sources.header import HeaderColumn
 
 LINE_KEYS = ("file", "line_no", "landed", "line")
@@ -81,13 +82,15 @@ def good_rows(judged: DataFrame) -> DataFrame:
 def latest_file_delivery(lines: DataFrame) -> DataFrame:
     """Only the latest delivery of each data file; rows listed twice give one row.
 
-    Each file's latest ``landed`` is a partial aggregate (one row per file per
-    map task), joined back on ``(file, landed)``; a file holding a large share
-    of the lines is split across tasks by adaptive skew-join handling rather
-    than landing in one task.  Copies then collapse in a partial aggregate.
+    Each file's latest ``landed`` is written to the scratch folder first: one row
+    for each file, of a size that Spark then knows.  So the join broadcasts it
+    while it is under the session's broadcast threshold and shuffles both sides
+    beyond, and the raw text is otherwise shuffled only to collapse copies.
     """
-    latest = lines.groupBy("file").agg(F.max("landed").alias("landed"))
-    current = lines.select(*LINE_KEYS).join(latest, ["file", "landed"], "left_semi")
+    spark = lines.sparkSession
+    path = scratch_path(spark, "latest-deliveries")
+    lines.groupBy("file").agg(F.max("landed").alias("landed")).write.parquet(path)
+    current = lines.select(*LINE_KEYS).join(spark.read.parquet(path), ["file", "landed"], "left_semi")
     return current.dropDuplicates(["file", "line_no"]).select(*LINE_KEYS)
 
 

@@ -73,6 +73,13 @@ def test_latest_file_delivery_keeps_last_landing_once(spark):
     assert got == [("a", 1, "new1"), ("a", 2, "new2"), ("b", 1, "b1")]
 
 
+def test_latest_file_delivery_shuffles_the_text_once(spark):
+    rows = [("a", 1, 1, "x"), ("a", 1, 2, "y"), ("b", 1, 1, "z")]
+    lines = spark.createDataFrame(rows, "file string, line_no bigint, landed bigint, line string")
+    plan = pl.latest_file_delivery(lines)._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def pair_rows(spark, rows):
     return spark.createDataFrame(
         rows, "chain_id string, res_i int, res_j int, file string, line_no bigint, landed timestamp, class int"
