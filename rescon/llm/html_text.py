@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from rescon.llm.texts import with_text_columns
 
 _MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)", re.DOTALL)
-_NAMED = re.compile(r"\b(class|id|role|style|aria-hidden|hidden)\b(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?", re.IGNORECASE)
+_ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 #: Elements whose content is never page text, up to their end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas", "select"}
@@ -37,7 +37,7 @@ INLINE = {
 #: Elements that an opening tag of the same row ends.
 ENDED_BY = {
     "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"},
-    "option": {"option"},
+    "option": {"option"}, "a": {"a"},
 }
 #: Words of a class, id or role that mark what is not the article.
 UNWANTED = set(
@@ -71,7 +71,7 @@ def _unwanted(name: str, attributes: str, parent: Element) -> bool:
         return above is None
     if not attributes or name in ARTICLE:
         return False
-    for key, *values in _NAMED.findall(attributes):
+    for key, *values in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
         if key in ("class", "id", "role") and not UNWANTED.isdisjoint(_WORDS.findall(value)):
             return True
@@ -96,6 +96,16 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         pieces.clear()
         linked = 0
 
+    def move(to: Element) -> None:
+        """Go on in another element; text goes to the nearest one that is not within a line."""
+        nonlocal here, block
+        here = holder = to
+        while holder.name in INLINE:
+            holder = holder.parent
+        if holder is not block:
+            end_block()
+            block = holder
+
     in_link = False
     while at < len(html):
         tag = _MARKUP.search(html, at)
@@ -112,35 +122,41 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         name = name.lower()
         if name == "a":
             in_link = not close
-        if name in INLINE and not (attributes and not close and _unwanted(name, attributes, here)):
+        if name in VOID:
             if name == "br":
                 pieces.append(" ")
-            continue
-        if name in VOID:
-            if name == "hr":
+            elif name == "hr":
                 end_block()
             continue
+        if name in INLINE:  # only those left out, and what they hold, are elements of the tree
+            if close:
+                found = here
+                while found.gone and found.name != name:
+                    found = found.parent
+                if found.gone:
+                    move(found.parent)
+            else:
+                while here.name in ENDED_BY.get(name, ()):
+                    here = here.parent
+                if here.gone or attributes and _unwanted(name, attributes, here):
+                    here = Element(name, here, True)
+            continue
         if not close and name in RAW:
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
             at = end.end() if end else len(html)
             continue
-        if name not in INLINE:
-            end_block()
+        end_block()
         if close:
             found = here
             while found.parent and found.name != name:
                 found = found.parent
-            here = found.parent or here
+            move(found.parent or here)
         else:
-            if name not in INLINE:
-                while here.name == "p":
-                    here = here.parent
-            while here.name in ENDED_BY.get(name, ()):
-                here = here.parent
+            while block.name == "p" or block.name in ENDED_BY.get(name, ()):
+                move(block.parent)
             new = Element(name, here, here.gone or _unwanted(name, attributes, here))
             here.children.append(new)
-            here = new
-        block = here
+            move(new)
     end_block()
     return root, blocks
 

@@ -191,6 +191,17 @@ def test_main_text():
     assert html_text.main_text("") == "" and html_text.main_text("plain &amp; simple") == "plain & simple"
 
 
+def test_text_after_an_unwanted_inline_element_stays():
+    """Made-up pages: only the marked element itself goes."""
+    first, second = "The first paragraph, which goes on for a while.", "The second one, after it."
+    for mark in ('<span class="share"><span>Share</span> it</span>', '<a class="comments-link" href="#c">3 comments</a>', '<b hidden>x</b>'):
+        assert html_text.main_text(f"<div>{mark}<p>{first}</p><p>{second}</p></div>") == f"{first}\n{second}"
+        assert html_text.main_text(f"<div><p>By Ann {mark} today</p><p>{first}</p></div>") == f"By Ann today\n{first}"
+    assert html_text.main_text(f'<div><p>{first}<span class="share">Share<p>{second}</div>') == f"{first}\n{second}"
+    for address in ('"/the-hidden-valley"', "/the-hidden-valley", "'/?a= class=menu'"):
+        assert html_text.main_text(f"<div><p>See <a href={address}>the valley</a>.</p><p>{first}</p></div>") == f"See the valley.\n{first}"
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("false")
     assert substrings.remove_repeats(none, sketch_bits=10).count() == 0
