@@ -2,10 +2,11 @@
 
 Paragraphs earn points for their length and their commas and pass them to their
 ancestors, less the farther up; an element's score is discounted by the share of
-its text that stands in links.  The best-scored container is kept, with those of
-its siblings that score well or read like running text.  Menus, headers,
-footers, sidebars, notices, adverts, forms and reader comments are left out
-before that, known by their element or by words in their class, id or role.
+its text that stands in links.  The best-scored container holds the article and
+is kept whole.  Of the rest of the page only groups of links go, as menus that
+nothing marks.  Menus, headers, footers, sidebars, notices, adverts, forms and
+reader comments are left out before that, known by their element or by words in
+their class, id or role.
 
 A null or empty page has an empty text.  Unclosed and misplaced tags are
 tolerated as browsers do: an end tag closes the nearest open element of its name.
@@ -50,14 +51,16 @@ UNWANTED = set(
 _WORDS = re.compile(r"[a-z]+")
 #: Containers that a page's author marks as the article; their names are never held against them.
 ARTICLE = {"html", "body", "article", "main"}
+#: Parts of an article that never stand for the whole.  A table's cell may: some pages are laid out as a table.
+PARTS = {"p", "blockquote", "pre", "figure", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr"}
 
 
 class Element:
-    __slots__ = ("name", "parent", "gone", "score", "length", "linked", "children")
+    __slots__ = ("name", "parent", "gone", "score", "length", "linked", "links", "children")
 
     def __init__(self, name: str, parent: Element | None, gone: bool = False):
         self.name, self.parent, self.gone = name, parent, gone
-        self.score = self.length = self.linked = 0.0
+        self.score = self.length = self.linked = self.links = 0.0
         self.children: list[Element] = []
 
 
@@ -85,16 +88,17 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
     root = here = block = Element("#page", None)
     blocks: list[tuple[Element, str]] = []
     pieces: list[str] = []
-    linked = at = 0
+    linked = links = at = 0
 
     def end_block() -> None:
-        nonlocal linked
+        nonlocal linked, links
         if pieces and (text := " ".join(unescape("".join(pieces)).split())):
             blocks.append((block, text))
             block.length += len(text)
             block.linked += min(linked, len(text))
+            block.links += links
         pieces.clear()
-        linked = 0
+        linked = links = 0
 
     def move(to: Element) -> None:
         """Go on in another element; text goes to the nearest one that is not within a line."""
@@ -122,6 +126,7 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         name = name.lower()
         if name == "a":
             in_link = not close
+            links += in_link
         if name in VOID:
             if name == "br":
                 pieces.append(" ")
@@ -162,7 +167,7 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
 
 
 def _total(element: Element) -> None:
-    """Add up text lengths from the leaves to the root, without recursion."""
+    """Add up text lengths and links from the leaves to the root, without recursion."""
     order = [element]
     for x in order:
         order.extend(x.children)
@@ -170,12 +175,17 @@ def _total(element: Element) -> None:
         if x.parent:
             x.parent.length += x.length
             x.parent.linked += x.linked
+            x.parent.links += x.links
 
 
 def _worth(element: Element) -> float:
     return element.score * (1 - element.linked / element.length if element.length else 1)
 
 
+def _is_menu(element: Element) -> bool:
+    return element.links >= 3 and element.linked > element.length * 2 / 3
+
+
 def main_text(html: str) -> str:
     """The page's main text: white space within a block is one space, blocks are joined by line ends."""
     root, blocks = _parse(html)
@@ -191,22 +201,22 @@ def main_text(html: str) -> str:
             scored[id(above)] = above
             above, share = above.parent, share / 2
     best = max(scored.values(), key=_worth)
+    while best.name in PARTS:
+        best = best.parent
     above = best
     while above := above.parent:  # an article's part stands for the whole article
         if above.name in ("article", "main"):
             best = above
-    kept = {id(best)}
-    for other in best.parent.children if best.parent else ():
-        density = other.linked / other.length if other.length else 1
-        prose = other.name == "p" and other.length > 80 and density < 0.25
-        if _worth(other) >= max(10, 0.2 * _worth(best)) or prose:
-            kept.add(id(other))
+    around = set()
+    above = best
+    while above:
+        around.add(id(above))
+        above = above.parent
     chosen = []
     for element, text in blocks:
-        above = element
-        while above and id(above) not in kept:
-            above = above.parent
-        if above:
+        while id(element) not in around and not _is_menu(element):
+            element = element.parent
+        if id(element) in around:
             chosen.append(text)
     return "\n".join(chosen)
 

@@ -202,6 +202,19 @@ def test_text_after_an_unwanted_inline_element_stays():
         assert html_text.main_text(f"<div><p>See <a href={address}>the valley</a>.</p><p>{first}</p></div>") == f"See the valley.\n{first}"
 
 
+def test_all_parts_of_an_unmarked_article_stay():
+    """Made-up pages without an article element: titles, short leads and the prose around a large table."""
+    prose = [f"Paragraph {k}, with commas, goes on and on, as paragraphs of an article do, for more than a line." for k in range(6)]
+    inner = "".join(f"<p>{p}</p>" for p in prose)
+    menu = "<div>" + "".join(f'<a href="/{k}">Topic {k}</a> ' for k in range(5)) + "</div>"
+    page = f"<body>{menu}<div><h1>Title</h1><p>A short lead.</p><div>{inner}</div></div></body>"
+    assert html_text.main_text(page) == "\n".join(["Title", "A short lead.", *prose])
+    cells = "".join(f"<tr><td>{k}</td><td>a, b</td></tr>" for k in range(100))
+    page = f"<body>{menu}<div><h2>Title</h2><p>{prose[0]}</p><table><tbody>{cells}</tbody></table><p>{prose[1]}</p></div></body>"
+    got = html_text.main_text(page).split("\n")
+    assert got[:2] == ["Title", prose[0]] and got[-1] == prose[1] and len(got) == 203
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("false")
     assert substrings.remove_repeats(none, sketch_bits=10).count() == 0
