@@ -27,7 +27,9 @@ _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\
 #: Elements whose content is never page text, up to their end tag.
 RAW = {"script", "style", "noscript", "template", "textarea", "title", "iframe", "svg", "math", "object", "canvas", "select"}
 #: Elements that hold no main text.
-ASIDE = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset", "figcaption"} | RAW
+ASIDE = {"head", "nav", "footer", "aside", "form", "button", "dialog", "menu", "fieldset"} | RAW
+#: Raw elements of which an opening tag without an end tag takes the rest of the page.
+ENDLESS = {"script", "style", "textarea", "title", "iframe"}
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "source", "track", "wbr"}
 #: Elements that stand within a line of text.
 INLINE = {
@@ -48,6 +50,10 @@ UNWANTED = set(
     "recommended related replies respond search share sharing shoutbox sidebar signup skip social sponsor sponsored "
     "subscribe subscription taboola toolbar widget".split()
 )
+#: Words that make a name tell of a page's layout or state: no-sidebar, has-sidebar, menu-open.
+STATE = set("no not non has have with without hide show open closed enabled disabled layout".split())
+#: Words that make a header that of the article, with its title.
+TITLED = set("article content entry post section story".split())
 _WORDS = re.compile(r"[a-z]+")
 #: Containers that a page's author marks as the article; their names are never held against them.
 ARTICLE = {"html", "body", "article", "main"}
@@ -64,6 +70,13 @@ class Element:
         self.children: list[Element] = []
 
 
+def _marks(name: str) -> bool:
+    """Whether a single class, id or role says that an element is not the article."""
+    words = set(_WORDS.findall(name))
+    found = words & UNWANTED
+    return bool(found) and words.isdisjoint(STATE) and not (found == {"header"} and words & TITLED)
+
+
 def _unwanted(name: str, attributes: str, parent: Element) -> bool:
     if name in ASIDE:
         return True
@@ -76,7 +89,7 @@ def _unwanted(name: str, attributes: str, parent: Element) -> bool:
         return False
     for key, *values in _ATTRIBUTE.findall(attributes):
         key, value = key.lower(), "".join(values).lower()
-        if key in ("class", "id", "role") and not UNWANTED.isdisjoint(_WORDS.findall(value)):
+        if key in ("class", "id", "role") and any(map(_marks, value.split())):
             return True
         if key == "hidden" or key == "aria-hidden" and value == "true" or key == "style" and re.search(r"display\s*:\s*none", value):
             return True
@@ -147,8 +160,11 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
                     here = Element(name, here, True)
             continue
         if not close and name in RAW:
+            if name in ("svg", "math") and attributes.endswith("/"):
+                continue
             end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
-            at = end.end() if end else len(html)
+            if end or name in ENDLESS:
+                at = end.end() if end else len(html)
             continue
         end_block()
         if close:

@@ -215,6 +215,20 @@ def test_all_parts_of_an_unmarked_article_stay():
     assert got[:2] == ["Title", prose[0]] and got[-1] == prose[1] and len(got) == 203
 
 
+def test_names_that_only_resemble_unwanted_ones_drop_nothing():
+    """Made-up pages: captions, layout classes, an article's own header and empty drawings."""
+    text = "A paragraph, which goes on for a while."
+    for name in ("content no-sidebar", "has-sidebar", "menu-open page", "entry-header"):
+        assert html_text.main_text(f'<div class="{name}"><p>{text}</p></div><p>End.</p>') == f"{text}\nEnd."
+    for name in ("sidebar", "left-sidebar", "comments no-replies", "site-header"):
+        assert html_text.main_text(f'<div class="{name}"><p>{text}</p></div><p>End.</p>') == "End."
+    page = f"<figure><img src=a><figcaption>A caption.</figcaption></figure><p>{text}</p>"
+    assert html_text.main_text(page) == f"A caption.\n{text}"
+    for drawing in ("<svg/>", '<svg class="icon" />', "<math/>", "<svg>"):
+        assert html_text.main_text(f"{drawing}<p>{text}</p>") == text
+    assert html_text.main_text(f"<svg/><p>{text}</p><svg><text>No</text></svg><p>End.</p>") == f"{text}\nEnd."
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("false")
     assert substrings.remove_repeats(none, sketch_bits=10).count() == 0
