@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rescon.llm.texts import with_text_columns
-from rescon.llm.tokens import token_encoder
+from rescon.llm.tokens import added_tokens, token_encoder
 
 
 class BestFit:
@@ -75,7 +75,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, size: int = 2048, end_id: int
     little-endian unsigned 32-bit numbers) to the other columns; the text is
     left out.  A null or empty text has one piece, its end.
     """
-    encode = token_encoder(docs.sparkSession, tokenizer)
+    encode = token_encoder(docs.sparkSession, tokenizer, added_tokens(tokenizer))
     end = end_id.to_bytes(4, "little")
     fields = ["piece", "start", "length", "ids_crc32"]
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import json
 import os
 import re
 from array import array
@@ -25,6 +26,18 @@ def tokenizer_file(folder: str | None = None) -> str:
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], BYTE_BPE)
 
 
+def added_tokens(ranks: str) -> dict[bytes, int]:
+    """Tokens that the vocabulary has besides its rank file, such as the end of a text, with their ids.
+
+    They stand in the JSON file of the same name; a vocabulary without one has none.
+    """
+    path = ranks.removesuffix(".tiktoken") + ".json"
+    if not os.path.exists(path):
+        return {}
+    with open(path, encoding="utf-8") as file:
+        return {t["content"].encode(): t["id"] for t in json.load(file)["added_tokens"]}
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers the words' ids, since most words recur.
 
@@ -57,14 +70,23 @@ class WordEncoder:
         return b"".join([known[w] for w in words])
 
 
-def token_encoder(spark: SparkSession, ranks: str) -> Callable[[bytes], bytes]:
-    """A function for tasks that gives a UTF-8 text's ids; the rank file is read here and sent along."""
+def token_encoder(spark: SparkSession, ranks: str, added: dict[bytes, int] | None = None) -> Callable[[bytes], bytes]:
+    """A function for tasks that gives a UTF-8 text's ids; the rank file is read here and sent along.
+
+    A text is cut at the names of ``added`` tokens, which get their own ids;
+    without them such names are ordinary text.
+    """
+    added = added or {}
+    names = re.compile(b"(" + b"|".join(re.escape(t) for t in sorted(added, key=len, reverse=True)) + b")")
     with open(ranks, "rb") as file:
         content = spark.sparkContext.broadcast(file.read())
 
     def encode(text: bytes) -> bytes:
         if ranks not in _encoders:  # one for each Python worker
             _encoders[ranks] = WordEncoder(content.value)
-        return _encoders[ranks](text)
+        words = _encoders[ranks]
+        if not any(name in text for name in added):
+            return words(text)
+        return b"".join(added[part].to_bytes(4, "little") if part in added else words(part) for part in names.split(text))
 
     return encode

@@ -111,6 +111,17 @@ def test_word_by_word_ids_equal_those_of_the_whole_text():
         assert np.frombuffer(encode(text.encode()), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
 
+def test_packed_ids_are_those_of_the_whole_vocabulary(spark):
+    """Texts made up for the test hold the name of the end-of-text token."""
+    from tokenizers import Tokenizer
+
+    whole = Tokenizer.from_file(tokenizer_file().replace(".tiktoken", ".json"))
+    texts = ["see <|endoftext|> here", "<|endoftext|><|endoftext|>\n é", "a  <|endoftext|", "plain text"]
+    rows = packing.packed_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string"), tokenizer_file()).collect()
+    want = {k: np.array([*whole.encode(t, add_special_tokens=False).ids, 0], "<u4") for k, t in enumerate(texts)}
+    assert {r.doc_id: (r.length, r.ids_crc32) for r in rows} == {k: (len(x), zlib.crc32(x.tobytes())) for k, x in want.items()}
+
+
 def test_quality_rules(spark, docs):
     """Made-up prose and junk: the junk shows in the votes only, without any label."""
     syllables = ["ra", "ne", "to", "li", "su"]
