@@ -1,11 +1,12 @@
 """Scoring texts with a class-based n-gram language model.
 
-The most frequent words are put into classes by exchange clustering: each word
-in turn moves to the class that raises the likelihood of the corpus' class
-bigrams most, until none moves.  Every other word then joins the class that the
-words before its occurrences call for.  The probability of a word is that of its
-class after the class of the last frequent word before it, times its share of
-its class.
+Frequent words, more of them the larger the corpus, are put into classes by
+exchange clustering: each word in turn moves to the class that raises the
+likelihood of the corpus' class bigrams most.  The most frequent ones begin among
+themselves; then all take part, with their neighbours' classes counted anew in
+each round.  Every other word joins the class that the words just before its
+occurrences call for.  The probability of a word is that of its class after the
+class of the word just before it, times its share of its class.
 
 Counts cover the whole training part of the corpus.  A text is scored where it
 lies: a block of texts asks once for each of its different words, so a common
@@ -18,7 +19,9 @@ Words that the training part lacks share one probability, that of words met once
 
 from __future__ import annotations
 
+import math
 from collections import Counter
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
@@ -52,29 +55,95 @@ def word_counts(texts: DataFrame, held: int = 500_000) -> DataFrame:
     return texts.mapInArrow(count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def frequent_bigrams(texts: DataFrame, frequent: list[bytes]) -> np.ndarray:
-    """How often each frequent word directly follows each other one (rows: the first)."""
-    number, size = {w: k for k, w in enumerate(frequent)}, len(frequent)
+def _code_counts(codes: list[np.ndarray]) -> pa.RecordBatch:
+    code, n = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_counts=True)
+    return pa.RecordBatch.from_pydict({"pair": code, "n": n})
+
+
+def word_bigrams(texts: DataFrame, number: dict[bytes, int], held: int = 4_000_000) -> DataFrame:
+    """How often each word directly follows each other one: (pair, n).
+
+    ``number`` counts words from 0; all others share the next number.  A pair is
+    the first word's number times the count of numbers, plus the second's.
+    """
+    size = len(number) + 1
 
     def count(batches):
-        counts = np.zeros((size + 1) ** 2, np.int64)
+        codes, waiting = [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                ids = np.array([number[END], *(number.get(w, size) for w in _tokens(text))])
-                np.add.at(counts, ids[:-1] * (size + 1) + ids[1:], 1)
-        met = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_pydict({"pair": met, "n": counts[met]})
+                ids = np.array([number[END], *(number.get(w, size - 1) for w in _tokens(text))])
+                codes.append(ids[:-1] * size + ids[1:])
+                waiting += len(ids)
+                if waiting > held:
+                    yield _code_counts(codes)
+                    codes, waiting = [], 0
+        yield _code_counts(codes)
+
+    return texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n"))
 
-    table = texts.mapInArrow(count, "pair bigint, n bigint").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    counts = np.zeros((size + 1) ** 2)
-    counts[table["pair"].to_numpy()] = table["n"].to_numpy()
-    return counts.reshape(size + 1, size + 1)[:size, :size]
+
+def neighbour_classes(bigrams: DataFrame, classes: np.ndarray, n_classes: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often each word stands before and after each class (a row for each word)."""
+    size = len(classes)
+
+    def count(batches):
+        tables = [pa.Table.from_batches([b]) for b in batches]
+        if tables:
+            table = pa.concat_tables(tables)
+            (first, second), n = np.divmod(table["pair"].to_numpy(), size), table["n"].to_numpy()
+            cells = np.concatenate([first * n_classes + classes[second], (size + second) * n_classes + classes[first]])
+            sums = np.bincount(cells, np.concatenate([n, n]), 2 * size * n_classes).astype(np.int64)
+            met = np.flatnonzero(sums)
+            yield pa.RecordBatch.from_pydict({"cell": met, "n": sums[met]})
+
+    table = bigrams.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).toArrow()
+    sums = np.zeros(2 * size * n_classes)
+    sums[table["cell"].to_numpy()] = table["n"].to_numpy()
+    before, after = sums.reshape(2, size, n_classes)
+    return before, after
 
 
 def _xlogx(x: np.ndarray) -> np.ndarray:
     return x * np.log(np.maximum(x, 1))
 
 
+def _exchange(words: range, neighbours: Callable, classes: np.ndarray, pairs: np.ndarray, n_open: int) -> int:
+    """Move each word to the best of the first ``n_open`` classes; returns how many moved.
+
+    ``neighbours`` gives a word's counts before each class, after each class and before itself.
+    """
+    after, before = pairs.sum(1), pairs.sum(0)
+    moved = 0
+    for w in words:
+        to, of, own = neighbours(w)
+        old = classes[w]
+        to[old] -= own
+        of[old] -= own
+
+        def shift(k: int, sign: int) -> None:
+            pairs[k] += sign * to
+            pairs[:, k] += sign * of
+            pairs[k, k] += sign * own
+            after[k] += sign * (to.sum() + own)
+            before[k] += sign * (of.sum() + own)
+            after[:] += sign * of
+            before[:] += sign * to
+
+        shift(old, -1)
+        logs = _xlogx(pairs)
+        gain = (_xlogx(pairs + to) - logs).sum(1) + (_xlogx(pairs + of[:, None]) - logs).sum(0)
+        own_cell = np.diag(pairs)
+        gain += _xlogx(own_cell + to + of + own) + _xlogx(own_cell) - _xlogx(own_cell + to) - _xlogx(own_cell + of)
+        out, into = to.sum() + own, of.sum() + own
+        gain -= _xlogx(after + out) - _xlogx(after) + _xlogx(before + into) - _xlogx(before)
+        new = int(np.argmax(gain[:n_open]))
+        shift(new, 1)
+        classes[w] = new
+        moved += new != old
+    return moved
+
+
 def exchange_classes(bigrams: np.ndarray, n_classes: int, rounds: int = 20) -> np.ndarray:
     """The class of each word by exchange clustering of their bigram counts.
 
@@ -84,77 +153,76 @@ def exchange_classes(bigrams: np.ndarray, n_classes: int, rounds: int = 20) -> n
     classes = np.arange(n) % n_classes
     member = np.eye(n_classes)[classes]
     pairs = member.T @ bigrams @ member
-    after, before = pairs.sum(1), pairs.sum(0)
+
+    def neighbours(w: int):
+        return np.bincount(classes, bigrams[w], n_classes), np.bincount(classes, bigrams[:, w], n_classes), bigrams[w, w]
+
     for _ in range(rounds):
-        moved = 0
-        for w in range(n):
-            to = np.bincount(classes, bigrams[w], n_classes)
-            of = np.bincount(classes, bigrams[:, w], n_classes)
-            own, old = bigrams[w, w], classes[w]
-            to[old] -= own
-            of[old] -= own
-
-            def shift(k: int, sign: int) -> None:
-                pairs[k] += sign * to
-                pairs[:, k] += sign * of
-                pairs[k, k] += sign * own
-                after[k] += sign * (to.sum() + own)
-                before[k] += sign * (of.sum() + own)
-                after[:] += sign * of
-                before[:] += sign * to
-
-            shift(old, -1)
-            gain = (_xlogx(pairs + to) - _xlogx(pairs)).sum(1) + (_xlogx(pairs + of[:, None]) - _xlogx(pairs)).sum(0)
-            own_cell = np.diag(pairs)
-            gain += _xlogx(own_cell + to + of + own) + _xlogx(own_cell) - _xlogx(own_cell + to) - _xlogx(own_cell + of)
-            out, into = to.sum() + own, of.sum() + own
-            gain -= _xlogx(after + out) - _xlogx(after) + _xlogx(before + into) - _xlogx(before)
-            new = int(np.argmax(gain))
-            shift(new, 1)
-            classes[w] = new
-            moved += new != old
-        if not moved:
+        if not _exchange(range(n), neighbours, classes, pairs, n_classes):
             break
     return classes
 
 
-def contexts(known: np.ndarray) -> np.ndarray:
-    """For each token the class of the last frequent word before it; ``known`` is -1 for other words."""
-    last = np.maximum.accumulate(np.where(known >= 0, np.arange(len(known)), 0))
-    return known[last[:-1]]
+def corpus_classes(bigrams: DataFrame, size: int, n_first: int, n_classes: int, rounds: int = 4) -> tuple[np.ndarray, np.ndarray]:
+    """The classes of ``size`` words, the last of which stands for all others and has a class of its own.
+
+    The ``n_first`` first words are clustered among themselves, then all in
+    rounds, as long as the likelihood rises.  Also returns how often each class
+    follows each other one (rows: the first).
+    """
+    first, second = F.expr(f"pair div {size}"), F.col("pair") % size
+    among = bigrams.where((first < n_first) & (second < n_first)).toArrow()
+    counts = np.zeros((n_first, n_first))
+    counts[np.divmod(among["pair"].to_numpy(), size)] = among["n"].to_numpy()
+    classes = np.full(size, n_classes)
+    classes[:n_first] = exchange_classes(counts, n_classes)
+    doubled = bigrams.where(first == second).toArrow()
+    own = np.zeros(size)
+    own[doubled["pair"].to_numpy() // size] = doubled["n"].to_numpy()
+
+    best = None
+    for k in range(rounds + 1):
+        before, after = neighbour_classes(bigrams, classes, n_classes + 1)
+        pairs = np.zeros((n_classes + 1, n_classes + 1))
+        np.add.at(pairs, classes, before)
+        value = _xlogx(pairs).sum() - _xlogx(pairs.sum(0)).sum() - _xlogx(pairs.sum(1)).sum()
+        if k > 1 and value <= best[0]:
+            break
+        best = value, classes.copy(), pairs.copy()
+        if k == rounds or not _exchange(range(size - 1), lambda w: (before[w], after[w], own[w]), classes, pairs, n_classes):
+            break
+    return best[1], best[2]
 
 
-def context_counts(texts: DataFrame, class_of: dict[bytes, int], n_classes: int, held: int = 300_000) -> DataFrame:
-    """How often each word follows each context: (word, context, n)."""
+def rare_word_counts(texts: DataFrame, class_of: dict[bytes, int], n_classes: int, held: int = 300_000) -> DataFrame:
+    """How often each word outside ``class_of`` directly follows each class: (word, context, n).
+
+    The context ``n_classes`` stands for the words outside ``class_of``.
+    """
 
     def count(batches):
-        words: dict[bytes, int] = {}
-        codes: list[np.ndarray] = []
+        counts: Counter[tuple[bytes, int]] = Counter()
 
         def counted():
-            code, n = np.unique(np.concatenate(codes), return_counts=True) if codes else (np.zeros(0, np.int64),) * 2
-            names = pa.array(list(words), pa.binary()).take(pa.array(code // n_classes))
-            return pa.RecordBatch.from_arrays([names, pa.array(code % n_classes), pa.array(n, pa.int64())], ["word", "context", "n"])
+            words, contexts = zip(*counts) if counts else ((), ())
+            columns = [pa.array(words, pa.binary()), pa.array(contexts, pa.int64()), pa.array(counts.values(), pa.int64())]
+            return pa.RecordBatch.from_arrays(columns, ["word", "context", "n"])
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 tokens = _tokens(text)
-                before = contexts(np.array([class_of[END], *(class_of.get(w, -1) for w in tokens)]))
-                codes.append(np.array([words.setdefault(w, len(words)) for w in tokens]) * n_classes + before)
-                if len(words) > held:
+                classes = [class_of[END], *(class_of.get(w, n_classes) for w in tokens)]
+                counts.update((w, before) for w, before, own in zip(tokens, classes, classes[1:]) if own == n_classes)
+                if len(counts) > held:
                     yield counted()
-                    words.clear()
-                    codes.clear()
+                    counts.clear()
         yield counted()
 
     return texts.mapInArrow(count, "word binary, context bigint, n bigint").groupBy("word", "context").agg(F.sum("n").alias("n"))
 
 
-def classed_words(counts: DataFrame, class_of: dict[bytes, int], follows: np.ndarray) -> DataFrame:
-    """Every word's count and class: (word, n, class).
-
-    Words outside ``class_of`` join the class that is likeliest after the contexts they were met in.
-    """
+def classed_words(counts: DataFrame, follows: np.ndarray) -> DataFrame:
+    """Each word's count and the class that is likeliest after the contexts it was met in: (word, n, class)."""
     likely = np.log((follows + 0.5) / (follows + 0.5).sum(1, keepdims=True))
 
     def classify(batches):
@@ -162,55 +230,69 @@ def classed_words(counts: DataFrame, class_of: dict[bytes, int], follows: np.nda
             lists = batch.column(1)
             flat, bounds = lists.flatten(), lists.offsets.to_numpy()
             n = flat.field("n").to_numpy()
-            sums = np.add.reduceat(likely[flat.field("context").to_numpy()] * n[:, None], bounds[:-1] - bounds[0], axis=0)
-            best = sums.argmax(1).tolist()
-            chosen = [class_of.get(w, k) for w, k in zip(batch.column(0).to_pylist(), best)]
-            total = np.add.reduceat(n, bounds[:-1] - bounds[0])
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(total), pa.array(chosen, pa.int64())], ["word", "n", "class"])
+            starts = bounds[:-1] - bounds[0]
+            best = np.add.reduceat(likely[flat.field("context").to_numpy()] * n[:, None], starts, axis=0).argmax(1)
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.add.reduceat(n, starts)), pa.array(best)], ["word", "n", "class"])
 
     listed = counts.groupBy("word").agg(F.collect_list(F.struct("context", "n")).alias("met"))
     return listed.mapInArrow(classify, "word binary, n bigint, class bigint")
 
 
+def class_moves(paths: DataFrame, n_classes: int) -> np.ndarray:
+    """How often each class follows each other one in ``path`` (the classes of a text's tokens, a byte each)."""
+    size = n_classes + 1
+
+    def count(batches):
+        sums = np.zeros(size * size, np.int64)
+        for batch in batches:
+            for path in batch.column(0).to_pylist():
+                at = np.frombuffer(path, np.uint8).astype(np.int64)
+                sums += np.bincount(at[:-1] * size + at[1:], minlength=size * size)
+        met = np.flatnonzero(sums)
+        yield pa.RecordBatch.from_pydict({"cell": met, "n": sums[met]})
+
+    sums = np.zeros(size * size)
+    for r in paths.mapInArrow(count, "cell bigint, n bigint").groupBy("cell").agg(F.sum("n").alias("n")).collect():
+        sums[r["cell"]] = r["n"]
+    return sums.reshape(size, size)
+
+
 def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n_classes: int = 32) -> DataFrame:
     """Score all texts with a model of those whose ``train`` column is true.
 
+    Clusters as many words as the square root of the number of training tokens,
+    ``n_frequent`` at least, into at most 255 classes.
+
     Returns the other columns with ``n_tokens``, ``n_known`` (tokens met in
     training), ``train_tokens``, ``base_score`` (log10 probability by single
     words) and ``score`` (by the class model).
     """
     texts = docs.where(train).select(utf8().alias("text"))
-    top = word_counts(texts).where(F.col("word") != F.lit(bytearray())).orderBy(F.desc("n"), "word").limit(n_frequent).collect()
-    frequent = [END, *(bytes(r.word) for r in top)]
-    classes = exchange_classes(frequent_bigrams(texts, frequent), n_classes)
-    class_of = dict(zip(frequent, classes.tolist()))
-
-    counts = stored(context_counts(texts, class_of, n_classes), "context-counts")
-    first = docs.sparkSession.createDataFrame([(bytearray(w), k) for w, k in class_of.items()], "word binary, class bigint")
-    seen = counts.join(F.broadcast(first), "word").groupBy("context", "class").agg(F.sum("n").alias("n")).collect()
-    follows = np.zeros((n_classes, n_classes))
-    for r in seen:
-        follows[r["context"], r["class"]] = r["n"]
-    words = stored(classed_words(counts, class_of, follows), "classed-words")
-
-    sizes = words.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).collect()
-    total, different = sum(r["n"] for r in sizes), sum(r["words"] for r in sizes)
-    unseen = (sum(r["once"] for r in sizes) + 1) / (total + 2)
-    class_size = np.ones(n_classes)
-    for r in sizes:
+    counts = stored(word_counts(texts), "word-counts")
+    sums = counts.agg(F.sum("n").alias("n"), F.count("*").alias("words"), F.count_if(F.col("n") == 1).alias("once")).first()
+    total, different = sums["n"] or 0, sums["words"]
+    unseen = (sums["once"] + 1) / (total + 2)
+    is_end = F.col("word") == F.lit(bytearray())
+    top = counts.where(~is_end).orderBy(F.desc("n"), "word").limit(max(n_frequent, math.isqrt(total))).collect()
+    top = [(END, sum(r["n"] for r in counts.where(is_end).collect())), *((bytes(r["word"]), r["n"]) for r in top)]
+    number = {w: k for k, (w, _) in enumerate(top)}
+    bigrams = stored(word_bigrams(texts, number), "bigrams")
+    classes, follows = corpus_classes(bigrams, len(top) + 1, min(len(top), n_frequent + 1), n_classes)
+    class_of = dict(zip(number, classes.tolist()))
+
+    rare = classed_words(rare_word_counts(texts, class_of, n_classes), follows[:, :n_classes])
+    frequent = docs.sparkSession.createDataFrame([(bytearray(w), n, class_of[w]) for w, n in top], rare.schema)
+    words = stored(frequent.where("n > 0").union(rare), "classed-words")
+    class_size = np.ones(n_classes + 1)
+    for r in words.groupBy("class").agg(F.sum("n").alias("n")).collect():
         class_size[r["class"]] = r["n"]
-    follows[:] = 0
-    for r in counts.join(words.select("word", "class"), "word").groupBy("context", "class").agg(F.sum("n").alias("n")).collect():
-        follows[r["context"], r["class"]] = r["n"]
-    used = np.isin(np.arange(n_classes), [r["class"] for r in sizes])
-    smooth = np.where(used, follows + 0.5, 0)
-    moves = np.log10(np.maximum(smooth / np.maximum(smooth.sum(1, keepdims=True), 0.5), 1e-300))
     base_total = np.log10(total + 0.1 * (different + 1))
 
     others = [c for c in docs.columns if c not in ("text", train)]
     n_blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     block = F.pmod(F.xxhash64("text", *others[:1]), F.lit(n_blocks)).alias("block")
-    blocks = docs.select(block, F.struct(*others).alias("row"), utf8().alias("text")).repartition(n_blocks, "block")
+    row = F.struct(*others).alias("row")
+    blocks = docs.select(block, row, F.col(train).alias("train"), utf8().alias("text")).repartition(n_blocks, "block")
 
     def ask(table: pa.Table) -> pa.Table:
         words = set()
@@ -218,24 +300,39 @@ def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n
             words.update(_tokens(text))
         return pa.table({"block": np.full(len(words), table["block"][0].as_py()), "word": pa.array(list(words), pa.binary())})
 
-    def score(table: pa.Table, known: pa.Table) -> pa.Table:
+    def look_up(table: pa.Table, known: pa.Table) -> pa.Table:
         number = {w: k for k, w in enumerate(known["word"].to_pylist())}
         n = np.append(known["n"].to_numpy(), 0)  # the last place is for unknown words
-        own = np.append(known["class"].to_numpy(), 0)
+        own = np.append(known["class"].to_numpy(), n_classes)
         base = np.log10(n + 0.1) - base_total
-        share = np.log10(np.maximum(n, 1) / class_size[own]) + np.log10(1 - unseen)
-        context = np.array([class_of.get(w, -1) for w in number] + [-1])
+        share = np.where(n > 0, np.log10(np.maximum(n, 1) / class_size[own]) + np.log10(1 - unseen), np.log10(unseen))
         rows = []
         for text in table["text"].to_pylist():
             at = np.array([number.get(w, -1) for w in _tokens(text)])
-            before = contexts(np.append(class_of[END], context[at]))
-            met = at >= 0
-            after = np.where(met, moves[before, own[at]] + share[at], np.log10(unseen))
-            rows.append((len(at), int(met.sum()), total, float(base[at].sum()), float(after.sum())))
-        names = ["n_tokens", "n_known", "train_tokens", "base_score", "score"]
-        return pa.table({"row": table["row"], **{k: list(v) for k, v in zip(names, zip(*rows))}})
+            path = np.append(class_of[END], own[at]).astype(np.uint8).tobytes()
+            rows.append((len(at), int((at >= 0).sum()), total, float(base[at].sum()), float(share[at].sum()), path))
+        names = ["n_tokens", "n_known", "train_tokens", "base_score", "shares", "path"]
+        return pa.table({"row": table["row"], "train": table["train"], **{k: list(v) for k, v in zip(names, zip(*rows))}})
 
     asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, word binary").join(words, "word")
-    schema = f"row {blocks.schema['row'].dataType.simpleString()}, n_tokens bigint, n_known bigint, train_tokens bigint, base_score double, score double"
-    scored = blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(score, schema)
-    return scored.select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    schema = (
+        f"row {blocks.schema['row'].dataType.simpleString()}, train boolean, n_tokens bigint, n_known bigint, "
+        "train_tokens bigint, base_score double, shares double, path binary"
+    )
+    found = stored(blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(look_up, schema), "class-paths")
+
+    follows = class_moves(found.where("train").select("path"), n_classes)[:, :n_classes]
+    follows[n_classes] = follows.sum(0)  # after an unknown word
+    smooth = np.where(follows.sum(0) > 0, follows + 0.5, 0)
+    moves = np.zeros((n_classes + 1, n_classes + 1))  # an unknown word has no class to move to
+    moves[:, :n_classes] = np.log10(np.maximum(smooth / np.maximum(smooth.sum(1, keepdims=True), 0.5), 1e-300))
+
+    def score(batches):
+        for batch in batches:
+            paths = (np.frombuffer(p, np.uint8) for p in batch.column("path").to_pylist())
+            along = np.array([moves[p[:-1], p[1:]].sum() for p in paths])
+            scores = pa.array(batch.column("shares").to_numpy() + along, pa.float64())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:-2], scores], names=scored.names)
+
+    scored = found.drop("train", "shares", "path").withColumn("score", F.lit(0.0)).schema
+    return found.drop("train").mapInArrow(score, scored).select("row.*", "n_tokens", "n_known", "train_tokens", "base_score", "score")

@@ -148,6 +148,14 @@ def test_class_model_scores(docs):
         assert r.base_score == pytest.approx(base) and r.score <= 0
 
 
+def test_class_model_context_is_the_word_just_before(spark):
+    """Texts made up for the test: what follows "r" is as likely whatever stands before it."""
+    texts = [("a w a w a w r w", True), ("b v b v b v r", True)] * 5 + [(t, False) for t in ("a r w", "a r", "b r w", "b r")]
+    rows = class_model.score_texts(spark.createDataFrame(texts, "text string, train boolean").withColumn("id", F.col("text")), n_frequent=4, n_classes=3)
+    score = {r.id: r.score for r in rows.collect()}
+    assert score["a r w"] - score["a r"] == pytest.approx(score["b r w"] - score["b r"])
+
+
 def test_classifier_learns_from_subwords():
     good, bad = [f"fine text number {k} with plain words".encode() for k in range(60)], [f"bu{k}y!! no{k}w!! chea{k}p!!".encode() for k in range(60)]
     model = quality_classifier.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
