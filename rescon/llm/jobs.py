@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rescon.llm import class_model, contamination, html_text, packing, quality_classifier, quality_rules, simhash, substrings, url_filters
+from rescon.llm import class_model, contamination, embeddings, html_text, packing, quality_classifier, quality_rules, resampling, simhash, substrings, url_filters
 from rescon.llm.texts import crc_bucket
 from rescon.llm.tokens import tokenizer_file
 from rescon.sources.tables import read_table
@@ -86,3 +86,16 @@ def packed_sequences(spark: SparkSession, tables_dir: str, tokenizer: str | None
     """Where every piece of every document's token ids lies in sequences of 2048 ids."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return packing.packed_documents(docs, tokenizer or tokenizer_file())
+
+
+def embedding_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding's number of near duplicates and the smallest id in its group."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return embeddings.near_duplicate_vectors(vectors)
+
+
+def drawn_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's importance for the benchmark's kind of text, and its place among a drawn quarter."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    drawn = resampling.importance_draw(docs, read_table(spark, tables_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import string
+from collections import defaultdict
 from collections.abc import Callable
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -54,8 +56,8 @@ def with_text_columns(
 
 def word_ids(words: list[bytes]) -> np.ndarray:
     """Each word's number, counted from 0 in order of first use."""
-    seen: dict[bytes, int] = {}
-    return np.fromiter((seen.setdefault(w, len(seen)) for w in words), np.int64, len(words))
+    numbers: dict[bytes, int] = defaultdict(count().__next__)
+    return np.fromiter(map(numbers.__getitem__, words), np.int64, len(words))
 
 
 def covered(starts: np.ndarray, width: int, n: int) -> np.ndarray:
