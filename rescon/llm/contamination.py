@@ -24,6 +24,7 @@ from rescon.session import scratch_path
 
 #: What separates words: all ASCII characters but digits and letters.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+WORD = SEPARATORS.replace("[", "[^", 1)
 
 
 def lower_ascii(text: Column) -> Column:
@@ -48,8 +49,8 @@ def index_texts(docs: DataFrame) -> DataFrame:
     split = docs.select(F.xxhash64("text").alias("text_key"), F.split("text", SEPARATORS).alias("held"))
     found = split.select("text_key", F.posexplode("held").alias("position", "word")).where("word != ''")
     postings = found.select(F.xxhash64(lower_ascii(F.col("word"))).alias("term"), "text_key", "position")
-    # One dictionary for a file's terms keeps a posting at a few bytes.
-    return stored(postings, "postings", **{"parquet.dictionary.page.size": 16 << 20})
+    # One dictionary for the terms of a row group keeps a posting at a few bytes; small groups keep the writers small.
+    return stored(postings, "postings", **{"parquet.dictionary.page.size": 8 << 20, "parquet.block.size": 32 << 20})
 
 
 def rarest_terms(index: DataFrame, phrases: DataFrame, width: int) -> DataFrame:
@@ -104,40 +105,34 @@ def phrase_matches(
     return exact.union(loose).distinct()
 
 
-def judge_texts(docs: DataFrame, benchmark: DataFrame, width: int = 13, share: float = 0.05) -> DataFrame:
-    """Every text with a word: ``text_key``, ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
-
-    ``n_hit`` counts the text's words inside exact matches; a text is
-    contaminated if they are at least ``share`` of its words.
-    """
-    index = index_texts(docs)
-    hits = stored(phrase_matches(docs, benchmark, index, width).where("exact"), "matches")
+def hit_texts(docs: DataFrame, benchmark: DataFrame, width: int = 13) -> DataFrame:
+    """Every text that holds a phrase: ``text_key``, ``n_hit`` (its words inside exact matches) and ``item_ids``."""
+    hits = stored(phrase_matches(docs, benchmark, index_texts(docs), width).where("exact"), "matches")
     before = Window.partitionBy("text_key").orderBy("start", "end").rowsBetween(Window.unboundedPreceding, -1)
     spans = hits.select("text_key", "start", (F.col("start") + F.col("length")).alias("end")).distinct()
     fresh = F.col("end") - F.greatest("start", F.coalesce(F.max("end").over(before), F.lit(0)))
     n_hit = spans.withColumn("fresh", F.greatest(F.lit(0), fresh)).groupBy("text_key").agg(F.sum("fresh").alias("n_hit"))
     items = hits.groupBy("text_key").agg(F.array_sort(F.collect_set(F.col("item_id").cast("string"))).alias("item_ids"))
-    found = stored(n_hit.join(items, "text_key"), "hits")
-    n_words = (F.max("position") - F.min("position") + 1).cast("bigint").alias("n_words")
-    judged = index.groupBy("text_key").agg(n_words).join(found, "text_key", "left")
-    judged = judged.withColumn("n_hit", F.coalesce("n_hit", F.lit(0)).cast("bigint"))
-    judged = judged.withColumn("item_ids", F.coalesce("item_ids", F.array().cast("array<string>")))
-    return judged.withColumn("contaminated", F.expr(f"n_hit > 0 and n_hit >= {share} * n_words"))
+    return stored(n_hit.join(items, "text_key"), "hits")
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
     """The documents without their texts but with ``n_words``, ``n_hit``, ``item_ids`` and ``contaminated``.
 
-    New columns replace those of the same name.
+    A text is contaminated if at least ``share`` of its words stand in exact
+    matches.  New columns replace those of the same name.
     """
-    judged = judge_texts(docs, benchmark)
-    keyed = docs.withColumn("text_key", F.xxhash64("text")).drop("text", *judged.columns[1:])
-    empty = {"n_words": F.lit(0).cast("bigint"), "n_hit": F.lit(0).cast("bigint"), "item_ids": F.array().cast("array<string>"), "contaminated": F.lit(False)}
-    filled = {name: F.coalesce(name, value) for name, value in empty.items()}
-    return keyed.join(judged, "text_key", "left").withColumns(filled).drop("text_key")
+    found = hit_texts(docs, benchmark)
+    keyed = docs.withColumns({"text_key": F.xxhash64("text"), "n_words": F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("bigint")})
+    judged = keyed.drop("text", *found.columns[1:]).join(found, "text_key", "left")
+    filled = {"n_hit": F.coalesce("n_hit", F.lit(0)).cast("bigint"), "item_ids": F.coalesce("item_ids", F.array().cast("array<string>"))}
+    return judged.withColumns(filled).withColumn("contaminated", F.expr(f"n_hit > 0 and n_hit >= {share} * n_words")).drop("text_key")
 
 
-def keep_clean(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
+def keep_clean(docs: DataFrame, benchmark: DataFrame, share: float = 0.05) -> DataFrame:
     """The documents that are not contaminated, with their columns as they were."""
-    bad = stored(judge_texts(docs, benchmark).where("contaminated").select(F.col("text_key").alias("__bad")), "contaminated")
-    return docs.join(bad, F.xxhash64("text") == bad["__bad"], "left_anti")
+    found = hit_texts(docs, benchmark).select(F.col("text_key").alias("__key"), F.col("n_hit").alias("__hit"))
+    joined = docs.join(found, F.xxhash64("text") == F.col("__key"), "left")
+    n_words = F.regexp_count("text", F.lit(WORD))  # only counted where there is a hit
+    clean = F.col("__hit").isNull() | (F.col("__hit") < F.expr(f"{share}") * n_words)
+    return joined.where(clean).drop("__key", "__hit")

@@ -3,16 +3,18 @@
 A window is a run of 13 words of one document.  Words in a window whose words
 also begin somewhere in a document with a smaller id are removed.
 
-1. Every task counts window hashes in a count-min sketch; the merged sketch may
+1. Every task counts windows in a count-min sketch; the merged sketch may
    overestimate how often a window occurs, never underestimate it.
-2. Only windows that the sketch takes for repeated are grouped exactly, by hash.
-   A block of documents sends each such window once, however often it repeats
-   there, so a passage that a third of all documents share arrives once a block.
+2. Only windows that the sketch takes for repeated are grouped exactly, by a
+   96-bit digest of their words.  A block of documents sends each such window
+   once, however often it repeats there, so a passage that a third of all
+   documents share arrives once a block.
 3. Each block learns which of its windows begin in an earlier document elsewhere
    and removes them.
 
-The sketch has a fixed size.  When a corpus fills it, more windows are grouped
-exactly and the result stays the same.  Windows are compared by 64-bit hashes.
+Blocks hold about ``BLOCK_BYTES`` of text, however large the corpus is.  The
+sketch has a fixed size.  When a corpus fills it, more windows are grouped
+exactly and the result stays the same.
 
 A null text has no words.  Rows without an id count as the last documents;
 rows that share an id remove nothing from each other.
@@ -21,7 +23,10 @@ rows that share an id remove nothing from each other.
 from __future__ import annotations
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
+from hashlib import blake2b
+from itertools import chain, count
 
 import numpy as np
 import pyarrow as pa
@@ -30,25 +35,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from rescon.llm.texts import SPACES, covered, utf8
+from rescon.llm.texts import covered, release_memory, utf8
+
+#: Text that one task handles at a time; a longer document is a block of its own.
+BLOCK_BYTES = 12 << 20
 
 _CHUNK = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
-_IS_SPACE = np.isin(np.arange(256), list(SPACES))
-_CODES = np.random.default_rng(13).integers(0, 1 << 64, 256, np.uint64)
-_CODES[_IS_SPACE] = _CODES[32]
-_FACTOR = 0x9E3779B97F4A7C15
-_powers: list[np.ndarray] = []
-
-
-def _factors(n: int) -> list[np.ndarray]:
-    """The first n powers of the hash's factor and of its inverse modulo 2 ** 64."""
-    if not _powers or len(_powers[0]) < n:
-        n = max(n, 2 * _CHUNK)
-        rows = np.full((2, n), [[_FACTOR], [pow(_FACTOR, -1, 1 << 64)]], np.uint64)
-        rows[:, 0] = 1
-        _powers[:] = np.cumprod(rows, axis=1)
-    return _powers
+_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 
 
 def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
@@ -64,34 +58,29 @@ def _chunks(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield chunk
 
 
-def window_hashes(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """For lists of texts in turn: words of each text; hashes of all windows and the word each begins with.
+def window_digests(texts: list[bytes], width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """For lists of texts in turn: words of each text; digests of all windows and the word each begins with.
 
-    Words are numbered through each list.  The hash is a polynomial over the
-    window's bytes with one separator after each word, taken from running sums.
+    Words are numbered through each list.  A digest has two 64-bit numbers, each
+    a sum of its words' cryptographic digests, weighed by their place.
     """
     for chunk in _chunks(texts):
-        data = np.frombuffer(b" ".join(chunk) + b" ", np.uint8)
-        space = _IS_SPACE[data]
-        begins = ~space
-        begins[1:] &= space[:-1]
-        bounds = np.cumsum([0, *(len(t) + 1 for t in chunk)])
-        n_words = np.diff(np.searchsorted(np.flatnonzero(begins), bounds))
-        keep = ~space
-        keep[1:] |= ~space[:-1]
-        data = data[keep]
-        power, inverse = _factors(len(data))
-        sums = np.cumsum(_CODES[data] * power[: len(data)])
-        ends = np.flatnonzero(_IS_SPACE[data])
-        if len(ends) < width:
-            yield n_words, np.zeros(0, np.uint64), np.zeros(0, np.int64)
-            continue
+        split = [t.split() for t in chunk]
+        n_words = np.fromiter(map(len, split), np.int64, len(split))
+        numbers: dict[bytes, int] = defaultdict(count().__next__)
+        ids = np.fromiter(map(numbers.__getitem__, chain.from_iterable(split)), np.int64, int(n_words.sum()))
+        known = np.frombuffer(b"".join([blake2b(w, digest_size=16).digest() for w in numbers]), np.uint64).reshape(-1, 2)
         text_of = np.repeat(np.arange(len(chunk)), n_words)
-        first = np.flatnonzero(text_of[: len(ends) - width + 1] == text_of[width - 1 :])
-        start = np.where(first > 0, ends[first - 1] + 1, 0)
-        before = np.where(start > 0, sums[start - 1], np.uint64(0))
-        hashes = (sums[ends[first + width - 1]] - before) * inverse[start]
-        yield n_words, hashes ^ (hashes >> np.uint64(31)), first
+        first = np.flatnonzero(text_of[: max(0, len(ids) - width + 1)] == text_of[width - 1 :])
+        digests = np.zeros((2, len(first)), np.uint64)
+        for lane, values in zip(digests, known.T):
+            words = values[ids]
+            sums = np.zeros(max(0, len(ids) - width + 1), np.uint64)
+            for k in range(width):
+                sums *= _FACTOR
+                sums += words[k : k + len(sums)]
+            lane[:] = sums[first]
+        yield n_words, digests, first
 
 
 class Sketch:
@@ -154,10 +143,12 @@ def repeated_windows(docs: DataFrame, width: int = 13, bits: int = 28) -> Sketch
     def count(batches):
         sketch = Sketch(bits)
         for batch in batches:
-            for _, hashes, _ in window_hashes(batch.column(0).to_pylist(), width):
-                sketch.add(hashes)
+            for _, digests, _ in window_digests(batch.column(0).to_pylist(), width):
+                sketch.add(digests[0])
         parts = zip(sketch.met.reshape(-1, size), sketch.again.reshape(-1, size))
         yield from rows_of((k, x) for k, x in enumerate(parts) if x[0].any())
+        del sketch, parts
+        release_memory()
 
     def merge(batches):
         merged: dict[int, tuple[np.ndarray, np.ndarray]] = {}
@@ -186,42 +177,49 @@ def remove_repeats(docs: DataFrame, width: int = 13, sketch_bits: int = 28) -> D
     spark = docs.sparkSession
     again = spark.sparkContext.broadcast(repeated_windows(docs, width, sketch_bits).again)
     others = [c for c in docs.columns if c not in ("text", "n_words", "n_removed")]
-    n_blocks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    n_blocks = size // BLOCK_BYTES + 1
     row = F.struct(*(F.col(f"`{c}`") for c in others)).alias("row")
     block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_blocks)).alias("block")
     blocks = docs.select(block, F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_LAST_ID)).alias("id"), row, utf8().alias("text"))
     blocks = blocks.repartition(n_blocks, "block")
 
     def windows(table: pa.Table):
-        """The block's texts by id, their word counts, and the repeated windows: hash, text, word in that text."""
+        """The block's texts and word counts; its repeated windows: number of the digest, text, word in that text."""
         sketch = Sketch(3)
         sketch.bits, sketch.again = int(math.log2(again.value.shape[1])) + 3, again.value
         texts, counts, found, done = table.column("text").to_pylist(), [], [], 0
-        for n_words, hashes, first in window_hashes(texts, width):
-            likely = sketch.repeated(hashes)
+        for n_words, digests, first in window_digests(texts, width):
+            likely = sketch.repeated(digests[0])
             first = first[likely]
             begins = np.cumsum(n_words) - n_words
             text = np.searchsorted(begins + n_words, first, side="right")
-            found.append((hashes[likely], text + done, first - begins[text]))
+            found.append((*digests[:, likely], text + done, first - begins[text]))
             counts.append(n_words)
             done += len(n_words)
-        return texts, np.concatenate(counts), *map(np.concatenate, zip(*found))
+        one, two, text, word = map(np.concatenate, zip(*found))
+        order = np.lexsort((text, two, one))  # the text with the smallest id comes first
+        new = np.ones(len(order), bool)
+        new[1:] = (one[order[1:]] != one[order[:-1]]) | (two[order[1:]] != two[order[:-1]])
+        which = np.empty(len(order), np.int64)
+        which[order] = np.cumsum(new) - 1
+        at = order[new]
+        return texts, np.concatenate(counts), which, text, word, at, one[at], two[at]
 
     def offer(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        _, _, hashes, text, _ = windows(table)
-        hashes, at = np.unique(hashes, return_index=True)  # the first has the smallest id
+        _, _, _, text, _, at, one, two = windows(table)
         ids = table.column("id").to_numpy()[text[at]]
-        return pa.table({"hash": hashes.view(np.int64), "block": np.full(len(at), table["block"][0].as_py()), "id": ids})
+        place = (table["block"][0].as_py() << 32) + np.arange(len(at))
+        return pa.table({"one": one.view(np.int64), "two": (two >> np.uint64(32)).astype(np.uint32).view(np.int32), "place": place, "id": ids})
 
     def finish(table: pa.Table, earlier: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        texts, n_words, hashes, text, word = windows(table)
+        texts, n_words, which, text, word, at, _, _ = windows(table)
         ids = table.column("id").to_numpy()
-        known, at, which = np.unique(hashes, return_index=True, return_inverse=True)
         least = ids[text[at]]
         if earlier.num_rows:
-            least[np.searchsorted(known, earlier["hash"].to_numpy().view(np.uint64))] = earlier["least"].to_numpy()
+            least[earlier["place"].to_numpy() & 0xFFFFFFFF] = earlier["least"].to_numpy()
         repeats = ids[text] > least[which]
         text, word = text[repeats], word[repeats]
         kept, removed = [], np.zeros(len(texts), np.int64)
@@ -233,12 +231,15 @@ def remove_repeats(docs: DataFrame, width: int = 13, sketch_bits: int = 28) -> D
                 removed[k] = gone.sum()
                 words = [w for w, g in zip(words, gone.tolist()) if not g]
             kept.append(b" ".join(words))
-        return pa.table({"row": table["row"], "text": pc.cast(pa.array(kept, pa.binary()), pa.string()), "n_words": n_words, "n_removed": removed})
+        result = pa.table({"row": table["row"], "text": pc.cast(pa.array(kept, pa.binary()), pa.string()), "n_words": n_words, "n_removed": removed})
+        del texts, kept, which, text, word, at
+        release_memory()
+        return result
 
-    offers = blocks.groupBy("block").applyInArrow(offer, "hash bigint, block bigint, id bigint")
+    offers = blocks.groupBy("block").applyInArrow(offer, "one bigint, two int, place bigint, id bigint")
     # A window has at most one row from each block.
-    least = F.min("id").over(Window.partitionBy("hash")).alias("least")
-    earlier = offers.select("*", least).where("least < id").select("block", "hash", "least")
+    least = F.min("id").over(Window.partitionBy("one", "two")).alias("least")
+    earlier = offers.select("*", least).where("least < id").select(F.shiftright("place", 32).alias("block"), "place", "least")
     schema = StructType().add("row", blocks.schema["row"].dataType).add("text", "string").add("n_words", "long").add("n_removed", "long")
     result = blocks.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(finish, schema)
     return result.select("row.*", "text", "n_words", "n_removed")

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 import string
 from collections import defaultdict
 from collections.abc import Callable
@@ -54,6 +55,14 @@ def with_text_columns(
     return source.mapInArrow(run, schema)
 
 
+def release_memory() -> None:
+    """Give memory that a task has freed back to the system, as idle Python workers stay alive beside other stages."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # of the GNU C library
+    if trim:
+        trim(0)
+
+
 def word_ids(words: list[bytes]) -> np.ndarray:
     """Each word's number, counted from 0 in order of first use."""
     numbers: dict[bytes, int] = defaultdict(count().__next__)

@@ -33,6 +33,22 @@ def test_passages_of_earlier_documents_go(spark, docs):
     assert {r.source for r in got.collect()} == {"kept"}
 
 
+def test_long_words_are_told_apart(spark):
+    """Words made up of two letters in a pattern on which polynomial hashes collide, and its complement."""
+    pattern = "".join("ab"[k.bit_count() % 2] for k in range(4096))
+    words = [f"w{k}" for k in range(12)]
+    texts = [" ".join([w, *words]) for w in (pattern, pattern.translate(str.maketrans("ab", "ba")), pattern)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    assert {r.doc_id: r.n_removed for r in substrings.remove_repeats(docs, sketch_bits=3).collect()} == {0: 0, 1: 0, 2: 13}
+
+
+def test_small_blocks_change_nothing(docs, monkeypatch):
+    rows = lambda: sorted((r.doc_id, r.n_removed, r.text) for r in substrings.remove_repeats(docs, sketch_bits=16).collect())
+    whole = rows()
+    monkeypatch.setattr(substrings, "BLOCK_BYTES", 2000)
+    assert rows() == whole
+
+
 def test_a_full_sketch_changes_nothing(docs):
     rows = lambda bits: sorted((r.doc_id, r.n_removed) for r in substrings.remove_repeats(docs, sketch_bits=bits).collect())
     assert rows(6) == rows(20)
