@@ -2,10 +2,13 @@
 
 * The category dictionary numbers the values of a string column by descending
   frequency from 0, equal counts ordered by value (code-point order), as
-  MLlib's ``StringIndexer`` does with ``frequencyDesc``.  It is computed as a
-  grouped count; only the (small) list of distinct values reaches the driver,
-  to build an ``StringIndexerModel`` that tags the index as nominal so tree
-  learners treat it as a category.
+  MLlib's ``StringIndexer`` does with ``frequencyDesc``.  Values are counted,
+  then ranked in sorted ranges, so no task sees them all.
+* Rows get their index by a join with the dictionary.  Its first entries are the
+  frequent values and are joined without moving the rows; only rows with rare
+  values are shuffled, and none of those values can crowd a task.
+* Models that treat a column as nominal need its labels on the driver; only
+  there the number of values is limited.
 * Feature vectors pack the six features in a fixed order, unscaled.
 * Min-max scaling maps each slot to [0, 1] with ranges fitted on one table and
   clips values below 0 on others (multinomial naive Bayes needs non-negative
@@ -20,9 +23,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rescon.names import FEATURES, CATEGORICAL_COLUMN, FEATURE_COLUMNS
+from rescon.operators.ranking import ranked
 
-# Distinct values beyond this count are not a category column.
+# A nominal column of a model has at most this many distinct values.
 MAX_CATEGORIES = 100_000
+# So many of the most frequent values are joined without a shuffle.
+FREQUENT_VALUES = 10_000
 
 
 def string_index_fit(df: DataFrame, column: str = CATEGORICAL_COLUMN) -> DataFrame:
@@ -30,9 +36,25 @@ def string_index_fit(df: DataFrame, column: str = CATEGORICAL_COLUMN) -> DataFra
     counts = df.where(F.col(column).isNotNull()).groupBy(F.col(column).alias("value")).agg(
         F.count(F.lit(1)).alias("n")
     )
-    # One row per distinct value of a category column: a small table.
-    order = Window.orderBy(F.col("n").desc(), F.col("value").asc())
-    return counts.select("value", (F.row_number().over(order) - 1).cast("double").alias("idx"), "n")
+    places = ranked(counts, F.col("n").desc(), F.col("value").asc(), name="place")
+    return places.select("value", (F.col("place") - 1).cast("double").alias("idx"), "n")
+
+
+def dictionary_join(df: DataFrame, dictionary: DataFrame, column: str = CATEGORICAL_COLUMN,
+                    output: str | None = None) -> DataFrame:
+    """Append the ``dictionary`` index of ``column``; a null or unknown value is an error."""
+    output = output or f"{column}_idx"
+    columns = [F.col(f"`{c}`") for c in df.columns if c != output]
+    entries = dictionary.select(F.col("value").alias("__value"), F.col("idx").alias("__idx"))
+    frequent = F.broadcast(entries.where(F.col("__idx") < FREQUENT_VALUES))
+    same = F.col(f"`{column}`") == F.col("__value")
+    unknown = F.raise_error(F.concat(F.lit(f"no index for this value of {column}: "), F.coalesce(F.col(f"`{column}`"), F.lit("null"))))
+    index = F.coalesce(F.col("__idx"), unknown.cast("double")).alias(output)
+    if dictionary.where(F.col("idx") >= FREQUENT_VALUES).isEmpty():
+        return df.join(frequent, same, "left").select(*columns, index)
+    known = df.join(frequent, same, "inner").select(*columns, F.col("__idx").alias(output))
+    others = df.join(frequent, same, "left_anti").join(entries.where(F.col("__idx") >= FREQUENT_VALUES), same, "left")
+    return known.union(others.select(*columns, index))
 
 
 def dictionary_labels(dictionary: DataFrame) -> list[str]:

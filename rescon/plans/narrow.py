@@ -114,8 +114,7 @@ def string_index_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def indexed_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete rows with the category index appended as ``predss_r1_4_idx``."""
     complete = inputs.narrow_complete(spark, tables_dir)
-    labels = feat.dictionary_labels(feat.string_index_fit(complete))
-    return feat.string_index_apply(complete, labels)
+    return feat.dictionary_join(complete, feat.string_index_fit(complete))
 
 
 def string_index_apply(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from rescon.functions.hashing import unit_hash_sql
 from rescon.names import FEATURE_COLUMNS, NARROW_COLUMNS
 from rescon.operators import pairs as pairs_op
+from rescon.operators.pair_table import merge_into
 from rescon.operators.metrics import information_gain
 from rescon.plans import inputs
 from rescon.session import scratch_path
@@ -98,7 +99,7 @@ def current_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
 def latest_pairs(spark: SparkSession, tables_dir: str, pair_table: str | None = None) -> DataFrame:
     """Merge all deliveries into a stored pair table (a fresh one by default) and return its rows."""
     rows, _ = inputs.pair_rows(spark, tables_dir)
-    return pairs_op.merge_into(spark, pair_table or scratch_path(spark, "pairs"), rows.select(*PAIR_TABLE_COLUMNS))
+    return merge_into(spark, pair_table or scratch_path(spark, "pairs"), rows.select(*PAIR_TABLE_COLUMNS))
 
 
 def current_wide_pairs(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, list[hdr.HeaderColumn]]:

@@ -1,10 +1,7 @@
-"""Chain families, family splits and the stored pair table, on rows made up for the tests."""
+"""Chain families and family splits, on rows made up for the tests."""
 
 from __future__ import annotations
 
-import datetime as dt
-import os
-
 from rescon.operators import pairs
 from rescon.sources.similarity import chain_links
 
@@ -25,14 +22,3 @@ def test_family_split_uses_both_sides(spark):
     split = lambda n: [r.split for r in pairs.family_split(spark.range(n).selectExpr("CAST(id AS STRING) AS family")).collect()]
     assert split(0) == [] and split(1) == ["train"] and sorted(split(2)) == ["test", "train"]
     assert 0.75 <= split(2000).count("train") / 2000 <= 0.85
-
-
-def test_stored_pairs_keep_the_latest_version(spark, scratch):
-    day = lambda n: dt.datetime(2026, 3, n)
-    rows = lambda *r: spark.createDataFrame(r, "chain_id string, res_i int, res_j int, file string, line_no bigint, landed timestamp, class int")
-    table = os.path.join(scratch, "pairs")
-    pairs.merge_into(spark, table, rows(("a", 1, 9, "f", 1, day(2), 0), ("b", 1, 9, "f", 2, day(2), 1)))
-    late = rows(("a", 1, 9, "g", 1, day(1), 1), ("b", 1, 9, "g", 2, day(3), 0), ("c", 1, 9, "g", 3, day(3), 1), (None, 1, 9, "g", 4, day(3), 1))
-    for _ in range(2):
-        got = pairs.merge_into(spark, table, late)
-        assert sorted((r.chain_id, r.file, r["class"]) for r in got.collect()) == [("a", "f", 0), ("b", "g", 0), ("c", "g", 1)]

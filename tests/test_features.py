@@ -55,3 +55,18 @@ def test_naive_bayes_zero_smoothing_gives_minus_infinity(spark):
     df = spark.createDataFrame([([0.0, 1.0], 0), ([1.0, 1.0], 1)], "scaled array<double>, class int")
     got = {(r["class"], r.slot): r.log_theta for r in feat.naive_bayes_fit(df, 0.0, size=2).collect()}
     assert got[(0, 0)] == -math.inf
+
+
+def test_dictionary_join_splits_frequent_and_rare_values(spark, monkeypatch):
+    rows = spark.range(3000).selectExpr("id", "CASE WHEN id % 3 = 0 THEN 'often' ELSE CAST(id AS STRING) END AS value", "'old' AS value_idx")
+    dictionary = feat.string_index_fit(rows, "value")
+    index = {r.value: r.idx for r in dictionary.collect()}
+    assert index["often"] == 0 and sorted(index.values()) == list(range(2001))
+    assert [v for v in sorted(index, key=index.get)][1:] == sorted(v for v in index if v != "often")
+    for frequent in (5, 10_000):
+        monkeypatch.setattr(feat, "FREQUENT_VALUES", frequent)
+        got = feat.dictionary_join(rows, dictionary, "value").collect()
+        assert len(got) == 3000 and all(r.value_idx == index[r.value] for r in got)
+        for odd in ("unknown", None):
+            with pytest.raises(Exception, match="no index"):
+                feat.dictionary_join(spark.createDataFrame([(odd,)], "value string"), dictionary, "value").collect()
