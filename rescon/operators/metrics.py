@@ -164,6 +164,29 @@ def _area(rows: DataFrame, groups: DataFrame, stats: dict, exact: bool, buckets:
     return float(area) / (float(pos) * float(neg))
 
 
+def roc_areas(scored: DataFrame, key: str, score: str = "score", label: str = "label", buckets: int = DEFAULT_BUCKETS) -> dict:
+    """The exact ROC area for each value of ``key``, all in one pass; a key that lacks a class has none."""
+    usable = scored.where(F.col(score).isNotNull() & F.col(label).isin(0, 1))
+    counts = usable.groupBy(F.col(key).alias("_k"), F.col(score).cast("double").alias("_s")).agg(
+        F.count_if(F.col(label) == 1).alias("_p"), F.count_if(F.col(label) == 0).alias("_q")
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        splits = [float("-inf"), *_cut_points(counts.select("_s", F.lit(0).alias("_y")), buckets), float("inf")]
+        bucketed = counts.withColumn("_b", F.lit(0.0))
+        if len(splits) > 2:
+            bucketed = Bucketizer(splits=splits, inputCol="_s", outputCol="_b", handleInvalid="keep").transform(counts)
+        before = lambda *columns: Window.partitionBy(*columns[:-1]).orderBy(columns[-1]).rowsBetween(Window.unboundedPreceding, -1)
+        totals = bucketed.groupBy("_k", "_b").agg(F.sum("_q").alias("_qb"))
+        offsets = totals.select("_k", "_b", F.coalesce(F.sum("_qb").over(before("_k", "_b")), F.lit(0)).alias("_qoff"))
+        inner = bucketed.withColumn("_qin", F.coalesce(F.sum("_q").over(before("_k", "_b", "_s")), F.lit(0)))
+        area = F.sum(F.col("_p") * (F.col("_qoff") + F.col("_qin") + F.col("_q") / 2.0))
+        pairs = F.sum("_p").cast("double") * F.sum("_q")
+        rows = inner.join(offsets, ["_k", "_b"]).groupBy("_k").agg(F.try_divide(area, pairs).alias("auc")).collect()
+    finally:
+        counts.unpersist()
+    return {r["_k"]: r["auc"] for r in rows if r["auc"] is not None}
+
+
 def _summary(scored: DataFrame, score: str, prediction: str, label: str, exact: bool, buckets: int) -> dict:
     groups = score_groups(scored, score, prediction, label).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -222,6 +245,12 @@ def metrics_summary(scored: DataFrame, score: str = "score", prediction: str = "
                     SUMMARY_SCHEMA)
 
 
+def class_bits(n: F.Column, k: F.Column) -> F.Column:
+    """Bits needed to tell the classes of ``n`` rows of which ``k`` are positive."""
+    part = lambda x: F.when(x > 0, -x * F.log2(x / n)).otherwise(0.0)
+    return part(k) + part(n - k)
+
+
 def information_gain(rows: DataFrame, columns: list[tuple[int, str, str]], label: str = "class") -> DataFrame:
     """``(position, name, rows, gain)``: the bits that each column's value tells about a 0/1 label.
 
@@ -240,14 +269,10 @@ def information_gain(rows: DataFrame, columns: list[tuple[int, str, str]], label
         .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("_y") == 1).alias("k"))
     )
 
-    def bits(n: F.Column, k: F.Column) -> F.Column:
-        part = lambda x: F.when(x > 0, -x * F.log2(x / n)).otherwise(0.0)
-        return part(k) + part(n - k)
-
     found = counts.groupBy("position").agg(
-        F.sum("n").alias("rows"), F.sum("k").alias("k"), F.sum(bits(F.col("n"), F.col("k"))).alias("left")
+        F.sum("n").alias("rows"), F.sum("k").alias("k"), F.sum(class_bits(F.col("n"), F.col("k"))).alias("left")
     )
-    gain = F.try_divide(bits(F.col("rows"), F.col("k")) - F.col("left"), F.col("rows"))
+    gain = F.try_divide(class_bits(F.col("rows"), F.col("k")) - F.col("left"), F.col("rows"))
     names = rows.sparkSession.createDataFrame([(p, n) for p, n, _ in columns], "position int, name string")
     return names.join(found, "position", "left").select(
         "position", "name", F.coalesce("rows", F.lit(0)).alias("rows"), F.when(gain < 1e-12, 0.0).otherwise(gain).alias("gain")

@@ -15,6 +15,7 @@ raw score, which orders rows as their probability does.
 from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 from dataclasses import dataclass, field
 
 from pyspark.ml.classification import (
@@ -192,15 +193,16 @@ def validation_grid(preset: Preset, prepared: Prepared, parallelism: int = 4) ->
     fit_part, hold_part = train.where(~F.col("holdout")), train.where(F.col("holdout"))
     points = preset.points()
 
-    def run(i_point):
-        i, point = i_point
-        model = estimator(preset, point, features=fcol, categories=prepared.categories).fit(fit_part)
-        scored = _scored(model, hold_part, preset, prepared.keys)
-        auc = metrics.summarize(scored, "score", "prediction", "label")["auc"]
-        return {"point": i, "params": format_params(point), "validation_auc": auc, "_point": point}
-
+    fit = lambda point: estimator(preset, point, features=fcol, categories=prepared.categories).fit(fit_part)
     with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        results = list(pool.map(run, enumerate(points, start=1)))
+        fitted = list(pool.map(fit, points))
+    # The hold-out is scored by all points at once, and their areas take one job.
+    scored = [_scored(m, hold_part, preset, ()).select(F.lit(i).alias("point"), "score", "label") for i, m in enumerate(fitted, start=1)]
+    areas = metrics.roc_areas(reduce(DataFrame.union, scored), "point")
+    results = [
+        {"point": i, "params": format_params(point), "validation_auc": areas.get(i), "_point": point}
+        for i, point in enumerate(points, start=1)
+    ]
     best = None
     for r in results:
         auc = r["validation_auc"]

@@ -116,6 +116,39 @@ def chain_families(chains: DataFrame, links: DataFrame) -> DataFrame:
     return named.join(named.groupBy("family").agg(F.count(F.lit(1)).alias("chains")), "family").select("chain_id", "family", "chains")
 
 
+def nonredundant_chains(sizes: DataFrame, links: DataFrame) -> DataFrame:
+    """``(chain_id, pairs, kept, representative)``: a choice of chains of which no two are linked.
+
+    ``sizes`` has ``chain_id`` and ``pairs``.  Chains come in order of their
+    pairs, most first, then of their ids; one is kept unless it is linked to a kept
+    chain before it.  Every round decides all chains that wait for no other, so
+    there are far fewer rounds than chains.
+    """
+    first = sizes.select(F.struct((-F.col("pairs")).alias("size"), "chain_id").alias("a"))
+    second = first.withColumnRenamed("a", "b")
+    both = links.where("a != b").select(F.col("a").alias("x"), F.col("b").alias("y"))
+    known = both.join(first, F.col("x") == F.col("a.chain_id")).join(second, F.col("y") == F.col("b.chain_id"))
+    # ``a`` comes before ``b``.
+    edges = materialize(known.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    waiting, dropped = edges, None
+    while not waiting.isEmpty():
+        free = waiting.select("a").distinct().join(waiting.select(F.col("b").alias("a")), "a", "left_anti")
+        gone = materialize(waiting.join(free, "a").select(F.col("b.chain_id").alias("chain_id")).distinct())
+        dropped = gone if dropped is None else materialize(dropped.union(gone))
+        decided = gone.select(F.col("chain_id").alias("g"))
+        left = waiting.join(free, "a", "left_anti")
+        for end in ("a", "b"):
+            left = left.join(decided, F.col(f"{end}.chain_id") == F.col("g"), "left_anti")
+        waiting = materialize(left)
+    if dropped is None:
+        return sizes.select("chain_id", "pairs", F.lit(True).alias("kept"), F.col("chain_id").alias("representative"))
+    kept_ends = edges.join(dropped.select(F.col("chain_id").alias("g")), F.col("a.chain_id") == F.col("g"), "left_anti")
+    nearest = kept_ends.groupBy(F.col("b.chain_id").alias("chain_id")).agg(F.min("a")["chain_id"].alias("first"))
+    return sizes.join(nearest, "chain_id", "left").select(
+        "chain_id", "pairs", F.col("first").isNull().alias("kept"), F.coalesce("first", "chain_id").alias("representative")
+    )
+
+
 def family_split(families: DataFrame, train_share: float = 0.8) -> DataFrame:
     """``(family, split)``: whole families to train or test by a hash of their name.
 

@@ -21,19 +21,23 @@ from functools import reduce
 from pyspark import StorageLevel
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import StringIndexerModel, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rescon.functions.hashing import threshold, unit_hash
 from rescon.names import CLASS, FEATURE_COLUMNS, FEATURES, NARROW_COLUMNS, column_name
+from rescon.operators import contacts
 from rescon.operators import features as feat
+from rescon.operators import metrics
 from rescon.operators import models
 from rescon.operators import pairs as pairs_op
 from rescon.operators import sampling
+from rescon.operators.ranking import ranked
 from rescon.plans import extract, inputs, raw
 from rescon.session import materialize, scratch_path
 from rescon.sources import csv_io
+from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
 from rescon.functions import text as text_fn
 from rescon.sources.similarity import chain_links
@@ -304,31 +308,41 @@ def chain_split_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2
     })
 
 
-def feature_set_report(spark: SparkSession, tables_dir: str, feature_sets: dict[str, list[str]] | None = None,
-                       label: str = CLASS, preset: str = "lr_2", parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
-    """A preset's test metrics on several lists of header columns, all on one balanced split.
+def wide_split(spark: SparkSession, tables_dir: str, feature_sets: dict[str, list[str]] | None = None,
+               label: str = CLASS) -> tuple[DataFrame, dict[str, list[str]], dict[str, list[hdr.HeaderColumn]]]:
+    """The current wide pairs, balanced and split once for all lists of header columns.
 
-    By default the six usual features are compared with all columns but the pair key and the label.
+    Also returns the dictionaries of text columns and each list's columns.  By
+    default the lists are the six usual features and all columns but the pair key and the label.
     """
     rows, header = raw.current_wide_pairs(spark, tables_dir)
-    column = {c.name: c.column for c in header}
+    known = {c.name: c for c in header}
     if feature_sets is None:
         aside = (*pairs_op.PAIR_KEY, column_name(label))
-        feature_sets = {"six": list(FEATURES), "all": [n for n, c in column.items() if c not in aside]}
-    unknown = sorted({n for names in (*feature_sets.values(), [label]) for n in names if n not in column})
+        feature_sets = {"six": list(FEATURES), "all": [n for n, c in known.items() if c.column not in aside]}
+    unknown = sorted({n for names in (*feature_sets.values(), [label]) for n in names if n not in known})
     if unknown:
         raise ValueError(f"unknown columns: {unknown}")
-    sets = {name: [column[n] for n in names] for name, names in feature_sets.items()}
-    used = list(dict.fromkeys(c for names in sets.values() for c in names))
+    sets = {name: [known[n] for n in names] for name, names in feature_sets.items()}
+    used = list(dict.fromkeys(c.column for columns in sets.values() for c in columns))
+    target = known[label].column
     # Stored before the filter, which would otherwise parse all columns in one expression.
-    wanted = dict.fromkeys([*used, column[label]])
-    parsed = materialize(rows.select("file", "line_no", F.unix_micros("landed").alias("landed_us"), *wanted))
-    keyed = parsed.where(F.col(column[label]).isin(0, 1)).dropna(subset=used)
-    split, labels = balanced_split(keyed, LINE_KEY, used, column[label])
-    split = materialize(split)
+    parsed = materialize(rows.select("file", "line_no", F.unix_micros("landed").alias("landed_us"), *dict.fromkeys([*used, target])))
+    keyed = parsed.where(F.col(target).isin(0, 1)).dropna(subset=used)
+    split, labels = balanced_split(keyed, LINE_KEY, used, target)
+    return materialize(split), labels, sets
+
+
+def feature_set_report(spark: SparkSession, tables_dir: str, feature_sets: dict[str, list[str]] | None = None,
+                       label: str = CLASS, preset: str = "lr_2", parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+    """A preset's test metrics on several lists of header columns, all on one balanced split.
+
+    By default the six usual features are compared with all columns but the pair key and the label.
+    """
+    split, labels, sets = wide_split(spark, tables_dir, feature_sets, label)
     reports = []
     for name, columns in sets.items():
-        prepared = assembled(split, LINE_KEY, columns, labels)
+        prepared = assembled(split, LINE_KEY, [c.column for c in columns], labels)
         try:
             report = tune_report(prepared, preset, parallelism)
         finally:
@@ -337,6 +351,44 @@ def feature_set_report(spark: SparkSession, tables_dir: str, feature_sets: dict[
     return reduce(DataFrame.unionByName, reports)
 
 
+def shuffled_scores(model, test: DataFrame, keys: tuple[str, ...], width: int) -> DataFrame:
+    """``(slot, score, label)``: the test rows scored with one slot at a time dealt anew among them.
+
+    The rows are put in a random order that depends on their keys only; each
+    takes the slot's value of the next, and the last that of the first.
+    """
+    order = ranked(test.select(*keys, feat.as_array("features").alias("own"), "label"), F.xxhash64(F.lit("deal"), *keys), *keys, name="place")
+    n = order.count()
+    following = order.select((F.pmod(F.col("place") - 2, F.lit(max(n, 1))) + 1).alias("place"), F.col("own").alias("dealt"))
+    slots = F.explode(F.sequence(F.lit(0), F.lit(width - 1))).alias("slot")
+    each = order.join(following, "place").select("own", "dealt", "label", slots)
+    mixed = F.transform("own", lambda x, k: F.when(k == F.col("slot"), F.get("dealt", k)).otherwise(x))
+    return model.transform(each.select("slot", "label", array_to_vector(mixed).alias("features")))
+
+
+def permutation_importance(spark: SparkSession, tables_dir: str, features: list[str] | None = None, label: str = CLASS,
+                           preset: str = "lr_2", parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+    """How much ROC area a tuned model loses on the test rows when one column is shuffled.
+
+    By default the model uses all header columns but the pair key and the label.
+    """
+    if models.PRESETS[preset].model == "naive_bayes":
+        raise ValueError("naive Bayes needs scaled inputs and cannot be judged this way")
+    # All lists share the split, which the default lists fix.
+    split, labels, sets = wide_split(spark, tables_dir, {"chosen": features} if features else None, label)
+    columns = sets["chosen" if features else "all"]
+    prepared = assembled(split, LINE_KEY, [c.column for c in columns], labels)
+    try:
+        tuned = models.tune(preset, prepared, parallelism)
+        auc = metrics.summarize(tuned["scored"])["auc"]
+        scored = shuffled_scores(tuned["model"], prepared.part("test"), LINE_KEY, len(columns))
+        areas = metrics.roc_areas(scored.select("slot", models.class_one_score(tuned["preset"]).alias("score"), "label"), "slot")
+    finally:
+        prepared.release()
+    rows = [(c.position, c.name, auc, areas.get(k), None if auc is None else auc - areas[k]) for k, c in enumerate(columns)]
+    return spark.createDataFrame(rows, "position int, name string, auc double, shuffled_auc double, importance double")
+
+
 def store_contact_model(prepared: models.Prepared, tuned: dict, path: str, features=FEATURE_COLUMNS) -> None:
     """Store a tuned model with the dictionaries of its text features, ready to score typed rows."""
     if tuned["preset"].model == "naive_bayes":
@@ -364,16 +416,32 @@ def score_pairs(pairs: DataFrame, path: str, features=FEATURE_COLUMNS) -> DataFr
     return scored.select(*pairs.columns, F.col("_p").alias("probability"), (F.col("_p") > 0.5).cast("int").alias("prediction"))
 
 
-def predict_contacts(spark: SparkSession, tables_dir: str, preset: str = "lr_2", model_path: str | None = None) -> DataFrame:
-    """Tune a model on the narrow rows, store it, and predict for every current residue pair whether it is in contact."""
+def scored_contacts(spark: SparkSession, tables_dir: str, preset: str = "lr_2", model_path: str | None = None) -> DataFrame:
+    """The current pairs with ``probability`` and ``prediction`` of a model tuned on the narrow rows, which is stored."""
     path = model_path or scratch_path(spark, "contact-model")
     prepared = prepare_narrow(spark, tables_dir)
     try:
         store_contact_model(prepared, models.tune(preset, prepared, DEFAULT_PARALLELISM), path)
     finally:
         prepared.release()
-    scored = score_pairs(raw.current_pairs(spark, tables_dir), path)
-    return scored.select(*pairs_op.PAIR_KEY, "probability", "prediction")
+    return score_pairs(raw.current_pairs(spark, tables_dir), path)
+
+
+def predict_contacts(spark: SparkSession, tables_dir: str, preset: str = "lr_2", model_path: str | None = None) -> DataFrame:
+    """Tune a model on the narrow rows, store it, and predict for every current residue pair whether it is in contact."""
+    return scored_contacts(spark, tables_dir, preset, model_path).select(*pairs_op.PAIR_KEY, "probability", "prediction")
+
+
+def calibrate_contacts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted probabilities refitted to the contact shares of the labelled pairs."""
+    scored = materialize(scored_contacts(spark, tables_dir).select(*pairs_op.PAIR_KEY, "class", "probability"))
+    return contacts.calibrated(scored)
+
+
+def contact_precision(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chain and sequence distance, how many of the most likely pairs are real contacts."""
+    scored = materialize(scored_contacts(spark, tables_dir).select(*pairs_op.PAIR_KEY, "class", "probability"))
+    return contacts.top_precision(scored)
 
 
 # The grid as literal rows (preset, point, model, params), for checking the expansion.

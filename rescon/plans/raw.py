@@ -16,8 +16,12 @@ from rescon.names import FEATURE_COLUMNS, NARROW_COLUMNS
 from rescon.operators import pairs as pairs_op
 from rescon.operators.pair_table import merge_into
 from rescon.operators.metrics import information_gain
+from rescon.operators.drift import feature_drift as delivery_drift
+from rescon.operators.feature_choice import greedy_features
+from rescon.operators.type_audit import column_type_audit as audit_types
+from rescon.operators.type_audit import declared_types
 from rescon.plans import inputs
-from rescon.session import scratch_path
+from rescon.session import materialize, scratch_path
 from rescon.sources import header as hdr
 from rescon.sources import pair_lines as pl
 from rescon.sources.pair_lines import JUDGED_PAIR_LINES_SQL, pair_column_sql
@@ -77,6 +81,12 @@ def feature_null_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return pl.feature_null_counts(rows, columns)
 
 
+def column_type_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every header column's declared type against the narrowest type and the misfits that the data shows."""
+    attributes = hdr.attribute_table(read_table(spark, tables_dir, ATTRIBUTE_LINES))
+    return audit_types(inputs.pair_lines(spark, tables_dir), attributes)
+
+
 def select_features(spark: SparkSession, tables_dir: str, features: tuple[str, ...] = FEATURE_COLUMNS) -> DataFrame:
     """The chosen typed feature columns and the class of every parsed row."""
     rows, columns = inputs.pair_rows(spark, tables_dir)
@@ -126,6 +136,18 @@ def chain_families(spark: SparkSession, tables_dir: str, min_identity: float = 3
     return pairs_op.chain_families(pairs_op.keyed_rows(rows), links)
 
 
+def nonredundant_chains(spark: SparkSession, tables_dir: str, min_identity: float = 30.0, output_path: str | None = None) -> DataFrame:
+    """Thin out the chains until no two are close relatives, and write the kept chains' current pairs."""
+    pairs = materialize(current_pairs(spark, tables_dir))
+    sizes = materialize(pairs.groupBy("chain_id").agg(F.count(F.lit(1)).alias("pairs")))
+    links = chain_links(read_table(spark, tables_dir, SIMILARITY_LINES), min_identity)
+    chains = materialize(pairs_op.nonredundant_chains(sizes, links))
+    pairs.join(chains.where("kept").select("chain_id"), "chain_id", "left_semi").select(pairs.columns).write.parquet(
+        output_path or scratch_path(spark, "nonredundant-pairs")
+    )
+    return chains
+
+
 def feature_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many bits each column of the wide data tells about the class of the current pairs."""
     rows, columns = current_wide_pairs(spark, tables_dir)
@@ -133,6 +155,26 @@ def feature_relevance(spark: SparkSession, tables_dir: str) -> DataFrame:
     return information_gain(rows.where(F.col("class").isin(0, 1)), [(c.position, c.name, c.column) for c in asked])
 
 
+def greedy_feature_set(spark: SparkSession, tables_dir: str, rounds: int = 6) -> DataFrame:
+    """The few columns of the wide data that together tell most about the class of the current pairs."""
+    rows, columns = current_wide_pairs(spark, tables_dir)
+    asked = [c for c in columns if c.column not in (*pairs_op.PAIR_KEY, "class")]
+    # Stored before the filter, which would otherwise parse all columns in one expression.
+    parsed = materialize(rows.select("class", *(c.column for c in asked)))
+    return greedy_features(parsed, [(c.position, c.name, c.column) for c in asked], rounds=rounds)
+
+
+def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every delivery and column, how far the values stray from all other deliveries."""
+    lines, columns = inputs.pair_lines(spark, tables_dir), inputs.header(spark, tables_dir)
+    types = declared_types(hdr.attribute_table(read_table(spark, tables_dir, ATTRIBUTE_LINES)))
+    numbers = {r["position"] for r in types.where("widest < 2").select("position").collect()}
+    asked = [c for c in columns if c.column not in (*pairs_op.PAIR_KEY, "class")]
+    once = lines.dropDuplicates(["file", "line_no", "landed"])
+    rows = pl.good_rows(pl.judge_pair_lines(once, columns))
+    return delivery_drift(rows, lines, [(c.position, c.name, c.column, c.position in numbers) for c in asked])
+
+
 def pair_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Residue pairs delivered more than once whose versions carry both class 0 and class 1."""
     rows, _ = inputs.pair_rows(spark, tables_dir)
@@ -300,3 +342,56 @@ g AS (SELECT position, CAST(sum(n) FILTER (WHERE NOT part) AS BIGINT) AS rows,
 SELECT h.position, h.name, coalesce(g.rows, 0) AS rows, CASE WHEN g.gain < 1e-12 THEN 0 ELSE g.gain END AS gain
 FROM hdr h LEFT JOIN g USING (position) WHERE h.name NOT IN ('chain_id', 'res_i', 'res_j', 'class')
 """
+
+COLUMN_TYPE_AUDIT_SQL = rf"""
+WITH {JUDGED_PAIR_LINES_SQL},
+a AS (SELECT CAST(row_number() OVER (ORDER BY line_no) AS INTEGER) AS position,
+             trim(regexp_extract(txt, '^\S+\s+\S+\s*(.*)$', 1), ' ' || chr(9) || chr(13)) AS declared
+      FROM (SELECT line_no, ltrim(line, ' ' || chr(9) || chr(13)) AS txt FROM attribute_lines)
+      WHERE regexp_matches(lower(txt), '^@attribute\s')),
+d AS (SELECT *, regexp_extract(declared, '^(integer|real)', 1) AS base,
+             TRY_CAST(regexp_extract(declared, '\[\s*([^,\s]+)', 1) AS DOUBLE) AS lo,
+             TRY_CAST(regexp_extract(declared, ',\s*([^\]\s]+)\s*\]', 1) AS DOUBLE) AS hi,
+             CASE WHEN starts_with(declared, '{{') THEN string_split(trim(declared, '{{}}'), ',') END AS members FROM a),
+v AS (SELECT h.position, j.vals[h.position] AS value FROM hdr h CROSS JOIN judged j, k
+      WHERE NOT j.blank AND j.fields = k.width AND j.vals[h.position] IS NOT NULL),
+t AS (SELECT position, value, CASE WHEN regexp_full_match(value, '[+-]?[0-9]+') AND TRY_CAST(value AS INTEGER) IS NOT NULL THEN 0
+                                   WHEN regexp_full_match(value, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)') THEN 1 ELSE 2 END AS kind FROM v),
+m AS (SELECT t.*, (base = 'integer' AND kind > 0) OR (base = 'real' AND kind > 1)
+                  OR coalesce(TRY_CAST(value AS DOUBLE) < lo OR TRY_CAST(value AS DOUBLE) > hi, false)
+                  OR coalesce(NOT list_contains(members, value), false) AS misfit
+      FROM t JOIN d USING (position)),
+g AS (SELECT position, count(*) AS filled, max(kind) AS kind, count(*) FILTER (WHERE misfit) AS misfits,
+             min(value) FILTER (WHERE misfit) AS example FROM m GROUP BY position)
+SELECT hdr.position, hdr.name, d.declared, coalesce(filled, 0) AS filled,
+       CASE g.kind WHEN 0 THEN 'integer' WHEN 1 THEN 'real' WHEN 2 THEN 'text' END AS narrowest, coalesce(misfits, 0) AS misfits, example
+FROM hdr JOIN d USING (position) LEFT JOIN g USING (position)
+"""
+
+FEATURE_DRIFT_SQL = f"""
+WITH {JUDGED_PAIR_LINES_SQL},
+d AS (SELECT DISTINCT file, landed FROM judged),
+once AS (SELECT DISTINCT ON (file, line_no, landed) file, landed, vals FROM judged WHERE status = 'good'),
+c AS (SELECT position, name, kind <> 'string' AS is_number FROM hdr WHERE name NOT IN ('chain_id', 'res_i', 'res_j', 'class')),
+v AS (SELECT file, landed, position, is_number, vals[position] AS t,
+             CASE WHEN is_number THEN CAST(vals[position] AS DOUBLE) + 0.0 END AS x
+      FROM once CROSS JOIN c WHERE vals[position] IS NOT NULL),
+n AS (SELECT file, landed, position, is_number, x, CASE WHEN NOT is_number THEN t END AS t, count(*) AS n FROM v GROUP BY ALL),
+u AS (SELECT position, is_number, x, t, sum(n) AS every FROM n GROUP BY ALL),
+f AS (SELECT d.file, d.landed, c.position, c.name, c.is_number,
+             (SELECT count(*) FROM once o WHERE o.file = d.file AND o.landed = d.landed) AS rows,
+             coalesce((SELECT sum(n.n) FROM n WHERE n.file = d.file AND n.landed = d.landed AND n.position = c.position), 0) AS filled,
+             coalesce((SELECT sum(u.every) FROM u WHERE u.position = c.position), 0) AS total
+      FROM d CROSS JOIN c),
+g AS (SELECT f.file, f.landed, f.position, f.is_number, u.x, coalesce(n.n, 0) / f.filled AS own,
+             (u.every - coalesce(n.n, 0)) / (f.total - f.filled) AS rest
+      FROM f JOIN u USING (position) LEFT JOIN n ON n.file = f.file AND n.landed = f.landed AND n.position = f.position
+                                                AND n.x IS NOT DISTINCT FROM u.x AND n.t IS NOT DISTINCT FROM u.t
+      WHERE f.filled > 0 AND f.total > f.filled),
+s AS (SELECT *, abs(sum(own - rest) OVER (PARTITION BY file, landed, position ORDER BY x)) AS step FROM g),
+e AS (SELECT file, landed, position, CASE WHEN any_value(is_number) THEN max(step) ELSE sum(abs(own - rest)) / 2 END AS gap
+      FROM s GROUP BY ALL)
+SELECT f.file, f.landed, f.position, f.name, f.rows, CAST(f.filled AS BIGINT) AS filled,
+       CAST(f.total - f.filled AS BIGINT) AS rest_filled, e.gap
+FROM f LEFT JOIN e USING (file, landed, position)
+"""

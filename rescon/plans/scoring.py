@@ -15,7 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rescon.operators import metrics
+from rescon.operators import intervals, metrics
 from rescon.plans import inputs
 from rescon.plans import narrow as narrow_plans
 from rescon.plans.narrow import _ASSEMBLED
@@ -80,6 +80,11 @@ def auc_roc(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics.auc_roc(standin_scores(spark, tables_dir))
 
 
+def metric_intervals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Accuracy, F1, recall and ROC area with 95% intervals."""
+    return intervals.metric_intervals(standin_scores(spark, tables_dir))
+
+
 def auc_roc_binned(spark: SparkSession, tables_dir: str) -> DataFrame:
     """ROC area from a curve of at most 1,000 score thresholds."""
     return metrics.auc_roc_binned(standin_scores(spark, tables_dir), buckets=1000)

@@ -42,7 +42,7 @@ def _unquote(token):
 
 
 def attribute_table(attribute_lines: DataFrame) -> DataFrame:
-    """``(position, name, kind)`` of every attribute line, in line order."""
+    """``(position, name, kind, declared)`` of every attribute line, in line order; ``declared`` is the type as written."""
     text = F.regexp_replace(F.col("line"), r"^[ \t\r]+", "")
     tokens = F.split(text, SEPARATORS)
     rest = F.regexp_extract(text, r"^[^ \t\r]+[ \t\r]+[^ \t\r]+[ \t\r]*(.*)$", 1)
@@ -58,12 +58,13 @@ def attribute_table(attribute_lines: DataFrame) -> DataFrame:
         F.lower(F.try_element_at(tokens, F.lit(1))).alias("first"),
         _unquote(F.try_element_at(tokens, F.lit(2))).alias("name"),
         kind.alias("kind"),
+        F.btrim(rest, F.lit(" \t\r")).alias("declared"),
     ).where(F.col("first") == "@attribute")
     # The header is a fixed-size file of about a hundred lines: one ordered
     # window over it is cheap.
     order = Window.orderBy("line_no")
     return attrs.select(
-        F.row_number().over(order).cast("int").alias("position"), "name", "kind"
+        F.row_number().over(order).cast("int").alias("position"), "name", "kind", "declared"
     )
 
 

@@ -22,6 +22,8 @@ CASES = [
     ("chain_split", raw.chain_split, raw.CHAIN_SPLIT_SQL),
     ("pair_label_conflicts", raw.pair_label_conflicts, raw.PAIR_LABEL_CONFLICTS_SQL),
     ("pair_class_drift", raw.pair_class_drift, raw.PAIR_CLASS_DRIFT_SQL),
+    ("column_type_audit", raw.column_type_audit, raw.COLUMN_TYPE_AUDIT_SQL),
+    ("feature_drift", raw.feature_drift, raw.FEATURE_DRIFT_SQL),
     ("feature_relevance", raw.feature_relevance, raw.FEATURE_RELEVANCE_SQL),
     ("extract_features", extract.extract_features, raw.EXTRACT_FEATURES_SQL),
     ("scan_narrow_lines", narrow.scan_narrow_lines, narrow.SCAN_NARROW_LINES_SQL),
