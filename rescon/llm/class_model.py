@@ -14,7 +14,10 @@ word costs one row a block, not one an occurrence.
 
 Tokens are lower-case (A-Z) words and an end after each text, which also stands
 before the first word.  A null text counts as empty and has its end only.
-Words that the training part lacks share one probability, that of words met once.
+Words that the training part lacks share one probability, that of words met once,
+by their spelling: each byte follows the two before it as in those words.
+
+Blocks of texts hold about as many bytes at every size of the corpus.
 """
 
 from __future__ import annotations
@@ -27,8 +30,10 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rescon.llm.contamination import stored
+from rescon.llm.substrings import BLOCK_BYTES
 from rescon.llm.texts import LOWER, utf8
 
 #: The end of a text; no word is empty.
@@ -257,13 +262,44 @@ def class_moves(paths: DataFrame, n_classes: int) -> np.ndarray:
     return sums.reshape(size, size)
 
 
-def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n_classes: int = 32) -> DataFrame:
+def _steps(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Every step from byte to byte in the words' spelling, and the word it is in.
+
+    Number 256 stands at both ends.  A step also holds the last five bits of the byte before both.
+    """
+    lengths = np.fromiter(map(len, words), np.int64, len(words))
+    spelled = np.full(lengths.sum() + len(words) + 1, 256)
+    spelled[np.arange(lengths.sum()) + np.repeat(np.arange(len(words)), lengths) + 1] = np.frombuffer(b"".join(words), np.uint8)
+    earlier = np.where(spelled[:-1] == 256, 256, np.roll(spelled, 1)[:-1]) % 32
+    return (earlier * 257 + spelled[:-1]) * 257 + spelled[1:], np.repeat(np.arange(len(words)), lengths + 1)
+
+
+def spelling(words: DataFrame) -> np.ndarray:
+    """The log10 probability of each step from byte to byte, from a column of different words."""
+    size = 32 * 257 * 257
+
+    def count(batches):
+        for batch in batches:
+            step, n = np.unique(_steps(batch.column(0).to_pylist())[0], return_counts=True)
+            yield pa.RecordBatch.from_pydict({"step": step, "n": n})
+
+    met = words.mapInArrow(count, "step bigint, n bigint").groupBy("step").agg(F.sum("n").alias("n")).toArrow()  # at most ``size`` rows
+    sums = np.zeros(size)
+    sums[met["step"].to_numpy()] = met["n"].to_numpy()
+    table = sums.reshape(32, 257, 257)
+    pairs = table.sum(0) + 0.1
+    pairs /= pairs.sum(1, keepdims=True)
+    return np.log10((table + 2 * pairs) / (table.sum(2, keepdims=True) + 2)).ravel()
+
+
+def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n_classes: int | None = None) -> DataFrame:
     """Score all texts with a model of those whose ``train`` column is true.
 
     Clusters as many words as the square root of the number of training tokens,
-    ``n_frequent`` at least, into at most 255 classes.
+    ``n_frequent`` at least, into as many classes as the square root of that
+    number (255 at most) unless told otherwise.
 
-    Returns the other columns with ``n_tokens``, ``n_known`` (tokens met in
+    Returns the other columns, less those that a new one replaces, with ``n_tokens``, ``n_known`` (tokens met in
     training), ``train_tokens``, ``base_score`` (log10 probability by single
     words) and ``score`` (by the class model).
     """
@@ -276,6 +312,8 @@ def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n
     top = counts.where(~is_end).orderBy(F.desc("n"), "word").limit(max(n_frequent, math.isqrt(total))).collect()
     top = [(END, sum(r["n"] for r in counts.where(is_end).collect())), *((bytes(r["word"]), r["n"]) for r in top)]
     number = {w: k for k, (w, _) in enumerate(top)}
+    n_classes = n_classes or min(255, math.isqrt(len(top)))
+    spelled = spelling(counts.where("n = 1").select("word"))
     bigrams = stored(word_bigrams(texts, number), "bigrams")
     classes, follows = corpus_classes(bigrams, len(top) + 1, min(len(top), n_frequent + 1), n_classes)
     class_of = dict(zip(number, classes.tolist()))
@@ -288,10 +326,11 @@ def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n
         class_size[r["class"]] = r["n"]
     base_total = np.log10(total + 0.1 * (different + 1))
 
-    others = [c for c in docs.columns if c not in ("text", train)]
-    n_blocks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    block = F.pmod(F.xxhash64("text", *others[:1]), F.lit(n_blocks)).alias("block")
-    row = F.struct(*others).alias("row")
+    added = StructType().add("n_tokens", "long").add("n_known", "long").add("train_tokens", "long").add("base_score", "double")
+    others = [c for c in docs.columns if c not in ("text", train, "score", *added.names)]
+    n_blocks = (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
+    block = F.pmod(F.xxhash64("text", *(F.col(f"`{c}`") for c in others[:1])), F.lit(n_blocks)).alias("block")
+    row = F.struct(*(F.col(f"`{c}`") for c in others)).alias("row")
     blocks = docs.select(block, row, F.col(train).alias("train"), utf8().alias("text")).repartition(n_blocks, "block")
 
     def ask(table: pa.Table) -> pa.Table:
@@ -306,19 +345,21 @@ def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n
         own = np.append(known["class"].to_numpy(), n_classes)
         base = np.log10(n + 0.1) - base_total
         share = np.where(n > 0, np.log10(np.maximum(n, 1) / class_size[own]) + np.log10(1 - unseen), np.log10(unseen))
+        new = [w for w in {w for text in table["text"].to_pylist() for w in _tokens(text)} if w not in number]
+        step, word = _steps(new)
+        costs = dict(zip(new, np.bincount(word, spelled[step], len(new)).tolist()))
         rows = []
         for text in table["text"].to_pylist():
-            at = np.array([number.get(w, -1) for w in _tokens(text)])
+            tokens = _tokens(text)
+            at = np.array([number.get(w, -1) for w in tokens])
+            unknown = sum(costs[tokens[k]] for k in np.flatnonzero(at < 0))
             path = np.append(class_of[END], own[at]).astype(np.uint8).tobytes()
-            rows.append((len(at), int((at >= 0).sum()), total, float(base[at].sum()), float(share[at].sum()), path))
+            rows.append((len(at), int((at >= 0).sum()), total, float(base[at].sum()), float(share[at].sum() + unknown), path))
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "shares", "path"]
         return pa.table({"row": table["row"], "train": table["train"], **{k: list(v) for k, v in zip(names, zip(*rows))}})
 
     asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, word binary").join(words, "word")
-    schema = (
-        f"row {blocks.schema['row'].dataType.simpleString()}, train boolean, n_tokens bigint, n_known bigint, "
-        "train_tokens bigint, base_score double, shares double, path binary"
-    )
+    schema = StructType([blocks.schema["row"], blocks.schema["train"], *added.fields]).add("shares", "double").add("path", "binary")
     found = stored(blocks.groupBy("block").cogroup(asked.groupBy("block")).applyInArrow(look_up, schema), "class-paths")
 
     follows = class_moves(found.where("train").select("path"), n_classes)[:, :n_classes]

@@ -9,6 +9,7 @@ import zlib
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rescon.llm import class_model, contamination, html_text, packing, quality_classifier, quality_rules
 from rescon.llm import separators, simhash, substrings, url_filters
@@ -164,6 +165,24 @@ def test_class_model_scores(docs):
         assert r.base_score == pytest.approx(base) and r.score <= 0
 
 
+def test_class_model_probabilities_add_up(spark):
+    """With one class, the words of a made-up training text and all unknown ones share the whole probability."""
+    words = ["one", "two", "two", "three"]
+    texts = [(" ".join(words), True), *((w, False) for w in sorted(set(words))), ("", False), ("xqz", False), ("twe", False)]
+    schema = StructType().add("text", "string").add("train", "boolean").add("n_tokens", "string").add("id", "string", False)
+    rows = class_model.score_texts(spark.createDataFrame([(*t, "old", t[0]) for t in texts], schema), n_frequent=4, n_classes=1).collect()
+    score = {r.id: r.score for r in rows}
+    after_end = {w: 10 ** (score[w] - score[""]) for w in score}
+    known = sum(after_end[w] for w in set(words)) + 10 ** score[""]
+    steps, word = class_model._steps([b"xqz", b"twe"])
+    costs = class_model.spelling(spark.createDataFrame([(bytearray(b"one"),), (bytearray(b"three"),), (bytearray(),)], "word binary"))
+    assert (10 ** costs.reshape(-1, 257)).sum(1) == pytest.approx(1)
+    for w, cost in zip(("xqz", "twe"), np.bincount(word, costs[steps])):
+        assert known + after_end[w] / 10**cost == pytest.approx(1)
+    assert after_end["xqz"] < after_end["twe"] < 0.01 * after_end["one"]
+    assert {r.n_tokens for r in rows} == {1, 2, 5}
+
+
 def test_class_model_context_is_the_word_just_before(spark):
     """Texts made up for the test: what follows "r" is as likely whatever stands before it."""
     texts = [("a w a w a w r w", True), ("b v b v b v r", True)] * 5 + [(t, False) for t in ("a r w", "a r", "b r w", "b r")]
