@@ -3,13 +3,17 @@
 Paragraphs earn points for their length and their commas and pass them to their
 ancestors, less the farther up; an element's score is discounted by the share of
 its text that stands in links.  The best-scored container holds the article and
-is kept whole.  Of the rest of the page only groups of links go, as menus that
-nothing marks.  Menus, headers, footers, sidebars, notices, adverts, forms and
+is kept whole.  Beside it and the elements around it stay paragraphs, headings,
+lists and tables, and containers with a fifth of its score or more, but no groups
+of links.  Menus, headers, footers, sidebars, notices, adverts, forms and
 reader comments are left out before that, known by their element or by words in
 their class, id or role.
 
 A null or empty page has an empty text.  Unclosed and misplaced tags are
-tolerated as browsers do: an end tag closes the nearest open element of its name.
+tolerated as browsers do: an end tag closes the nearest open element of its name,
+quotes count only where they begin an attribute's value, a tag that never ends
+takes the rest of the page, and elements nest 512 deep at most.  The time a page
+takes grows in proportion to its length.
 """
 
 from __future__ import annotations
@@ -21,7 +25,9 @@ from pyspark.sql import DataFrame
 
 from rescon.llm.texts import with_text_columns
 
-_MARKUP = re.compile(r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*(?:>|\Z)", re.DOTALL)
+_MARKUP = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(/?)([a-zA-Z][^\s/>]*+)((?:[^>=]++|=\s*+(?:\"[^\"]*+\"|'[^']*+')|=)*+)(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.DOTALL
+)
 _ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>]+)))?")
 
 #: Elements whose content is never page text, up to their end tag.
@@ -59,13 +65,19 @@ _WORDS = re.compile(r"[a-z]+")
 ARTICLE = {"html", "body", "article", "main"}
 #: Parts of an article that never stand for the whole.  A table's cell may: some pages are laid out as a table.
 PARTS = {"p", "blockquote", "pre", "figure", "ul", "ol", "li", "dl", "dt", "dd", "table", "thead", "tbody", "tfoot", "tr"}
+#: Elements that stay beside the article whatever their score.
+BESIDE = PARTS | {"h1", "h2", "h3", "h4", "h5", "h6", "hgroup", "header"}
+DEEPEST = 512
+#: A container beside the article belongs to it from this share of its score on.
+SIBLING_SHARE = 0.2
 
 
 class Element:
-    __slots__ = ("name", "parent", "gone", "score", "length", "linked", "links", "children")
+    __slots__ = ("name", "parent", "gone", "depth", "score", "length", "linked", "links", "children", "kept")
 
     def __init__(self, name: str, parent: Element | None, gone: bool = False):
-        self.name, self.parent, self.gone = name, parent, gone
+        self.name, self.parent, self.gone, self.kept = name, parent, gone, False
+        self.depth = parent.depth + 1 if parent else 0
         self.score = self.length = self.linked = self.links = 0.0
         self.children: list[Element] = []
 
@@ -123,7 +135,7 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
             end_block()
             block = holder
 
-    in_link = False
+    in_link, unended = False, set()
     while at < len(html):
         tag = _MARKUP.search(html, at)
         text = html[at : tag.start() if tag else len(html)]
@@ -157,12 +169,14 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
                 while here.name in ENDED_BY.get(name, ()):
                     here = here.parent
                 if here.gone or attributes and _unwanted(name, attributes, here):
-                    here = Element(name, here, True)
+                    here = Element(name, here if here.depth < DEEPEST else here.parent, True)
             continue
         if not close and name in RAW:
             if name in ("svg", "math") and attributes.endswith("/"):
                 continue
-            end = re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
+            end = None if name in unended else re.compile(rf"</{re.escape(name)}\s*>", re.IGNORECASE).search(html, at)
+            if not end:
+                unended.add(name)
             if end or name in ENDLESS:
                 at = end.end() if end else len(html)
             continue
@@ -175,6 +189,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
         else:
             while block.name == "p" or block.name in ENDED_BY.get(name, ()):
                 move(block.parent)
+            if here.depth >= DEEPEST:
+                here = here.parent
             new = Element(name, here, here.gone or _unwanted(name, attributes, here))
             here.children.append(new)
             move(new)
@@ -182,8 +198,8 @@ def _parse(html: str) -> tuple[Element, list[tuple[Element, str]]]:
     return root, blocks
 
 
-def _total(element: Element) -> None:
-    """Add up text lengths and links from the leaves to the root, without recursion."""
+def _total(element: Element) -> list[Element]:
+    """Add up text lengths and links from the leaves to the root; returns all elements, parents first."""
     order = [element]
     for x in order:
         order.extend(x.children)
@@ -192,6 +208,7 @@ def _total(element: Element) -> None:
             x.parent.length += x.length
             x.parent.linked += x.linked
             x.parent.links += x.links
+    return order
 
 
 def _worth(element: Element) -> float:
@@ -207,7 +224,7 @@ def main_text(html: str) -> str:
     root, blocks = _parse(html)
     if not blocks:
         return ""
-    _total(root)
+    elements = _total(root)
     scored: dict[int, Element] = {}
     for element, text in blocks:
         points = 1 + text.count(",") + min(len(text) / 100, 3)
@@ -223,18 +240,17 @@ def main_text(html: str) -> str:
     while above := above.parent:  # an article's part stands for the whole article
         if above.name in ("article", "main"):
             best = above
-    around = set()
-    above = best
+    around, above = set(), best.parent
     while above:
         around.add(id(above))
         above = above.parent
-    chosen = []
-    for element, text in blocks:
-        while id(element) not in around and not _is_menu(element):
-            element = element.parent
-        if id(element) in around:
-            chosen.append(text)
-    return "\n".join(chosen)
+    least = SIBLING_SHARE * _worth(best)
+    for x in elements:
+        if id(x) in around or x is best:
+            x.kept = True
+        elif not _is_menu(x):
+            x.kept = x.parent.kept and (id(x.parent) not in around or x.name in BESIDE or _worth(x) >= least)
+    return "\n".join(text for element, text in blocks if element.kept)
 
 
 def page_texts(pages: DataFrame, html: str = "html") -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 import re
+import time
 import zlib
 
 import numpy as np
@@ -283,6 +284,31 @@ def test_names_that_only_resemble_unwanted_ones_drop_nothing():
     assert html_text.main_text(f"<svg/><p>{text}</p><svg><text>No</text></svg><p>End.</p>") == f"{text}\nEnd."
 
 
+def test_quotes_count_only_where_a_value_begins():
+    """Made-up markup with stray quotes."""
+    assert html_text.main_text("<img alt='Tom's house'><p>It is here.</p><p>They don't know.</p>") == "It is here.\nThey don't know."
+    assert html_text.main_text('<p class="a"">First one.</p><p title = "a > b">Second.</p><p a=b"c>Third.') == "First one.\nSecond.\nThird."
+    assert html_text.main_text("<p>Whole.</p><p title='it never ends") == "Whole."
+
+
+def test_plain_containers_after_the_article_go():
+    """A made-up page on which only scores tell the article."""
+    prose = "".join(f"<p>Paragraph {k}, with commas, goes on and on, as those of an article do.</p>" for k in range(5))
+    page = f"<body><h1>Title</h1><div>{prose}</div><div>12 High Street</div><div>Buy two, pay one!</div></body>"
+    got = html_text.main_text(page).split("\n")
+    assert got[0] == "Title" and len(got) == 6
+
+
+def test_long_broken_pages_take_linear_time():
+    """A megabyte each of made-up broken or deeply nested markup."""
+    n = 1 << 20
+    pages = ['<p class="x>word ', "<div>word ", "<a <b ", "<span class=share>a</b>", "</p>x<div>", "<header>a", "<svg>a", "<p a='", "<!-- ", "<li a=\"b'>x"]
+    start = time.process_time()
+    for part in pages:
+        html_text.main_text(part * (n // len(part)))
+    assert time.process_time() - start < 10 * len(pages)
+
+
 def test_operators_take_empty_tables(spark, docs):
     none = docs.where("false")
     assert substrings.remove_repeats(none, sketch_bits=10).count() == 0
