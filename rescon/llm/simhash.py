@@ -197,6 +197,10 @@ def near_duplicates(docs: DataFrame, words: int = 3, distance: int = 2) -> DataF
 
 
 def keep_first(docs: DataFrame, words: int = 3, distance: int = 2) -> DataFrame:
-    """The documents without those that have a near duplicate with a smaller id; rows without an id stay."""
+    """The documents without those that have a near duplicate with a smaller id.
+
+    Rows without an id stay.  Rows that share an id are one document: all go if
+    one of them has such a duplicate, else all stay.
+    """
     later = near_duplicates(docs, words, distance).where("doc_id > component_id").select("doc_id")
     return docs.join(later.distinct(), "doc_id", "left_anti").select(docs.columns)

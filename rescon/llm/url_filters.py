@@ -101,14 +101,14 @@ def judge_urls(pages: DataFrame, rules: list[Rule], url: str = "url") -> DataFra
     fits = tokens.join(index, "token").where(F.regexp(F.col("place"), F.col("pattern")))
     site, allows = F.col("kind") == SITE, F.col("action") == "allow"
     order = F.struct("kind", F.when(site, F.length("rule")).otherwise(0), allows, "rule")
-    best = fits.groupBy("host", "path").agg(F.max_by(F.struct("rule", "action", "kind"), order).alias("best"))
+    best = fits.groupBy("host", "path").agg(F.max_by(F.struct("rule", "action", "kind"), order).alias("__best"))
     judged = pages.drop("host", "path", "rule", "verdict", "matched").withColumn("__url", F.col(url))
     judged = judged.withColumns({"host": host, "path": path}).drop("__url").join(best, ["host", "path"], "left")
     return judged.select(
         *(c for c in pages.columns if c not in ("host", "path", "rule", "verdict", "matched")),
         "host",
         "path",
-        F.when(F.col("best.kind") == SITE, F.col("best.rule")).alias("rule"),
-        F.coalesce("best.action", F.lit("allow")).alias("verdict"),
-        F.col("best.rule").alias("matched"),
+        F.when(F.col("__best.kind") == SITE, F.col("__best.rule")).alias("rule"),
+        F.coalesce("__best.action", F.lit("allow")).alias("verdict"),
+        F.col("__best.rule").alias("matched"),
     )

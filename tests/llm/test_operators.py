@@ -237,6 +237,19 @@ def test_url_rules(spark):
     assert {r.url: (r.host, r.path, r.rule, r.verdict) for r in got} == urls
 
 
+def test_indexed_rules_decide_as_all_rules_would(spark):
+    """Every rule is run on every made-up URL for comparison."""
+    hosts = ["net", "example.net", "a.example.net", "example.com", "myexample.com", "casino.org", "fr.org", "best-poker.net"]
+    paths = ["", "/", "/en", "/en/", "/en/x", "/de/poker", "/DE/", "/fr/jackpot.html", "/casinos"]
+    rules = [url_filters.site_rule(s, a) for s, a in (("net/", "block"), ("example.net/en/", "allow"), ("example.com/de/", "block"), ("org/fr/", "allow"), ("org", "block"))]
+    rules += [url_filters.word_rule(w) for w in url_filters.BLOCKED_WORDS]
+    pages = spark.createDataFrame([(f"http://{h}{p}", "kept", p) for h in hosts for p in paths], "url string, best string, token string")
+    for row in url_filters.judge_urls(pages, rules).collect():
+        fits = [r for r in rules if re.search(r.pattern, row.host + row.path)]
+        best = max(fits, key=lambda r: (r.kind, len(r.name) * r.kind, r.action == "allow" and r.kind == 1, r.name), default=None)
+        assert (row.matched, row.verdict, row.best) == (best and best.name, best.action if best else "allow", "kept")
+
+
 def test_main_text():
     page = """<body class="has-sidebar"><header><h1>Site</h1></header><nav><a href="/">Home</a></nav><div class="story"><h2>Title &eacute;</h2>
     <p>First one, with   commas, and <b>text</b> that goes on for some time.<p>Second one.<ul><li>item<li>item <i>two</i></ul></div>
