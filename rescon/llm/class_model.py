@@ -33,9 +33,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from rescon.llm.contamination import stored
-from rescon.llm.substrings import BLOCK_BYTES
 from rescon.llm.texts import LOWER, utf8
 
+#: Text that one task scores at a time; a longer text is a block of its own.
+BLOCK_BYTES = 12 << 20
 #: The end of a text; no word is empty.
 END = b""
 

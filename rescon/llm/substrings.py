@@ -38,7 +38,7 @@ from pyspark.sql.types import StructType
 from rescon.llm.texts import covered, release_memory, utf8
 
 #: Text that one task handles at a time; a longer document is a block of its own.
-BLOCK_BYTES = 12 << 20
+BLOCK_BYTES = 24 << 20
 
 _CHUNK = 1 << 20
 _LAST_ID = np.iinfo(np.int64).max
