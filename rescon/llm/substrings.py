@@ -9,8 +9,10 @@ also begin somewhere in a document with a smaller id are removed.
    96-bit digest of their words.  A block of documents sends each such window
    once, however often it repeats there, so a passage that a third of all
    documents share arrives once a block.
-3. Each block learns which of its windows begin in an earlier document elsewhere
-   and removes them.
+   Windows travel in arrays, one for each range of digests; a task
+   compares one range of all blocks.
+3. Each block gets one bit for each window that it sent, whether an earlier document
+   elsewhere holds it, and removes those.
 
 Blocks hold about ``BLOCK_BYTES`` of text, however large the corpus is.  The
 sketch has a fixed size.  When a corpus fills it, more windows are grouped
@@ -123,6 +125,16 @@ class Sketch:
         return found
 
 
+def _planes(numbers: np.ndarray) -> bytes:
+    """The numbers' first bytes, then their second bytes and so on, so that bytes that hardly vary compress well."""
+    return numbers.view(np.uint8).reshape(len(numbers), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    """The numbers that ``_planes`` wrote."""
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _pack(bitmap: np.ndarray) -> bytes:
     return pa.compress(bitmap.tobytes(), codec="zstd", asbytes=True)
 
@@ -206,21 +218,41 @@ def remove_repeats(docs: DataFrame, width: int = 13, sketch_bits: int = 28) -> D
         at = order[new]
         return texts, np.concatenate(counts), which, text, word, at, one[at], two[at]
 
+    def bounds_of(one: np.ndarray) -> np.ndarray:
+        """Where each of ``n_blocks`` equal ranges of digests begins in sorted digests, and the end."""
+        ranges = (one >> np.uint64(32)) * np.uint64(n_blocks) >> np.uint64(32)
+        return np.searchsorted(ranges, np.arange(n_blocks + 1, dtype=np.uint64))
+
     def offer(table: pa.Table) -> pa.Table:
         table = table.sort_by("id")
         _, _, _, text, _, at, one, two = windows(table)
-        ids = table.column("id").to_numpy()[text[at]]
-        place = (table["block"][0].as_py() << 32) + np.arange(len(at))
-        return pa.table({"one": one.view(np.int64), "two": (two >> np.uint64(32)).astype(np.uint32).view(np.int32), "place": place, "id": ids})
-
-    def finish(table: pa.Table, earlier: pa.Table) -> pa.Table:
+        ids, two, bounds = table.column("id").to_numpy()[text[at]], (two >> np.uint64(32)).astype(np.uint32), bounds_of(one)
+        held = np.flatnonzero(bounds[1:] > bounds[:-1])
+        parts = [slice(bounds[k], bounds[k + 1]) for k in held]
+        columns = {name: pa.array([_planes(x[p]) for p in parts], pa.binary()) for name, x in (("one", one), ("two", two), ("id", ids))}
+        return pa.table({"part": held, "block": np.full(len(held), table["block"][0].as_py())} | columns)
+
+    def compare(table: pa.Table) -> pa.Table:
+        """For the windows of each row, bits that say whether a document with a smaller id holds them too."""
+        kinds = {"one": np.uint64, "two": np.uint32, "id": np.int64}
+        one, two, ids = (np.concatenate([_numbers(x, kind) for x in table[c].to_pylist()]) for c, kind in kinds.items())
+        order = np.lexsort((ids, two, one))
+        one, two, ids = one[order], two[order], ids[order]
+        new = np.r_[True, (one[1:] != one[:-1]) | (two[1:] != two[:-1])]
+        late = np.empty(len(order), bool)
+        late[order] = ids > ids[new][np.cumsum(new) - 1]
+        ends = np.cumsum(pc.binary_length(table["two"]).to_numpy() // 4)
+        bits = [np.packbits(x).tobytes() for x in np.split(late, ends[:-1])]
+        return pa.table({"block": table["block"], "part": table["part"], "late": pa.array(bits, pa.binary())})
+
+    def finish(table: pa.Table, compared: pa.Table) -> pa.Table:
         table = table.sort_by("id")
-        texts, n_words, which, text, word, at, _, _ = windows(table)
-        ids = table.column("id").to_numpy()
-        least = ids[text[at]]
-        if earlier.num_rows:
-            least[earlier["place"].to_numpy() & 0xFFFFFFFF] = earlier["least"].to_numpy()
-        repeats = ids[text] > least[which]
+        texts, n_words, which, text, word, at, one, _ = windows(table)
+        ids, bounds, late = table.column("id").to_numpy(), bounds_of(one), np.zeros(len(at), bool)
+        for part, bits in zip(compared["part"].to_pylist(), compared["late"].to_pylist()):
+            begin, end = bounds[part], bounds[part + 1]
+            late[begin:end] = np.unpackbits(np.frombuffer(bits, np.uint8), count=end - begin)
+        repeats = late[which] | (ids[text] > ids[text[at]][which])
         text, word = text[repeats], word[repeats]
         kept, removed = [], np.zeros(len(texts), np.int64)
         bounds = np.searchsorted(text, np.arange(len(texts) + 1))
@@ -236,12 +268,10 @@ def remove_repeats(docs: DataFrame, width: int = 13, sketch_bits: int = 28) -> D
         release_memory()
         return result
 
-    offers = blocks.groupBy("block").applyInArrow(offer, "one bigint, two int, place bigint, id bigint")
-    # A window has at most one row from each block.
-    least = F.min("id").over(Window.partitionBy("one", "two")).alias("least")
-    earlier = offers.select("*", least).where("least < id").select(F.shiftright("place", 32).alias("block"), "place", "least")
+    offers = blocks.groupBy("block").applyInArrow(offer, "part bigint, block bigint, one binary, two binary, id binary")
+    compared = offers.groupBy("part").applyInArrow(compare, "block bigint, part bigint, late binary")
     schema = StructType().add("row", blocks.schema["row"].dataType).add("text", "string").add("n_words", "long").add("n_removed", "long")
-    result = blocks.groupBy("block").cogroup(earlier.groupBy("block")).applyInArrow(finish, schema)
+    result = blocks.groupBy("block").cogroup(compared.groupBy("block")).applyInArrow(finish, schema)
     return result.select("row.*", "text", "n_words", "n_removed")
 
 
