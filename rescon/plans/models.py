@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rescon.functions.hashing import threshold, unit_hash
+from rescon.functions.times import utc_day
 from rescon.names import CLASS, FEATURE_COLUMNS, FEATURES, NARROW_COLUMNS, column_name
 from rescon.operators import contacts
 from rescon.operators import features as feat
@@ -54,22 +55,32 @@ def complete_rows(rows: DataFrame) -> DataFrame:
     return rows.dropna(subset=list(FEATURE_COLUMNS)).where(F.col("class").isin(0, 1))
 
 
+def indexed_rows(complete: DataFrame, keys: tuple[str, ...], columns, label: str = "class", carried=()) -> tuple[DataFrame, dict[str, list[str]]]:
+    """Stored rows with text columns replaced by their dictionary index; also returns each text column's dictionary."""
+    base = materialize(complete.select(*keys, *columns, F.col(label).cast("int").alias("label"), *carried))
+    labels = {c: feat.dictionary_labels(feat.string_index_fit(base, c)) for c, kind in base.dtypes if c in columns and kind == "string"}
+    indexed = base
+    for column, values in labels.items():
+        indexed = feat.replace_category_index(feat.string_index_apply(indexed, values, column), column)
+    return indexed, labels
+
+
+def with_holdout(split: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Mark the share of the train rows that chooses among grid points."""
+    in_holdout = unit_hash(models.VALIDATION_SALT, *keys) >= F.lit(threshold(1 - models.VALIDATION_SHARE))
+    return split.withColumn("holdout", (F.col("split") == "train") & in_holdout)
+
+
 def balanced_split(complete: DataFrame, keys: tuple[str, ...], columns, label: str = "class") -> tuple[DataFrame, dict[str, list[str]]]:
     """Index text columns, balance the rows and split them; also returns each text column's dictionary.
 
     Rows that come with a ``split`` keep it.
     """
     given = ["split"] if "split" in complete.columns else []
-    base = materialize(complete.select(*keys, *columns, F.col(label).cast("int").alias("label"), *given))
-    labels = {c: feat.dictionary_labels(feat.string_index_fit(base, c)) for c, kind in base.dtypes if c in columns and kind == "string"}
-    indexed = base
-    for column, values in labels.items():
-        indexed = feat.replace_category_index(feat.string_index_apply(indexed, values, column), column)
+    indexed, labels = indexed_rows(complete, keys, columns, label, given)
     m = min(sampling.class_sizes(indexed, "label"))
     balanced = sampling.first_rows_per_class(indexed, {0: m, 1: m}, label="label", keys=keys)
-    split = balanced if given else sampling.train_test_split(balanced, keys=keys)
-    in_holdout = unit_hash(models.VALIDATION_SALT, *keys) >= F.lit(threshold(1 - models.VALIDATION_SHARE))
-    return split.withColumn("holdout", (F.col("split") == "train") & in_holdout), labels
+    return with_holdout(balanced if given else sampling.train_test_split(balanced, keys=keys), keys), labels
 
 
 def assembled(rows: DataFrame, keys: tuple[str, ...], columns, labels: dict[str, list[str]],
@@ -308,6 +319,41 @@ def chain_split_report(spark: SparkSession, tables_dir: str, preset: str = "lr_2
     })
 
 
+def backtest(pairs: DataFrame, preset: str = "lr_2", keys=pairs_op.PAIR_KEY, least: int = 100,
+             parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
+    """One metrics row per ``week`` of complete rows: trained on balanced rows of earlier weeks, tested on all of its own.
+
+    Weeks before which a class has fewer than ``least`` rows have no row.
+    """
+    rows, labels = indexed_rows(pairs, keys, FEATURE_COLUMNS, carried=("week",))
+    sizes = rows.where("week IS NOT NULL").groupBy("week").agg(*(F.count_if(F.col("label") == k) for k in (0, 1)))
+    before, reports = [0, 0], []
+    for week, *counts in sorted(sizes.collect()):
+        m = min(before)
+        before = [a + b for a, b in zip(before, counts)]
+        if m < least:
+            continue
+        earlier = sampling.first_rows_per_class(rows.where(F.col("week") < week), {0: m, 1: m}, label="label", keys=keys)
+        split = earlier.withColumn("split", F.lit("train")).unionByName(rows.where(F.col("week") == week).withColumn("split", F.lit("test")))
+        prepared = assembled(with_holdout(split, keys), keys, FEATURE_COLUMNS, labels)
+        try:
+            reports.append(tune_report(prepared, preset, parallelism).select(F.lit(week).alias("week"), "*"))
+        finally:
+            prepared.release()
+    none = pairs.sparkSession.createDataFrame([], "week date, " + models.REPORT_SCHEMA)
+    return reduce(DataFrame.unionByName, reports) if reports else none
+
+
+def weekly_backtest(spark: SparkSession, tables_dir: str, preset: str = "lr_2") -> DataFrame:
+    """How well a model tuned on all earlier weeks does on each week's new pairs, in their real class shares.
+
+    A pair belongs to the week (from Monday, UTC) in which it first landed and has its current values.
+    """
+    rows, _ = inputs.pair_rows(spark, tables_dir)
+    first = pairs_op.keyed_rows(rows).groupBy(*pairs_op.PAIR_KEY).agg(F.trunc(utc_day(F.min("landed")), "week").alias("week"))
+    return backtest(complete_rows(raw.current_pairs(spark, tables_dir)).join(first, list(pairs_op.PAIR_KEY)), preset)
+
+
 def wide_split(spark: SparkSession, tables_dir: str, feature_sets: dict[str, list[str]] | None = None,
                label: str = CLASS) -> tuple[DataFrame, dict[str, list[str]], dict[str, list[hdr.HeaderColumn]]]:
     """The current wide pairs, balanced and split once for all lists of header columns.
