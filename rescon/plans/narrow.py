@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rescon.functions.hashing import unit_hash_sql
 from rescon.names import CATEGORICAL_COLUMN, FEATURE_COLUMNS, NARROW_COLUMNS
+from rescon.operators import boundary
 from rescon.operators import features as feat
 from rescon.operators import sampling
 from rescon.plans import inputs
@@ -90,6 +91,13 @@ def undersample_approx(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sampling.undersample_approx(complete_once(spark, tables_dir), keys=KEY)
 
 
+def boundary_undersample(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All minority rows and as many majority rows, those hardest to tell from them, with their ``distance``."""
+    numeric = [c for c in FEATURE_COLUMNS if c != CATEGORICAL_COLUMN]
+    complete = complete_once(spark, tables_dir)
+    return boundary.boundary_undersample(complete, numeric, [CATEGORICAL_COLUMN], keys=KEY).select(*ROW_COLUMNS, "distance")
+
+
 def train_test_split(spark: SparkSession, tables_dir: str, train_share: float = 0.8) -> DataFrame:
     """The balanced rows, each marked train or test (about 80/20) by the row hash."""
     return sampling.train_test_split(undersample(spark, tables_dir), train_share, keys=KEY)
