@@ -91,7 +91,8 @@ def boundary_undersample(df: DataFrame, numeric, nominal=(), label: str = "class
     Equal distances are ordered by the stable row hash; rows that have no
     neighbour of their kind come last.  ``distance`` is null for them and for the
     smaller class (class 1 if both are as large).  Features must not be null;
-    rows of other classes are dropped.  At most ``KEY_BITS`` numeric columns.
+    rows of other classes are dropped, and so is an older ``distance``.  At most
+    ``KEY_BITS`` numeric columns.
     """
     if not 0 < len(numeric) <= KEY_BITS:
         raise ValueError(f"between 1 and {KEY_BITS} numeric columns are needed")
@@ -100,14 +101,17 @@ def boundary_undersample(df: DataFrame, numeric, nominal=(), label: str = "class
     columns = [c for c in df.columns if c != "distance"]
     kind = F.array(*(F.col(c).cast("string") for c in nominal)).cast("array<string>")
     larger = F.col(label) == 1 - small
-    rows = df.where(F.col(label).isin(0, 1)).select(*columns, kind.alias("kind"), scaled_columns(df, numeric).alias("at"))
-    points = materialize(rows.groupBy("kind", "at").agg(F.max(~larger).alias("target"), F.count_if(larger).alias("n")))
-    found = materialize(nearest_targets(points, len(numeric), curves).join(points.where("n > 0").select("kind", "at", "n"), ["kind", "at"]))
-
-    crowded = F.col("n") > FREQUENT_SHARE * (negatives + positives)
-    frequent, rare = F.broadcast(found.where(crowded).drop("n")), found.where(~crowded).drop("n")
+    point = ["__kind", "__at"]
+    rows = df.where(F.col(label).isin(0, 1)).select(*columns, kind.alias("__kind"), scaled_columns(df, numeric).alias("__at"))
+    points = rows.groupBy(F.col("__kind").alias("kind"), F.col("__at").alias("at"))
+    points = materialize(points.agg(F.max(~larger).alias("target"), F.count_if(larger).alias("n")))
+    found = nearest_targets(points, len(numeric), curves).join(points.where("n > 0").select("kind", "at", "n"), ["kind", "at"])
+    found = materialize(found.select(F.col("kind").alias("__kind"), F.col("at").alias("__at"), "distance", F.col("n").alias("__n")))
+
+    crowded = F.col("__n") > FREQUENT_SHARE * (negatives + positives)
+    frequent, rare = F.broadcast(found.where(crowded).drop("__n")), found.where(~crowded).drop("__n")
     others = rows.where(larger)
-    judged = others.join(frequent, ["kind", "at"]).unionByName(others.join(frequent, ["kind", "at"], "left_anti").join(rare, ["kind", "at"]))
+    judged = others.join(frequent, point).unionByName(others.join(frequent, point, "left_anti").join(rare, point))
     order = (F.col("distance").asc_nulls_last(), unit_hash(SAMPLE_SALT, *keys), *map(F.col, keys))
     nearest = ranked(judged.select(*columns, "distance"), *order, name="__rank").where(F.col("__rank") <= min(negatives, positives))
     smaller = df.where(F.col(label) == small).select(*columns, F.lit(None).cast("double").alias("distance"))

@@ -68,3 +68,9 @@ def test_choice_does_not_depend_on_layout(spark):
 def test_odd_rows(spark, data, want):
     rows = boundary.boundary_undersample(spark.createDataFrame(data, SCHEMA), ["x", "y", "z"], ["letter"]).collect()
     assert sorted((r.line_no, r.distance) for r in rows) == want
+
+
+def test_columns_named_like_its_own(spark):
+    df = spark.createDataFrame([("f", 1, 1.0, "a", 1.0, 1), ("f", 2, 2.0, "b", 7.0, 0)], "file string, line_no bigint, at double, kind string, distance double, class int")
+    rows = boundary.boundary_undersample(df, ["at"]).collect()
+    assert sorted(tuple(r) for r in rows) == [("f", 1, 1.0, "a", 1, None), ("f", 2, 2.0, "b", 0, 1.0)]
