@@ -2,8 +2,8 @@
 
 Types form a chain: every integer is a real number, and every value is text.
 The narrowest type of a set of values is the widest among their own, so it can
-be merged from partial results like a maximum; no value leaves its task except
-the first misfit of each column.
+be merged from partial results like a maximum.  Values are counted where they are
+read; only misfits leave their task, each different one once.
 """
 
 from __future__ import annotations
@@ -52,9 +52,11 @@ def column_type_audit(lines: DataFrame, attributes: DataFrame) -> DataFrame:
     number = F.col("value").try_cast("double")
     outside = F.coalesce((number < F.col("lo")) | (number > F.col("hi")), F.lit(False))
     misfit = (F.col("kind") > F.col("widest")) | outside | F.coalesce(~F.array_contains("members", F.col("value")), F.lit(False))
-    found = judged.withColumn("misfit", misfit).groupBy("position").agg(
-        F.count(F.lit(1)).alias("filled"), F.max("kind").alias("kind"),
-        F.count_if("misfit").alias("misfits"), F.min(F.when(F.col("misfit"), F.col("value"))).alias("example"),
+    # Grouped by misfit first: counts need no sort, while the least text of all values would.
+    counts = judged.groupBy("position", F.when(misfit, F.col("value")).alias("misfit")).agg(F.count(F.lit(1)).alias("n"), F.max("kind").alias("kind"))
+    found = counts.groupBy("position").agg(
+        F.sum("n").alias("filled"), F.max("kind").alias("kind"),
+        F.sum(F.when(F.col("misfit").isNotNull(), F.col("n"))).alias("misfits"), F.min("misfit").alias("example"),
     )
     kinds = F.array(*map(F.lit, KINDS))
     return types.join(found, "position", "left").select(
