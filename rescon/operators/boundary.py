@@ -31,6 +31,8 @@ CURVES = 12
 KEY_BITS = 60
 # Points with more than this share of all rows are joined without a shuffle; there are at most 1,000.
 FREQUENT_SHARE = 0.001
+# About so many places on the curves are compared by one task.
+RANGE_ROWS = 100_000
 
 _ORDER = ("curve", "kind", "place", "at")
 
@@ -60,7 +62,10 @@ def nearest_targets(points: DataFrame, size: int, curves: int = CURVES) -> DataF
     shifts = F.array(*(F.array(*(F.lit(random.random()) for _ in range(size))) for _ in range(curves)))
     spread = points.select("kind", "at", "target", F.posexplode(shifts).alias("curve", "shift"))
     cells = [((F.get("at", F.lit(i)) + F.get("shift", F.lit(i))) * (1 << (bits - 1))).cast("bigint") for i in range(size)]
-    placed = spread.select("curve", "kind", curve_place(cells, bits).alias("place"), "at", "target").repartitionByRange(*_ORDER)
+    placed = spread.select("curve", "kind", curve_place(cells, bits).alias("place"), "at", "target")
+    # There are more ranges for more points, so that none outgrows a task.
+    ranges = max(points.count() * curves // RANGE_ROWS + 1, int(points.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    placed = placed.repartitionByRange(ranges, *_ORDER)
     # Stored, so that both uses below see the same ranges.
     placed = materialize(placed.select("*", F.spark_partition_id().alias("range")))
 
@@ -72,7 +77,7 @@ def nearest_targets(points: DataFrame, size: int, curves: int = CURVES) -> DataF
 
     up = Window.partitionBy("range").orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, 0)
     down = Window.partitionBy("range").orderBy(*map(F.desc, _ORDER)).rowsBetween(Window.unboundedPreceding, 0)
-    inside = placed.withColumn("before", F.max(target).over(up)).withColumn("after", F.min(target).over(down))
+    inside = placed.repartitionByRange(ranges, "range").withColumn("before", F.max(target).over(up)).withColumn("after", F.min(target).over(down))
     sides = inside.join(F.broadcast(outside), "range").select(
         "curve", "kind", "at", F.coalesce("before", "earlier").alias("before"), F.coalesce("after", "later").alias("after"))
 

@@ -74,3 +74,13 @@ def test_columns_named_like_its_own(spark):
     df = spark.createDataFrame([("f", 1, 1.0, "a", 1.0, 1), ("f", 2, 2.0, "b", 7.0, 0)], "file string, line_no bigint, at double, kind string, distance double, class int")
     rows = boundary.boundary_undersample(df, ["at"]).collect()
     assert sorted(tuple(r) for r in rows) == [("f", 1, 1.0, "a", 1, None), ("f", 2, 2.0, "b", 0, 1.0)]
+
+
+def test_more_points_are_dealt_to_more_tasks(spark, monkeypatch):
+    monkeypatch.setattr(boundary, "RANGE_ROWS", 500)
+    points = spark.range(1000).selectExpr("array('H') AS kind", "array(id / 1000D) AS at", "id % 5 = 0 AS target")
+    found = boundary.nearest_targets(points, 1, curves=10)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "rangepartitioning(range" in plan and ", 21)" in plan.split("rangepartitioning(range")[1].splitlines()[0]
+    # Multiples of 5 are targets, and no other point is more than 2 steps from one.
+    assert max(r.distance for r in found.collect()) == pytest.approx(0.004)
