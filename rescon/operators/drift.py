@@ -11,26 +11,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from rescon.functions import text as T
 from rescon.session import materialize
 
 
-def feature_drift(rows: DataFrame, deliveries: DataFrame, columns: list[tuple[int, str, str, bool]]) -> DataFrame:
+def feature_drift(lines: DataFrame, deliveries: DataFrame, columns: list[tuple[int, str, str, bool]]) -> DataFrame:
     """Per delivery and column: ``rows``, ``filled``, ``rest_filled`` and ``gap``, between 0 and 1.
 
-    ``columns`` lists position, name, DataFrame column and whether its values
-    are numbers.  ``rows`` are the parsed rows, each once; ``deliveries`` lists
+    ``columns`` lists position, name, declared kind and whether the values
+    are compared as numbers.  ``lines`` are the good lines, each once; ``deliveries`` lists
     all (file, landed).  ``gap`` is null if the delivery or the rest has no value.
     """
     key = ["file", "landed"]
-    value = lambda c, is_number: F.struct(
-        (F.col(c).cast("double") + 0.0 if is_number else F.lit(None).cast("double")).alias("number"),
-        (F.lit(None).cast("string") if is_number else F.col(c).cast("string")).alias("text"),
-    )
-    values = F.explode(F.array(*(F.struct(F.lit(p).alias("position"), value(c, is_number).alias("value")) for p, _, c, is_number in columns)))
-    filled = "v.value.number is not null or v.value.text is not null"
-    counts = materialize(
-        rows.select(*key, values.alias("v")).where(filled).groupBy(*key, "v.position", "v.value").agg(F.count(F.lit(1)).alias("n"))
-    )
+    # The fields follow the line itself, at position 0, so one pass counts lines and values.
+    # One expression for all fields stays small enough to be compiled, unlike one a column.
+    parts = F.concat(F.array(F.lit("line")), T.split_fields(T.strip_cr(F.col("line"))))
+    fields = lines.select(*key, F.posexplode(parts).alias("position", "field"))
+    fields = fields.select(*key, "position", T.missing_to_null(F.btrim("field", F.lit(T.BLANKS))).alias("field"))
+    fields = fields.where(F.col("field").isNotNull() & F.col("position").isin(0, *(p for p, *_ in columns)))
+    is_number = F.col("position").isin([p for p, _, _, is_number in columns if is_number])
+    text = F.col("field")
+    for kind in ("int", "double"):
+        spelled = [p for p, _, k, number in columns if k == kind and not number]
+        text = F.when(F.col("position").isin(spelled), T.typed(F.col("field"), kind).cast("string")).otherwise(text) if spelled else text
+    value = F.struct(F.when(is_number, F.col("field").try_cast("double") + 0.0).alias("number"), F.when(~is_number, text).alias("text"))
+    counts = materialize(fields.groupBy(*key, "position", value.alias("value")).agg(F.count(F.lit(1)).alias("n")))
     column, up_to = Window.partitionBy("position"), lambda w: w.orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
     # One row for each distinct value of a column.
     everywhere = counts.groupBy("position", "value").agg(F.sum("n").alias("all_n")).select(
@@ -47,8 +52,8 @@ def feature_drift(rows: DataFrame, deliveries: DataFrame, columns: list[tuple[in
     gaps = each.groupBy(*key, "position").agg(
         F.first("filled").alias("filled"), F.max(step).alias("numbers"), ((shared + 1) / 2).alias("texts")
     )
-    asked = rows.sparkSession.createDataFrame([(p, name, is_number) for p, name, _, is_number in columns], "position int, name string, is_number boolean")
-    sizes = rows.groupBy(*key).agg(F.count(F.lit(1)).alias("rows"))
+    asked = lines.sparkSession.createDataFrame([(p, name, is_number) for p, name, _, is_number in columns], "position int, name string, is_number boolean")
+    sizes = counts.where("position = 0").select(*key, F.col("n").alias("rows"))
     totals = everywhere.groupBy("position").agg(F.first("all_filled").alias("all_filled"))
     listed = F.explode(F.array(*(F.lit(p) for p, *_ in columns))).alias("position")
     full = deliveries.select(*key).distinct().join(sizes, key, "left").select(*key, F.coalesce("rows", F.lit(0)).alias("rows"), listed)

@@ -171,8 +171,8 @@ def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
     numbers = {r["position"] for r in types.where("widest < 2").select("position").collect()}
     asked = [c for c in columns if c.column not in (*pairs_op.PAIR_KEY, "class")]
     once = lines.dropDuplicates(["file", "line_no", "landed"])
-    rows = pl.good_rows(pl.judge_pair_lines(once, columns))
-    return delivery_drift(rows, lines, [(c.position, c.name, c.column, c.position in numbers) for c in asked])
+    good = pl.good_rows(pl.judge_pair_lines(once, columns))
+    return delivery_drift(good, lines, [(c.position, c.name, c.kind, c.position in numbers) for c in asked])
 
 
 def pair_label_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
