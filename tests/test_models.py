@@ -137,3 +137,10 @@ def test_stored_model_scores_only_usable_rows(spark, prepared, scratch):
     rows = spark.sql(" UNION ALL ".join("SELECT " + odd.format(*v) for v in (("'H'", "1"), ("'h'", "1"), ("'H'", "CAST(NULL AS INT)"))))
     got = [(r.probability is None, r.prediction is None) for r in model_plans.score_pairs(rows, path).collect()]
     assert sorted(got) == [(False, False), (True, True), (True, True)]
+
+
+def test_large_tables_are_fitted_by_fewer_models_at_once(prepared):
+    table = lambda rows, width: models.Prepared(prepared.table, prepared.keys, rows, 0, width=width)
+    assert models.fits_at_once(table(1_000, 6), 8) == 8
+    assert models.fits_at_once(table(500_000, 88), 8) == 2
+    assert models.fits_at_once(table(10**9, 88), 8) == 1
