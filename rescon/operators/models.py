@@ -18,6 +18,7 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.ml.classification import (
     GBTClassifier,
@@ -192,6 +193,25 @@ def fits_at_once(prepared: Prepared, parallelism: int) -> int:
     return max(1, min(parallelism, COPIES_BYTES // max(copy, 1)))
 
 
+def longest(preset: Preset, point: dict) -> dict:
+    """The grid point whose model also gives this point's scores.
+
+    The first trees of a boosted model are those of a model with fewer iterations.
+    """
+    return point | {"iterations": max(dict(preset.grid)["iterations"])} if preset.model == "boosted_trees" else point
+
+
+def boosted_scores(model, df: DataFrame, iterations: dict[int, int], features: str = "features") -> DataFrame:
+    """``(point, score, label)``: the class-1 raw score of ``df`` by the model's first trees, as many as each point has iterations."""
+    terms = []
+    for i, (tree, weight) in enumerate(zip(model.trees, model.treeWeights)):
+        df = tree.setFeaturesCol(features).setPredictionCol(f"_tree{i}").transform(df)
+        terms.append(F.col(f"_tree{i}") * F.lit(weight))
+    sums = list(accumulate(terms))
+    scores = (F.struct(F.lit(p).alias("point"), sums[n - 1].alias("score")) for p, n in iterations.items())
+    return df.select("label", F.inline(F.array(*scores))).select("point", "score", "label")
+
+
 def validation_grid(preset: Preset, prepared: Prepared, parallelism: int = 4) -> tuple[list[dict], DataFrame, DataFrame, str]:
     """Fit every grid point on 80% of train and score the other 20% by exact ROC area.
 
@@ -204,10 +224,17 @@ def validation_grid(preset: Preset, prepared: Prepared, parallelism: int = 4) ->
     points = preset.points()
 
     fit = lambda point: estimator(preset, point, features=fcol, categories=prepared.categories).fit(fit_part)
+    needed = {format_params(longest(preset, p)): longest(preset, p) for p in points}
     with ThreadPoolExecutor(max_workers=fits_at_once(prepared, parallelism)) as pool:
-        fitted = list(pool.map(fit, points))
+        fitted = dict(zip(needed, pool.map(fit, needed.values())))
     # The hold-out is scored by all points at once, and their areas take one job.
-    scored = [_scored(m, hold_part, preset, ()).select(F.lit(i).alias("point"), "score", "label") for i, m in enumerate(fitted, start=1)]
+    scored = []
+    for name, model in fitted.items():
+        served = {i: p for i, p in enumerate(points, start=1) if format_params(longest(preset, p)) == name}
+        if preset.model == "boosted_trees":
+            scored.append(boosted_scores(model, hold_part, {i: p["iterations"] for i, p in served.items()}, fcol))
+        else:
+            scored += [_scored(model, hold_part, preset, ()).select(F.lit(i).alias("point"), "score", "label") for i in served]
     areas = metrics.roc_areas(reduce(DataFrame.union, scored), "point")
     results = [
         {"point": i, "params": format_params(point), "validation_auc": areas.get(i), "_point": point}

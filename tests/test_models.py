@@ -139,6 +139,19 @@ def test_stored_model_scores_only_usable_rows(spark, prepared, scratch):
     assert sorted(got) == [(False, False), (True, True), (True, True)]
 
 
+def test_boosted_grid_fits_each_depth_once(prepared, monkeypatch):
+    fitted, make = [], models.estimator
+    monkeypatch.setattr(models, "estimator", lambda preset, point, **options: fitted.append(point) or make(preset, point, **options))
+    preset = models.Preset("small", "boosted_trees", (("iterations", (2, 4)), ("depth", (2, 3))), {"seed": 2021})
+    results, train, *_ = models.validation_grid(preset, prepared)
+    assert sorted((p["iterations"], p["depth"]) for p in fitted) == [(4, 2), (4, 3)]
+    held = train.where("holdout")
+    for r in results:
+        alone = make(preset, r["_point"]).fit(train.where("not holdout"))
+        scored = alone.transform(held).select(models.class_one_score(preset).alias("score"), "prediction", "label")
+        assert r["validation_auc"] == pytest.approx(models.metrics.summarize(scored)["auc"], abs=1e-9)
+
+
 def test_large_tables_are_fitted_by_fewer_models_at_once(prepared):
     table = lambda rows, width: models.Prepared(prepared.table, prepared.keys, rows, 0, width=width)
     assert models.fits_at_once(table(1_000, 6), 8) == 8
