@@ -28,6 +28,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -62,8 +63,8 @@ def word_counts(texts: DataFrame, held: int = 500_000) -> DataFrame:
 
 
 def _code_counts(codes: list[np.ndarray]) -> pa.RecordBatch:
-    code, n = np.unique(np.concatenate([np.zeros(0, np.int64), *codes]), return_counts=True)
-    return pa.RecordBatch.from_pydict({"pair": code, "n": n})
+    code, n = np.unique(np.concatenate(codes) if codes else np.zeros(0, np.int64), return_counts=True)
+    return pa.RecordBatch.from_pydict({"pair": code.astype(np.int64), "n": n})
 
 
 def word_bigrams(texts: DataFrame, number: dict[bytes, int], held: int = 4_000_000) -> DataFrame:
@@ -73,12 +74,13 @@ def word_bigrams(texts: DataFrame, number: dict[bytes, int], held: int = 4_000_0
     the first word's number times the count of numbers, plus the second's.
     """
     size = len(number) + 1
+    kind = np.int32 if size * size < 1 << 31 else np.int64  # half the memory while the pairs fit
 
     def count(batches):
         codes, waiting = [], 0
         for batch in batches:
             for text in batch.column(0).to_pylist():
-                ids = np.array([number[END], *(number.get(w, size - 1) for w in _tokens(text))])
+                ids = np.array([number[END], *(number.get(w, size - 1) for w in _tokens(text))], kind)
                 codes.append(ids[:-1] * size + ids[1:])
                 waiting += len(ids)
                 if waiting > held:
@@ -205,20 +207,22 @@ def rare_word_counts(texts: DataFrame, class_of: dict[bytes, int], n_classes: in
 
     The context ``n_classes`` stands for the words outside ``class_of``.
     """
+    as_byte = [bytes([k]) for k in range(n_classes + 1)]
 
     def count(batches):
-        counts: Counter[tuple[bytes, int]] = Counter()
+        counts: Counter[bytes] = Counter()  # a word and, as one more byte, its context
 
         def counted():
-            words, contexts = zip(*counts) if counts else ((), ())
-            columns = [pa.array(words, pa.binary()), pa.array(contexts, pa.int64()), pa.array(counts.values(), pa.int64())]
+            words = pc.binary_slice(pa.array(counts, pa.binary()), 0, -1)
+            contexts = np.fromiter((met[-1] for met in counts), np.int64, len(counts))
+            columns = [words, pa.array(contexts), pa.array(counts.values(), pa.int64())]
             return pa.RecordBatch.from_arrays(columns, ["word", "context", "n"])
 
         for batch in batches:
             for text in batch.column(0).to_pylist():
                 tokens = _tokens(text)
                 classes = [class_of[END], *(class_of.get(w, n_classes) for w in tokens)]
-                counts.update((w, before) for w, before, own in zip(tokens, classes, classes[1:]) if own == n_classes)
+                counts.update(w + as_byte[before] for w, before, own in zip(tokens, classes, classes[1:]) if own == n_classes)
                 if len(counts) > held:
                     yield counted()
                     counts.clear()
@@ -346,18 +350,20 @@ def score_texts(docs: DataFrame, train: str = "train", n_frequent: int = 1000, n
         own = np.append(known["class"].to_numpy(), n_classes)
         base = np.log10(n + 0.1) - base_total
         share = np.where(n > 0, np.log10(np.maximum(n, 1) / class_size[own]) + np.log10(1 - unseen), np.log10(unseen))
-        new = [w for w in {w for text in table["text"].to_pylist() for w in _tokens(text)} if w not in number]
-        step, word = _steps(new)
-        costs = dict(zip(new, np.bincount(word, spelled[step], len(new)).tolist()))
-        rows = []
+        new: dict[bytes, int] = {}  # unknown words, numbered as they are met
+        rows, unknown = [], []
         for text in table["text"].to_pylist():
             tokens = _tokens(text)
             at = np.array([number.get(w, -1) for w in tokens])
-            unknown = sum(costs[tokens[k]] for k in np.flatnonzero(at < 0))
+            unknown.append([new.setdefault(tokens[k], len(new)) for k in np.flatnonzero(at < 0)])
             path = np.append(class_of[END], own[at]).astype(np.uint8).tobytes()
-            rows.append((len(at), int((at >= 0).sum()), total, float(base[at].sum()), float(share[at].sum() + unknown), path))
+            rows.append((len(at), int((at >= 0).sum()), total, float(base[at].sum()), float(share[at].sum()), path))
+        step, word = _steps(list(new))
+        costs = np.bincount(word, spelled[step], len(new)).tolist()
         names = ["n_tokens", "n_known", "train_tokens", "base_score", "shares", "path"]
-        return pa.table({"row": table["row"], "train": table["train"], **{k: list(v) for k, v in zip(names, zip(*rows))}})
+        columns = {k: list(v) for k, v in zip(names, zip(*rows))}
+        columns["shares"] = [value + sum(costs[k] for k in met) for value, met in zip(columns["shares"], unknown)]
+        return pa.table({"row": table["row"], "train": table["train"], **columns})
 
     asked = blocks.groupBy("block").applyInArrow(ask, "block bigint, word binary").join(words, "word")
     schema = StructType([blocks.schema["row"], blocks.schema["train"], *added.fields]).add("shares", "double").add("path", "binary")

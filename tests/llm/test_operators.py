@@ -5,9 +5,12 @@ from __future__ import annotations
 import math
 import re
 import time
+import tracemalloc
 import zlib
+from unittest.mock import Mock
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -192,6 +195,23 @@ def test_class_model_context_is_the_word_just_before(spark):
     assert score["a r w"] - score["a r"] == pytest.approx(score["b r w"] - score["b r"])
 
 
+def test_class_model_counts_in_little_memory(spark):
+    """Counting word pairs in a task takes few bytes a token of the made-up texts."""
+    number = {b"": 0, **{b"w%d" % k: k + 1 for k in range(999)}}
+    texts = pa.RecordBatch.from_pydict({"text": [b" ".join(b"w%d" % (k * j % 999) for j in range(1, 200)) for k in range(2000)]})
+    table = Mock()
+    class_model.word_bigrams(table, number)
+    count = table.mapInArrow.call_args.args[0]
+    tracemalloc.start()
+    try:
+        (counts,) = count([texts])
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert sum(counts["n"].to_pylist()) == 2000 * 200
+    assert peak < 30 * 2000 * 200
+
+
 def test_classifier_learns_from_subwords():
     good, bad = [f"fine text number {k} with plain words".encode() for k in range(60)], [f"bu{k}y!! no{k}w!! chea{k}p!!".encode() for k in range(60)]
     model = quality_classifier.train(good[:40] + bad[:40], [1] * 40 + [0] * 40)
