@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from rescon.plans import narrow, raw, scoring
+from rescon.plans import inputs, narrow, raw, scoring
 from tests.conftest import tables
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
@@ -30,3 +30,8 @@ def test_undersample_ranks_only_the_boundary_bucket(spark):
     text = plan(narrow.undersample(spark, tables("sf0.01")))
     # The window over the cut bucket partitions by (class, bucket), never by class alone.
     assert "SinglePartition" not in text
+
+
+def test_narrow_lines_are_split_once_for_all_fields(spark):
+    # One split counts the fields, the other cuts them.
+    assert plan(inputs.narrow_complete(spark, tables("sf0.001"))).count("split(") <= 2
