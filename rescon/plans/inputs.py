@@ -36,3 +36,13 @@ def narrow_scanned(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def narrow_complete(spark: SparkSession, tables_dir: str) -> DataFrame:
     return nar.complete_rows(narrow_scanned(spark, tables_dir))
+
+
+def training_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complete narrow rows for modelling, parsed by all cores.
+
+    The lines compress so well that a large table may be a single read task.
+    """
+    lines = read_table(spark, tables_dir, NARROW_LINES)
+    spread = lines.repartition(spark.sparkContext.defaultParallelism, "file", "line_no")
+    return nar.complete_rows(nar.scan_narrow_lines(spread))

@@ -108,7 +108,7 @@ def prepare(complete: DataFrame, keys: tuple[str, ...] = NARROW_KEY, features=FE
 
 
 def prepare_narrow(spark: SparkSession, tables_dir: str) -> models.Prepared:
-    return prepare(inputs.narrow_complete(spark, tables_dir))
+    return prepare(inputs.training_rows(spark, tables_dir))
 
 
 def tune_report(prepared: models.Prepared, preset: str, parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
@@ -225,7 +225,7 @@ def score_test_rows(spark: SparkSession, tables_dir: str, preset: str = "lr_2")
 def classification_report(spark: SparkSession, tables_dir: str, presets=models.PRESET_ORDER,
                           parallelism: int = DEFAULT_PARALLELISM) -> DataFrame:
     """One metrics row per chosen preset, all tuned on one shared balanced split."""
-    return classification_report_frame(inputs.narrow_complete(spark, tables_dir), presets, parallelism)
+    return classification_report_frame(inputs.training_rows(spark, tables_dir), presets, parallelism)
 
 
 def classification_report_frame(complete: DataFrame, presets=models.PRESET_ORDER,

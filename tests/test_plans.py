@@ -35,3 +35,12 @@ def test_undersample_ranks_only_the_boundary_bucket(spark):
 def test_narrow_lines_are_split_once_for_all_fields(spark):
     # One split counts the fields, the other cuts them.
     assert plan(inputs.narrow_complete(spark, tables("sf0.001"))).count("split(") <= 2
+
+
+def test_training_rows_of_one_small_file_are_parsed_by_all_cores(spark, scratch):
+    # Made-up lines.
+    lines = spark.range(1000).selectExpr("'f' AS file", "id AS line_no", "'1,H,2,0.5,3,4,1' AS line")
+    lines.coalesce(1).write.parquet(scratch + "/narrow_lines.parquet")
+    rows = inputs.training_rows(spark, scratch)
+    assert rows.count() == 1000
+    assert sum(n > 0 for n in rows.rdd.mapPartitions(lambda part: [sum(1 for _ in part)]).collect()) > 1
