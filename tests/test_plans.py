@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from rescon.operators import pairs
 from rescon.plans import inputs, narrow, raw, scoring
 from tests.conftest import tables
 
@@ -37,6 +38,11 @@ def test_narrow_lines_are_split_once_for_all_fields(spark):
     assert plan(inputs.narrow_complete(spark, tables("sf0.001"))).count("split(") <= 2
 
 
+def test_pair_lines_are_split_once_for_all_fields(spark):
+    rows, _ = inputs.pair_rows(spark, tables("sf0.001"))
+    assert plan(pairs.keyed_rows(rows).select(*pairs.PAIR_KEY)).count("split(") <= 2
+
+
 def test_training_rows_of_one_small_file_are_parsed_by_all_cores(spark, scratch):
     # Made-up lines.
     lines = spark.range(1000).selectExpr("'f' AS file", "id AS line_no", "'1,H,2,0.5,3,4,1' AS line")
