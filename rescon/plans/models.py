@@ -89,7 +89,7 @@ def assembled(rows: DataFrame, keys: tuple[str, ...], columns, labels: dict[str,
 
     Every grid fit reads the table many times.  It has as many partitions as
     the session runs tasks at once, unless told otherwise, each in key order:
-    forests draw their samples by partition and position.
+    models draw their samples by partition and position.
     """
     vectors = feat.assemble(rows, columns).select(*keys, "features", F.col("label").cast("double"), "split", "holdout")
     dealt = vectors.repartition(partitions or rows.sparkSession.sparkContext.defaultParallelism, *keys)
