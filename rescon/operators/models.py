@@ -20,7 +20,6 @@ from functools import reduce
 from dataclasses import dataclass, field
 from itertools import accumulate
 
-from pyspark import StorageLevel
 from pyspark.ml.classification import (
     GBTClassifier,
     LogisticRegression,
@@ -164,29 +163,15 @@ class Prepared:
 
     def release(self) -> None:
         """Free the memory that the table takes; it stays readable."""
-        self.train_by_features().unpersist()
         self.table.unpersist()
 
     def part(self, name: str) -> DataFrame:
         return self.table.where(F.col("split") == name)
 
-    def train_by_features(self) -> DataFrame:
-        """The train rows, those with like feature values next to each other in every partition.
-
-        Rows in a row then fall into the same nodes of most trees.  A deep
-        forest has more node statistics than a processor caches, and fetching
-        them for rows in any other order takes most of its time.
-        """
-        rows = self.part("train").select("features", "label", "holdout")
-        return rows.sortWithinPartitions(feat.as_array("features"), "label", "holdout")
-
 
 def model_inputs(preset: Preset, prepared: Prepared) -> tuple[DataFrame, DataFrame, str]:
     """Train and test inputs for a preset; naive Bayes gets min-max scaled features."""
     train, test = prepared.part("train"), prepared.part("test")
-    if preset.model == "random_forest":
-        # Sorted once for all fits and presets; kept until the prepared table is released.
-        return prepared.train_by_features().persist(StorageLevel.MEMORY_AND_DISK), test, "features"
     if preset.model != "naive_bayes":
         return train, test, "features"
     ranges = feat.minmax_ranges(feat.minmax_fit(train, "features", prepared.width))
