@@ -144,3 +144,14 @@ def test_a_line_terminator_is_part_of_the_last_field(spark, end):
     row = spark.createDataFrame([("A,1" + end, "A,1")], "bad string, good string")
     fits = row.select(line_fits(F.col("bad"), ["string", "int"]), line_fits(F.col("good"), ["string", "int"]))
     assert tuple(fits.collect()[0]) == (False, True)
+
+
+def test_good_lines_are_parsed_without_judging_them_again(spark):
+    # Made up for the test: signs, blanks, missing values, bounds and texts that look like numbers.
+    texts = ["a,+5, .5 ,1D,-2147483648", " x\t,-0,5.,?,2147483647", ",?,,NaN,007\r", "7,,-0.10, ,1"]
+    lines = table(spark, [("f", i, T0, text) for i, text in enumerate(texts)])
+    judged = pl.good_rows(pl.judge_pair_lines(lines, COLUMNS)).drop("fields", "status", "reason")
+    parsed = pl.parse_good_lines(lines, COLUMNS)
+    assert parsed.dtypes == judged.dtypes
+    assert parsed.orderBy("line_no").collect() == judged.orderBy("line_no").collect()
+    assert parsed.count() == len(texts)
